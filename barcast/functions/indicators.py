@@ -2,7 +2,7 @@
 
 ``operators.features.with_indicators`` supplies the neighbours. Rolling values are written out
 over lagged closes instead of as sliding frames: that runs about twice as fast, and a missing
-input or a short history gives null without a separate count. Steps count bars, not days.
+close or a short history spoils the result without a separate count. Steps count bars, not days.
 """
 
 from dataclasses import dataclass
@@ -28,8 +28,15 @@ class Indicator:
 
 
 def close(back: int = 0) -> str:
-    """Name of the column holding the close ``back`` bars earlier."""
-    return f"_close_{back}" if back else "close_price"
+    """Name of the column holding the close ``back`` bars earlier.
+
+    A missing close is NaN there, as null checks would make the generated code five times longer.
+    """
+    return f"_close_{back}"
+
+
+def _over_closes(sql: str, lookback: int) -> Indicator:
+    return Indicator(f"nanvl({sql}, NULL)", lookback)
 
 
 def ema_terms(span: int) -> tuple[str, str]:
@@ -41,6 +48,10 @@ def _relative_change(now: str, before: str) -> str:
     return f"(try_divide({now}, {before}) - 1)"
 
 
+def _return(back: int) -> str:
+    return _relative_change(close(back), close(back + 1))
+
+
 def _move(back: int = 0) -> str:
     return f"({close(back)} - {close(back + 1)})"
 
@@ -59,12 +70,12 @@ def _sample_deviation(values: list[str]) -> str:
 
 def bar_return(back: int = 0) -> Indicator:
     """The simple return of this bar, or of the one ``back`` bars earlier."""
-    return Indicator(_relative_change(close(back), close(back + 1)), back + 1)
+    return _over_closes(_return(back), back + 1)
 
 
 def momentum(bars: int = 5) -> Indicator:
     """The relative change of the close over ``bars`` bars."""
-    return Indicator(_relative_change(close(), close(bars)), bars)
+    return _over_closes(_relative_change(close(), close(bars)), bars)
 
 
 def volume_change() -> Indicator:
@@ -74,7 +85,7 @@ def volume_change() -> Indicator:
 
 def moving_average(bars: int) -> Indicator:
     """The mean of the last ``bars`` closes."""
-    return Indicator(f"({total(map(close, range(bars)))} / {bars})", bars - 1)
+    return _over_closes(f"({total(map(close, range(bars)))} / {bars})", bars - 1)
 
 
 def moving_average_ratio(short: int = 5, long: int = 10) -> Indicator:
@@ -85,7 +96,7 @@ def moving_average_ratio(short: int = 5, long: int = 10) -> Indicator:
 
 def volatility(bars: int = 5) -> Indicator:
     """The sample standard deviation of the last ``bars`` returns."""
-    return Indicator(_sample_deviation([bar_return(back).sql for back in range(bars)]), bars)
+    return _over_closes(_sample_deviation([_return(back) for back in range(bars)]), bars)
 
 
 def ema(span: int) -> Indicator:
@@ -103,31 +114,31 @@ def macd(fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> Indicator:
 
 def gain() -> Indicator:
     """How far the close rose, or 0."""
-    return Indicator(f"((abs({_move()}) + {_move()}) / 2)", 1)
+    return _over_closes(f"((abs({_move()}) + {_move()}) / 2)", 1)
 
 
 def loss() -> Indicator:
     """How far the close fell, or 0."""
-    return Indicator(f"((abs({_move()}) - {_move()}) / 2)", 1)
+    return _over_closes(f"((abs({_move()}) - {_move()}) / 2)", 1)
 
 
 def rsi(bars: int = 14) -> Indicator:
     """Gains as a percentage of all movement in the last ``bars`` changes; null if none moved."""
     gains = total(f"greatest({_move(back)}, 0D)" for back in range(bars))
     movement = total(f"abs({_move(back)})" for back in range(bars))
-    return Indicator(f"(100 * try_divide({gains}, {movement}))", bars)
+    return _over_closes(f"(100 * try_divide({gains}, {movement}))", bars)
 
 
 def bollinger_band(deviations: float, bars: int = 20) -> Indicator:
     """The mean of the last ``bars`` closes plus that many sample deviations."""
     closes = [close(back) for back in range(bars)]
     mean = f"{close()} + {total(_gaps(closes))} / {bars}"
-    return Indicator(f"({mean} + {deviations}D * {_sample_deviation(closes)})", bars - 1)
+    return _over_closes(f"({mean} + {deviations}D * {_sample_deviation(closes)})", bars - 1)
 
 
 def spread(first: str, second: str) -> Indicator:
     """One price of the bar minus another, relative to its close."""
-    return Indicator(f"try_divide({first} - {second}, {close()})")
+    return Indicator(f"try_divide({first} - {second}, close_price)")
 
 
 FEATURE_INDICATORS = {
@@ -154,8 +165,8 @@ WARM_UP_BARS = max(indicator.lookback for indicator in FEATURE_INDICATORS.values
 
 # What the next bar brought. ``label`` counts an unknown outcome as 0; ``known_label`` does not.
 OUTCOMES = {
-    "label": Indicator(f"coalesce(int({NEXT_CLOSE} > {close()}), 0)"),
-    "known_label": Indicator(f"int({NEXT_CLOSE} > {close()})"),
-    "next_ret": Indicator(_relative_change(NEXT_CLOSE, close())),
+    "label": Indicator(f"coalesce(int({NEXT_CLOSE} > close_price), 0)"),
+    "known_label": Indicator(f"int({NEXT_CLOSE} > close_price)"),
+    "next_ret": Indicator(_relative_change(NEXT_CLOSE, "close_price")),
     "next_time": Indicator(NEXT_TIME),
 }

@@ -38,3 +38,12 @@ def clamp(value: str, bounds: tuple[float, float] | None) -> str:
 def total(terms: Iterable[str]) -> str:
     """The sum, which is null if any term is."""
     return f"({' + '.join(terms)})"
+
+
+def computed_once(value: str) -> str:
+    """The value itself, behind a one-row explode.
+
+    Spark rewrites a filter or a join key in terms of the formulas that produced it, repeating
+    them. It does not look through an explode.
+    """
+    return f"explode(array({value}))"

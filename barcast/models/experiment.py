@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barcast.functions.indicators import OUTCOMES
+from barcast.models.fitting import TrainingSet, training_set
 from barcast.models.preprocessing import Preprocessing, fit_preprocessing
 from barcast.operators import splits
 from barcast.operators.features import labelled_dataset, newest_rows
@@ -31,6 +32,10 @@ class Experiment:
         """The column that a backtest pays for a prediction of 1."""
         return "next_ret" if self.is_chronological else "ret"
 
+    def training_set(self) -> TrainingSet:
+        """The train rows, laid out for fitting."""
+        return training_set(self.train, self.key, self.preprocessing)
+
     def folds(self) -> list[splits.Split]:
         """Expanding walk-forward folds over the train rows."""
         if self.is_chronological:

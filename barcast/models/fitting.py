@@ -1,9 +1,8 @@
 """Fitting classifiers on all training rows."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -23,7 +22,7 @@ _MOST_PARTITION_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached training rows that any number of classifiers can be fitted on."""
+    """Training rows that any number of classifiers can be fitted on."""
 
     rows: DataFrame
     preprocessing: Preprocessing
@@ -54,14 +53,11 @@ class TrainingSet:
         return Bundle(self.preprocessing, estimator.fit(examples), classifier.scaled)
 
 
-@contextmanager
-def training_set(
-    train: DataFrame, key: Sequence[str], preprocessing: Preprocessing
-) -> Iterator[TrainingSet]:
-    """Cache the rows in a layout that depends on their ``key`` alone.
+def training_set(train: DataFrame, key: Sequence[str], preprocessing: Preprocessing) -> TrainingSet:
+    """Checkpoint the rows in a layout that depends on their ``key`` alone.
 
     MLlib draws its random numbers per partition, in row order. A fixed layout makes seeded fits
-    repeatable, also when a lost partition is computed again.
+    repeatable, also when a lost executor's partitions are read again.
     """
     spark = train.sparkSession
     checkpoint_folder(spark)
@@ -69,12 +65,9 @@ def training_set(
     n_rows = sum(label_counts.values())
     for_cores = min(spark.sparkContext.defaultParallelism, n_rows // _LEAST_PARTITION_ROWS)
     partitions = max(1, for_cores, math.ceil(n_rows / _MOST_PARTITION_ROWS))
-    laid_out = train.repartition(partitions, *key).sortWithinPartitions(*key)
-    rows = laid_out.select("label", *preprocessing.features).persist()
-    try:
-        yield TrainingSet(rows, preprocessing, label_counts)
-    finally:
-        rows.unpersist()
+    laid_out = train.repartition(partitions, *key).sortWithinPartitions(F.xxhash64(*key), *key)
+    rows = laid_out.select("label", *preprocessing.features).checkpoint()
+    return TrainingSet(rows, preprocessing, label_counts)
 
 
 def side_by_side[Item, Result](

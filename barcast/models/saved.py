@@ -38,8 +38,11 @@ class TreeEnsemble(Model):
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         inputs = enumerate(self.preprocessing.inputs(), 1)
-        slots = {f"_slot{slot}": F.expr(value) for slot, value in inputs}
-        margin = _balanced_sum([double(self.intercept), *map(_tree_sql, self.trees)])
+        slots = {f"_slot{slot}": F.expr(f"coalesce({value}, 0D)") for slot, value in inputs}
+        # All trees would not fit in the single method that Spark generates for a whole stage. A
+        # lambda makes it compile this projection by itself, as many small methods.
+        intercept = f"aggregate(array(0), {double(self.intercept)}, (start, unused) -> start)"
+        margin = _balanced_sum([intercept, *map(_tree_sql, self.trees)])
         return rows.withColumns(slots).withColumn("margin", F.expr(margin)).drop(*slots)
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from barcast.functions import indicators as ind
 from barcast.functions.indicators import FEATURE_INDICATORS, OUTCOMES, Indicator
-from barcast.functions.numeric import all_finite
+from barcast.functions.numeric import all_finite, computed_once
 from barcast.operators import smoothing
 from barcast.operators.cleaning import null_nonfinite
 from barcast.operators.slicing import POSITION, slice_series
 from barcast.schemas import FEATURES, STORED_SERIES, Series
-from barcast.session import keep_generated_code_compiled
+from barcast.session import keep_generated_code_compiled, shuffle_partitions
 
 # A bar's number in its series, from 1, and whether an earlier bar has the same time.
 NUMBERING = {
@@ -38,8 +38,14 @@ def with_indicators(
     reach = max([lookback, *map(smoothing.horizon, spans)])
     dated = null_nonfinite(bars.where("bar_time IS NOT NULL"))
     slices = slice_series(dated, series, before=reach, after=1)
+    if spans:
+        slices = smoothing.with_ema_terms(slices, spans)
+    rows = slices.rows.selectExpr("*", f"coalesce(close_price, double('nan')) AS {ind.close()}")
 
-    neighbours = {ind.close(back): f"lag(close_price, {back})" for back in range(1, lookback + 1)}
+    neighbours = {
+        ind.close(back): f"lag({ind.close()}, {back}, double('nan'))"
+        for back in range(1, lookback + 1)
+    }
     neighbours |= {
         ind.PREVIOUS_VOLUME: "lag(volume)",
         ind.PREVIOUS_TIME: "lag(bar_time)",
@@ -47,7 +53,6 @@ def with_indicators(
         ind.NEXT_TIME: "lead(bar_time)",
     }
     shifted = [f"{call} OVER ({slices.window()}) AS {name}" for name, call in neighbours.items()]
-    rows = smoothing.with_ema_terms(slices, spans) if spans else slices.rows
     rows = slices.own(rows.selectExpr("*", *shifted))
     if spans:
         rows = smoothing.with_emas(slices, rows, spans, fill_gaps)
@@ -60,7 +65,7 @@ def with_features(
 ) -> DataFrame:
     """Every dated bar with ``extra``, the 18 features and ``is_complete``: all 18 are present."""
     rows = with_indicators(bars, {**extra, **FEATURE_INDICATORS}, series, fill_gaps=False)
-    return rows.selectExpr("*", f"{all_finite(FEATURES)} AS is_complete")
+    return rows.selectExpr("*", f"{computed_once(all_finite(FEATURES))} AS is_complete")
 
 
 def labelled_dataset(bars: DataFrame, series: Series = STORED_SERIES) -> DataFrame:
@@ -84,7 +89,7 @@ def newest_rows(rows: DataFrame, limit: int, series: Series = STORED_SERIES) ->
 
     # Spark adds the first cut by itself, without a shuffle, up to this limit.
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*series.order), F.lit(partitions)))
         rows = cut(salted, [*series.keys, "_salt"]).drop("_salt")
     return cut(rows, series.keys)

@@ -24,9 +24,10 @@ def feature_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
     the overall ``mean`` and population ``deviation``. All features share one aggregation, so
     equal columns tie exactly.
     """
+    # Summing a constant may be off in the last digit, which would pass for a tiny deviation.
     moments = ", ".join(
-        f"struct('{name}' AS feature, {number} AS feature_no, avg({name}) AS mean, "
-        f"var_pop({name}) AS variance)"
+        f"struct('{name}' AS feature, {number} AS feature_no, var_pop({name}) AS variance, "
+        f"IF(var_pop({name}) = 0, min({name}), avg({name})) AS mean)"
         for number, name in enumerate(features)
     )
     by_label = rows.groupBy("label").agg(F.count("*").alias("n"), F.expr(f"array({moments}) AS m"))

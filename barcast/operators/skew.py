@@ -6,37 +6,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups up to this many rows are never split: sorting them costs less than planning the split.
+from barcast.session import shuffle_partitions
+
 MIN_SHARE_SETTING = "spark.barcast.minRowsPerSlice"
-DEFAULT_MIN_SHARE = 50_000
+DEFAULT_MIN_SHARE = 5_000
 _SHARES_PER_PARTITION = 4
+# Splitting costs two passes over the keys. A group is not worth that while it is both below this
+# many minimum shares and below this part of its table.
+_SMALL_GROUP_SHARES = 10
+_SMALL_GROUP_PART = 0.2
 
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """Row counts of a table, of its largest group, and of the most that one group may send to a
-    task. ``total / share`` is at most four per shuffle partition, whatever the data."""
+    """A table's row count, the most rows that one group should send to a task, and whether a
+    group sends more. ``total / share`` is at most four per shuffle partition, whatever the data."""
 
     total: int
-    largest: int
     share: int
-
-    @property
-    def is_skewed(self) -> bool:
-        return self.largest > self.share
+    is_skewed: bool
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Size up the groups in one pre-aggregated pass over the key columns."""
     if keys:
         counts = rows.groupBy(*keys).count()
-        total, largest = counts.selectExpr("sum(count)", "max(count)").collect()[0]
+        total, largest = counts.agg(F.sum("count"), F.max("count")).fillna(0).collect()[0]
     else:
         total = largest = rows.count()
-    settings = rows.sparkSession.conf
-    shares = _SHARES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    least = int(settings.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE)))
-    return GroupSizes(total or 0, largest or 0, max(least, (total or 0) // shares + 1))
+    least = int(rows.sparkSession.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE)))
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    share = max(least, total // shares + 1)
+    small = min(_SMALL_GROUP_SHARES * least, _SMALL_GROUP_PART * total)
+    return GroupSizes(total, share, is_skewed=largest > max(share, small))
 
 
 def salted_join(

@@ -15,9 +15,12 @@ skipped when no series is long, and either way the rows themselves are shuffled
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from barcast.functions.numeric import computed_once
 from barcast.operators.skew import GroupSizes, measure_groups
 from barcast.schemas import Series
 
@@ -37,7 +40,10 @@ class Slices:
     rows: DataFrame
     series: Series
     sizes: GroupSizes
-    is_split: bool
+
+    @property
+    def is_split(self) -> bool:
+        return self.sizes.is_skewed
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -45,13 +51,11 @@ class Slices:
 
     def window(self, *within: str) -> str:
         """SQL for the window over a slice, optionally subdivided by further columns."""
-        partition = ", ".join((*self.partition, *within))
-        return f"PARTITION BY {partition} ORDER BY {', '.join(self.series.order)}"
+        partition, order = ", ".join((*self.partition, *within)), ", ".join(self.series.order)
+        return f"PARTITION BY {partition} ORDER BY {order}" if partition else f"ORDER BY {order}"
 
     def own(self, rows: DataFrame) -> DataFrame:
         """Drop the borrowed rows, leaving every input row once."""
-        if not self.is_split:
-            return rows
         return rows.where(f"{_SLICE} IS NULL OR {_SLICE} = {POSITION} div {self.sizes.share}")
 
     def with_carry(
@@ -66,10 +70,7 @@ class Slices:
         window over the earlier slices of a series, and the columns that it adds are joined to
         ``rows``. They are null where there is no earlier slice.
         """
-        if self.is_split:
-            sliced = rows.where(F.col(_SLICE).isNotNull())
-        else:
-            sliced = rows.withColumn(_SLICE, F.lit(0))
+        sliced = rows.where(F.col(_SLICE).isNotNull())
         summaries = sliced.groupBy(*self.series.keys, _SLICE).agg(*summary)
         in_order = Window.partitionBy(*self.series.keys).orderBy(_SLICE)
         carried = carry(summaries, in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -87,12 +88,13 @@ def slice_series(rows: DataFrame, series: Series, before: int = 0, after: int =
     The sort keys of ``rows`` are read more than once, so materialize costly input first.
     """
     sizes = measure_groups(rows, series.keys)
-    is_split = sizes.is_skewed or not series.keys
-    routed = _route(rows, series, sizes, before, after) if is_split else rows
-    window = Slices(routed, series, sizes, is_split).window()
-    first = "coalesce(_first, 0L)" if is_split else "0L"
-    numbered = routed.selectExpr("*", f"{first} + row_number() OVER ({window}) - 1 AS {POSITION}")
-    return Slices(numbered, series, sizes, is_split)
+    if sizes.is_skewed:
+        routed = _route(rows, series, sizes, before, after)
+    else:
+        routed = rows.selectExpr("*", f"bigint(NULL) AS {_SLICE}", "bigint(NULL) AS _first")
+    window = Slices(routed, series, sizes).window()
+    position = f"coalesce(_first, 0) + row_number() OVER ({window}) - 1 AS {POSITION}"
+    return Slices(routed.selectExpr("*", position), series, sizes)
 
 
 def with_position(rows: DataFrame, series: Series, name: str) -> DataFrame:
@@ -124,50 +126,61 @@ def keys_at(
     return [literal(keys.get(position, {})) for position in positions]
 
 
-def _route(rows: DataFrame, series: Series, sizes: GroupSizes, before: int, after: int) -> DataFrame:
+def _route(
+    rows: DataFrame, series: Series, sizes: GroupSizes, before: int, after: int
+) -> DataFrame:
     """Repeat each row for the slices that need it, adding the slice and the position of the first
-    row that it receives. Both are null for a series that stays whole."""
-    keys = list(series.keys)
-    if not keys:
-        # Always 0, but not a literal, so that the lookups below remain hash joins.
-        keys, rows = ["_all"], rows.withColumn("_all", F.pmod(F.hash(*series.order), F.lit(1)))
-    located = _with_cell(rows, keys, series.order, sizes)
-
-    counts = located.where("_is_long").groupBy(*keys, "_cell").count()
-    through_cell = Window.partitionBy(*keys).orderBy("_cell")
+    row that the slice receives. Both are null for a series that stays whole."""
+    located = _with_cell(rows, series, _sample_marks(rows, series, sizes))
+    counts = located.where("_long_no IS NOT NULL").groupBy("_long_no", "_cell").count()
+    through_cell = Window.partitionBy("_long_no").orderBy("_cell")
     cells = counts.withColumn("_start", F.sum("count").over(through_cell) - F.col("count"))
     needed_by = F.sequence(
         F.expr(f"greatest(_start - {after}, 0) div {sizes.share}"),
         F.expr(f"(_start + count - 1 + {before}) div {sizes.share}"),
     )
-    first = F.min("_start").over(Window.partitionBy(*keys, _SLICE)).alias("_first")
+    first = F.min("_start").over(Window.partitionBy("_long_no", _SLICE)).alias("_first")
     # A few rows per mark, and the marks are bounded.
-    routes = cells.withColumn(_SLICE, F.explode(needed_by)).select(*keys, "_cell", _SLICE, first)
-    return located.join(F.broadcast(routes), [*keys, "_cell"], "left")
+    routes = cells.withColumn(_SLICE, F.explode(needed_by))
+    routes = F.broadcast(routes.select("_long_no", "_cell", _SLICE, first))
+    return located.join(routes, ["_long_no", "_cell"], "left")
 
 
-def _with_cell(
-    rows: DataFrame, keys: list[str], order: Sequence[str], sizes: GroupSizes
-) -> DataFrame:
-    """Add whether a row's series is long and, if so, how many of its marks the row has reached."""
-    sort_key = f"struct({', '.join(order)})"
+def _sample_marks(rows: DataFrame, series: Series, sizes: GroupSizes) -> pa.Table:
+    """The keys of each long series, with a sorted sample of its sort keys as ``_marks``."""
     stride = max(1, sizes.share // _CELLS_PER_SLICE)
-    # The limit is twice the expected sample: it bounds the broadcast by the number of shuffle
+    # The limit is twice the expected sample. It bounds the result by the number of shuffle
     # partitions, and a mark that it cuts off merely makes one cell larger.
-    marks = (
-        rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
+    return (
+        rows.where(F.pmod(F.xxhash64(*series.columns), F.lit(stride)) == 0)
         .limit(2 * (sizes.total // stride + _CELLS_PER_SLICE))
-        .groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_list({sort_key})) AS _marks"))
-        .where(F.size("_marks") > min(sizes.share, _CELLS_PER_SLICE) // 2)
+        .groupBy(*series.keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*series.order))).alias("_marks"))
+        .where(F.size("_marks") * stride > sizes.share // 2)
         .toArrow()
     )
-    most = max((len(of_series) for of_series in marks["_marks"]), default=0)
-    located = rows.join(F.broadcast(rows.sparkSession.createDataFrame(marks)), keys, "left")
-    located = located.selectExpr("*", "_marks IS NOT NULL AS _is_long", "0 AS _cell")
-    # A binary search, one projection per step, so that it compiles into the scan's stage.
-    for bit in reversed(range(most.bit_length())):
-        probe = f"_cell + {1 << bit}"
-        step = f"IF(try_element_at(_marks, {probe}) <= {sort_key}, {probe}, _cell)"
-        located = located.withColumn("_cell", F.expr(step))
-    return located.drop("_marks")
+
+
+def _with_cell(rows: DataFrame, series: Series, marks: pa.Table) -> DataFrame:
+    """Add the number of a row's series, if that is long, and how many marks the row has reached."""
+    spark, n_long = rows.sparkSession, marks.num_rows
+    if series.keys:
+        numbered = marks.drop("_marks").append_column("_long_no", pa.array(range(n_long), "int32"))
+        schema = rows.select(*series.keys, F.lit(0).alias("_long_no")).schema
+        rows = rows.join(F.broadcast(spark.createDataFrame(numbered, schema)), [*series.keys], "left")
+    else:
+        rows = rows.withColumn("_long_no", F.lit(0))
+    located = rows.withColumns({"_sort_key": F.struct(*series.order), "_cell": F.lit(0)})
+
+    # As a scalar subquery, the marks reach every task once and are never copied into a row.
+    by_series = marks["_marks"].combine_chunks()
+    in_one_row = spark.createDataFrame(
+        pa.table({"marks": pa.ListArray.from_arrays([0, n_long], by_series)}),
+        StructType().add("marks", ArrayType(ArrayType(located.schema["_sort_key"].dataType))),
+    )
+    own_marks, cell = F.get(in_one_row.scalar(), F.col("_long_no")), F.col("_cell")
+    # A binary search, one projection per step.
+    for bit in reversed(range(max(map(len, by_series), default=0).bit_length())):
+        is_reached = F.get(own_marks, cell + ((1 << bit) - 1)) <= F.col("_sort_key")
+        located = located.withColumn("_cell", F.when(is_reached, cell + (1 << bit)).otherwise(cell))
+    return located.withColumn("_cell", F.expr(computed_once("_cell"))).drop("_sort_key")

@@ -8,6 +8,7 @@ magnitude below what a double resolves, so the result is that of the whole histo
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from barcast.functions.indicators import ema, ema_terms
 from barcast.functions.numeric import double
 from barcast.operators.slicing import POSITION, Slices
+from barcast.schemas import Series
 
 _NEGLIGIBLE_WEIGHT = 1e-40
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
@@ -51,10 +53,13 @@ def _block_lengths(spans: Iterable[int]) -> dict[int, int]:
     return lengths
 
 
-def with_ema_terms(slices: Slices, spans: Sequence[int]) -> DataFrame:
+def with_ema_terms(slices: Slices, spans: Sequence[int]) -> Slices:
     """Add each span's weighted sum of closes and total weight, as of every row."""
     lengths = _block_lengths(spans)
     inputs = [f"{POSITION} div {n} AS _block{n}" for n in set(lengths.values())]
+    # The same order as before, but in terms that let later windows reuse the sort by block.
+    block_order = (f"_block{min(lengths.values())}", *slices.series.order)
+    by_block = replace(slices, series=Series(slices.series.keys, block_order))
     in_block, overall = [], []
     for span, length in lengths.items():
         step, growth = f"{POSITION} % {length}", f"_growth{span}"
@@ -66,10 +71,11 @@ def with_ema_terms(slices: Slices, spans: Sequence[int]) -> DataFrame:
             local, block = f"{name}_local", slices.window(f"_block{length}")
             in_block.append(f"sum({term} * {growth}) OVER ({block} {_SO_FAR}) AS {local}")
             block_end = f"IF({step} = {length - 1}, {local}, NULL)"
-            previous = f"coalesce(last({block_end}, true) OVER ({slices.window()} {_EARLIER}), 0D)"
-            faded = f"{previous} * {double(decay(span) ** length)}"
+            previous = f"last({block_end}, true) OVER ({by_block.window()} {_EARLIER})"
+            faded = f"coalesce({previous}, 0D) * {double(decay(span) ** length)}"
             overall.append(f"({local} + {faded}) / {growth} AS {name}")
-    return slices.rows.selectExpr("*", *inputs).selectExpr("*", *in_block).selectExpr("*", *overall)
+    rows = slices.rows.selectExpr("*", *inputs).selectExpr("*", *in_block).selectExpr("*", *overall)
+    return replace(by_block, rows=rows)
 
 
 def with_emas(slices: Slices, rows: DataFrame, spans: Sequence[int], fill_gaps: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from barcast.models.bundle import Bundle
 from barcast.models.classifiers import CLASSIFIERS, Classifier
 from barcast.models.experiment import Experiment, by_position, by_time
 from barcast.models.explain import logistic_coefficients
-from barcast.models.fitting import TrainingSet, side_by_side, training_set
+from barcast.models.fitting import TrainingSet, side_by_side
 from barcast.operators.backtest import performance
 from barcast.operators.metrics import accuracy, f1, rank_models, with_mean_accuracy
 from barcast.operators.recent import current_features
@@ -57,8 +57,7 @@ def prepare_tables(bars: DataFrame, output: str) -> DataFrame:
 
 def fit_and_save(experiment: Experiment, output: str, classifier: Classifier) -> Bundle:
     """Fit one classifier on the train rows and write it as ``bundle``."""
-    with _training_set(experiment) as training:
-        bundle = training.fit(classifier)
+    bundle = experiment.training_set().fit(classifier)
     bundle.save(experiment.train.sparkSession, f"{output}/bundle")
     return bundle
 
@@ -79,10 +78,10 @@ def train_logistic(bars: DataFrame, output: str) -> DataFrame:
     Writes ``bundle`` and ``predictions``.
     """
     experiment = by_position(bars)
-    with _training_set(experiment) as training:
-        trial = _run_trial(experiment, training, CLASSIFIERS["logistic"], f"{output}/predictions")
-        trial.bundle.save(bars.sparkSession, f"{output}/bundle")
-        return logistic_coefficients(trial.bundle, training)
+    training = experiment.training_set()
+    trial = _run_trial(experiment, training, CLASSIFIERS["logistic"], f"{output}/predictions")
+    trial.bundle.save(bars.sparkSession, f"{output}/bundle")
+    return logistic_coefficients(trial.bundle, training)
 
 
 def screen_next_bar(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
@@ -176,13 +175,12 @@ def _compete(
 ) -> tuple[DataFrame, tuple[str, Trial]]:
     """Try all classifiers and save the best. Returns the leaderboard and the winner."""
     spark = experiment.train.sparkSession
-    with _training_set(experiment) as training:
+    training = experiment.training_set()
 
-        def attempt(name: str) -> Trial:
-            path = f"{output}/predictions/{name}"
-            return _run_trial(experiment, training, classifiers[name], path)
+    def attempt(name: str) -> Trial:
+        return _run_trial(experiment, training, classifiers[name], f"{output}/predictions/{name}")
 
-        trials = dict(zip(classifiers, side_by_side(spark, attempt, classifiers)))
+    trials = dict(zip(classifiers, side_by_side(spark, attempt, classifiers)))
     scores = _stack(
         [
             trial.scores().select(F.lit(name).alias("model"), "*", F.lit(place).alias("place"))
@@ -208,8 +206,8 @@ def _walk_forward(
 
     def attempt(number: int) -> Trial:
         fold, path = experiment.within(folds[number]), f"{output}/folds/{number}"
-        with _training_set(fold) as training:
-            bundle = training.fit(classifier)
+        training = fold.training_set()
+        bundle = training.fit(classifier)
         if for_trading:
             bundle = replace(bundle, constant=0)
             bundle.save(spark, f"{path}/bundle")
@@ -224,10 +222,6 @@ def _write_fold_scores(experiment: Experiment, trials: Sequence[Trial], output:
     return write_table(with_mean_accuracy(scores), f"{output}/fold_scores")
 
 
-def _training_set(experiment: Experiment):
-    return training_set(experiment.train, experiment.key, experiment.preprocessing)
-
-
 def _run_trial(
     experiment: Experiment, training: TrainingSet, classifier: Classifier, path: str
 ) -> Trial:

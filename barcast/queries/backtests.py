@@ -9,6 +9,16 @@ from barcast.schemas import BAR_KEY, STORED_SERIES, Series
 from barcast.sources.scratch import materialize
 from barcast.sources.tables import load
 
+__all__ = [
+    "accuracy_by_fold",
+    "align_predictions",
+    "backtest_by_day",
+    "backtest_by_symbol",
+    "backtest_equity_curve",
+    "backtest_metrics",
+    "model_leaderboard",
+]
+
 _SYMBOLS_END_TO_END = Series(("model_name",), STORED_SERIES.columns)
 _EACH_SYMBOL = Series(("model_name", "symbol"), STORED_SERIES.order)
 

@@ -13,6 +13,8 @@ from barcast.sources.price_files import read_bars
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import load
 
+__all__ = ["audit_series", "clean_bars", "merge_live_bars", "union_bar_sources"]
+
 _VALUES_SQL = ", ".join(VALUES)
 IS_COMPLETE_SQL = f"coalesce({' AND '.join(f'isfinite({name})' for name in FEATURES)}, false)"
 

@@ -12,6 +12,17 @@ from barcast.schemas import BAR_KEY, FEATURES, VALUES
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import load
 
+__all__ = [
+    "build_dataset",
+    "build_features",
+    "clip_features",
+    "clip_saturation",
+    "downcast_numeric",
+    "feature_quantiles_approx",
+    "refresh_dataset",
+    "tail_per_symbol",
+]
+
 FEATURES_SQL = ", ".join(FEATURES)
 STORED_DATASET_SQL = f"SELECT * FROM ({STORED_INDICATORS_SQL}) WHERE {IS_COMPLETE_SQL}"
 

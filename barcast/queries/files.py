@@ -10,6 +10,8 @@ from barcast.sources.price_files import first_files, read_bars
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import load
 
+__all__ = ["limit_sources", "validate_price_files"]
+
 PRICE_FILES_SQL = r"""
 SELECT file_path, file_text,
     replace(string_split(file_path, '/')[-1], '.us.txt', '') AS symbol

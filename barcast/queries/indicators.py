@@ -10,6 +10,20 @@ from barcast.operators.features import NUMBERING, with_indicators
 from barcast.schemas import BAR_KEY, PRICES
 from barcast.sources.tables import load
 
+__all__ = [
+    "ind_bar_spreads",
+    "ind_bollinger",
+    "ind_ema_macd",
+    "ind_momentum",
+    "ind_moving_averages",
+    "ind_returns",
+    "ind_rsi",
+    "ind_volatility",
+    "ind_volume_change",
+    "label_next_up",
+    "order_series",
+]
+
 FINITE_PRICES_SQL = ", ".join(f"CASE WHEN isfinite({p}) THEN {p} END AS {p}" for p in PRICES)
 
 

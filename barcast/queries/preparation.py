@@ -13,6 +13,18 @@ from barcast.schemas import BAR_KEY, FEATURES, SELECTED_FEATURES, STORED_SERIES,
 from barcast.sources.scratch import materialize, scratch_folder
 from barcast.sources.tables import load, write_table
 
+__all__ = [
+    "anova_f_scores",
+    "class_weights",
+    "prepare_training_set",
+    "sample_training_rows",
+    "select_k_best",
+    "split_by_position",
+    "split_by_time",
+    "walk_forward_folds",
+    "walk_forward_folds_by_time",
+]
+
 SAMPLE_SIZES = (500_000, 5_000)
 _END_TO_END = Series((), STORED_SERIES.columns)
 
@@ -58,11 +70,13 @@ def split_by_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _TIME_SPLIT_SQL = f"""
-WITH known AS (SELECT * FROM ({STORED_DATASET_SQL}) WHERE known_label IS NOT NULL)
-SELECT *, (SELECT list_sort(list(bar_time))[4 * count(*) // 5 + 1] FROM known) AS cut_time,
-    CASE WHEN bar_time >= cut_time THEN 'test' WHEN next_time >= cut_time THEN 'purged'
-        ELSE 'train' END AS split
-FROM known"""
+WITH known AS (SELECT * FROM ({STORED_DATASET_SQL}) WHERE known_label IS NOT NULL),
+cut AS (
+    SELECT *, (SELECT list_sort(list(bar_time))[4 * count(*) // 5 + 1] FROM known) AS cut_time
+    FROM known)
+SELECT *, CASE WHEN bar_time >= cut_time THEN 'test' WHEN next_time >= cut_time THEN 'purged'
+    ELSE 'train' END AS split
+FROM cut"""
 SPLIT_BY_TIME_SQL = f"""
 SELECT bar_id, symbol, bar_time, label, cut_time, split FROM ({_TIME_SPLIT_SQL})"""
 

@@ -17,6 +17,19 @@ from barcast.schemas import BAR_KEY, FEATURES, SELECTED_FEATURES, VALUES
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import load
 
+__all__ = [
+    "compare_saved_models",
+    "importance_permutation",
+    "latest_signal",
+    "parse_requests",
+    "recent_history",
+    "saved_model_importance",
+    "score_batch",
+    "score_batch_trees",
+    "score_requests",
+    "symbol_readiness",
+]
+
 _SCALED_SQL = f"""list_transform(features, lambda name, slot:
     ([{FEATURES_SQL}][list_position({list(FEATURES)}, name)] - means[slot]) / scales[slot])"""
 _CALL_SQL = "(margin > 0)::INTEGER AS prediction, ['DOWN', 'UP'][prediction + 1] AS signal"

@@ -11,6 +11,24 @@ from barcast.plans import training as jobs
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import load
 
+__all__ = [
+    "fit_boosted_deep",
+    "fit_boosted_light",
+    "fit_decision_tree",
+    "fit_gradient_boosting",
+    "fit_linear_svm",
+    "fit_logistic",
+    "fit_mlp",
+    "fit_random_forest",
+    "importance_native",
+    "model_benchmark",
+    "model_bundle_round_trip",
+    "next_bar_screen",
+    "training_run_by_time",
+    "walk_forward_backtest",
+    "walk_forward_validate",
+]
+
 
 def _bars_and_output(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, str]:
     return load(spark, sf_dir, "price_bars"), scratch_folder(spark)

@@ -18,6 +18,11 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def keep_generated_code_compiled(spark: SparkSession) -> None:
     """Have Spark split generated methods that are too long for the JVM to compile.
 

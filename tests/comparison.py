@@ -31,9 +31,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected)
     inexact = [name for name, dtype in actual.dtypes.items() if dtype.kind == "f"]
     exact = [name for name in actual.columns if name not in inexact]
-    actual, expected = (t.sort_values(exact + inexact, ignore_index=True) for t in (actual, expected))
+    for name in inexact:
+        assert actual[name].isna().sum() == expected[name].isna().sum(), name
+    actual, expected = (
+        rows.astype(dict.fromkeys(inexact, float)).sort_values(exact + inexact, ignore_index=True)
+        for rows in (actual, expected)
+    )
     pd.testing.assert_frame_equal(actual[exact], expected[exact], check_exact=True)
-    pd.testing.assert_frame_equal(actual[inexact].isna(), expected[inexact].isna())
     for name in inexact:
-        values = [t[name].to_numpy(float, na_value=0) for t in (actual, expected)]
-        np.testing.assert_allclose(*values, rtol=1e-8, atol=1e-9, equal_nan=False, err_msg=name)
+        np.testing.assert_allclose(actual[name], expected[name], 1e-8, 1e-9, err_msg=name)
