@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast.models.base import Model
-from barcast.models.bundle import Bundle
+from barcast.models.bundle import is_bundle, load_bundle
 from barcast.models.classifiers import CLASSIFIERS
 from barcast.models.saved import LIVE_MODEL, load_model
 from barcast.plans import dataset, ingest, reports, serving, training
 from barcast.session import get_session
 from barcast.sources.tables import read_table
-from barcast.sources.versions import Versions
 from barcast.streaming.ingest import grow_dataset, upsert_bars
 from barcast.streaming.requests import serve_requests
 from barcast.streaming.runtime import FILES_PER_BATCH, watch_price_files, watch_table
@@ -123,6 +122,6 @@ def _argument(name: str, options: argparse.Namespace) -> object:
 
 
 def _open_model(spark: SparkSession, path: str, name: str) -> Model:
-    if "preprocessing" in (Versions(spark, path).current() or {}):
-        return Bundle.load(spark, path)
+    if is_bundle(spark, path):
+        return load_bundle(spark, path)
     return load_model(read_table(spark, path), name)

@@ -1,4 +1,4 @@
-"""A fitted MLlib classifier and its preprocessing, saved and loaded as one."""
+"""Fitted models, and saving them with their preprocessing as one bundle."""
 
 from dataclasses import asdict, dataclass
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.models.base import Model
 from barcast.models.preprocessing import Preprocessing
+from barcast.models.saved import LinearModel
 from barcast.sources.versions import Versions
 
 INPUT_COLUMN = "_inputs"
@@ -25,51 +26,56 @@ def input_vector(preprocessing: Preprocessing, scaled: bool) -> Column:
 
 
 @dataclass(frozen=True)
-class Bundle(Model):
-    """A model that clamps, selects and scales when scoring exactly as it did in training.
-
-    Training rows without both labels leave ``fitted`` empty, and ``constant`` is predicted.
-    """
+class MLlibModel(Model):
+    """A fitted MLlib classifier that gets its inputs exactly as it did in training."""
 
     preprocessing: Preprocessing
-    fitted: mllib.ClassificationModel | None
-    scaled: bool = False
-    constant: int = 0
+    fitted: mllib.ProbabilisticClassificationModel
+    scaled: bool
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
-        if self.fitted is None:
-            return rows.withColumn("margin", F.lit(1.0 if self.constant else -1.0))
-        outputs = {"rawPredictionCol": _VOTES_COLUMN, "predictionCol": "", "probabilityCol": ""}
-        settings = {p: outputs[p.name] for p in self.fitted.params if p.name in outputs}
+        votes_only = {
+            self.fitted.rawPredictionCol: _VOTES_COLUMN,
+            self.fitted.probabilityCol: "",
+            self.fitted.predictionCol: "",
+        }
         vectors = rows.select("*", input_vector(self.preprocessing, self.scaled))
-        voted = self.fitted.transform(vectors, settings)
         votes = F.col(_VOTES_COLUMN)
         return (
-            voted.withColumn(_VOTES_COLUMN, vector_to_array(votes))
+            self.fitted.transform(vectors, votes_only)
+            .withColumn(_VOTES_COLUMN, vector_to_array(votes))
             .withColumn("margin", votes[1] - votes[0])
             .drop(INPUT_COLUMN, _VOTES_COLUMN)
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the bundle at ``path``, atomically replacing any earlier one."""
-        manifest = {
-            "preprocessing": asdict(self.preprocessing),
-            "scaled": self.scaled,
-            "constant": self.constant,
-        }
-        if self.fitted is not None:
-            manifest |= {"class": type(self.fitted).__name__, "folder": Versions.fresh_folder()}
-            self.fitted.save(f"{path}/{manifest['folder']}")
-        Versions(spark, path).publish(manifest)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Bundle":
-        """Read the newest bundle at ``path``. No training data is needed."""
-        manifest = Versions(spark, path).current()
-        if manifest is None:
-            raise FileNotFoundError(f"no finished bundle at {path}")
-        fitted = None
-        if "class" in manifest:
-            fitted = getattr(mllib, manifest["class"]).load(f"{path}/{manifest['folder']}")
-        preprocessing = Preprocessing(**manifest["preprocessing"])
-        return cls(preprocessing, fitted, manifest["scaled"], manifest["constant"])
+
+type Fitted = LinearModel | MLlibModel
+
+
+def save_bundle(spark: SparkSession, model: Fitted, path: str) -> None:
+    """Publish the model, its selected names, scaler and clip bounds, replacing any earlier ones."""
+    manifest = {"preprocessing": asdict(model.preprocessing)}
+    if isinstance(model, LinearModel):
+        manifest |= {"intercept": model.intercept, "weights": model.weights}
+    else:
+        folder = Versions.fresh_folder()
+        model.fitted.save(f"{path}/{folder}")
+        manifest |= {"class": type(model.fitted).__name__, "folder": folder, "scaled": model.scaled}
+    Versions(spark, path).publish(manifest)
+
+
+def is_bundle(spark: SparkSession, path: str) -> bool:
+    """Whether a bundle was published at ``path``."""
+    return "preprocessing" in (Versions(spark, path).current() or {})
+
+
+def load_bundle(spark: SparkSession, path: str) -> Fitted:
+    """Read the newest bundle at ``path``. No training data is needed."""
+    manifest = Versions(spark, path).current()
+    if manifest is None:
+        raise FileNotFoundError(f"no finished bundle at {path}")
+    preprocessing = Preprocessing(**manifest["preprocessing"])
+    if "weights" in manifest:
+        return LinearModel(preprocessing, manifest["intercept"], manifest["weights"])
+    fitted = getattr(mllib, manifest["class"]).load(f"{path}/{manifest['folder']}")
+    return MLlibModel(preprocessing, fitted, manifest["scaled"])

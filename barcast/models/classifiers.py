@@ -43,7 +43,13 @@ CLASSIFIERS = {
     ),
     "decision_tree": Classifier(_trees(mllib.DecisionTreeClassifier, maxDepth=8)),
     "random_forest": Classifier(
-        _trees(mllib.RandomForestClassifier, numTrees=120, maxDepth=10, featureSubsetStrategy="sqrt"),
+        _trees(
+            mllib.RandomForestClassifier,
+            numTrees=120,
+            maxDepth=10,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+        ),
         balanced=True,
     ),
     "gradient_boosting": Classifier(

@@ -6,18 +6,23 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.models.bundle import INPUT_COLUMN, Bundle, input_vector
+from barcast.models.bundle import INPUT_COLUMN, Fitted, MLlibModel, input_vector
 from barcast.models.classifiers import Classifier
 from barcast.models.preprocessing import Preprocessing
+from barcast.models.saved import LinearModel
 from barcast.sources.scratch import checkpoint_folder
 
 # MLlib runs a job per iteration or tree level, and every task returns its own statistics, so
 # tiny partitions cost more than they save.
 _LEAST_PARTITION_ROWS = 8_000
 _MOST_PARTITION_ROWS = 1_000_000
+_NO_VARIANCE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -32,17 +37,21 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.label_counts.values())
 
+    @property
+    def has_both_labels(self) -> bool:
+        return len(self.label_counts) == 2
+
     def balancing_weight(self) -> Column:
         """The row weight that gives each label half of the total."""
         down, up = (self.n_rows / (2 * self.label_counts[label]) for label in (0, 1))
         return F.when(F.col("label") == 1, up).otherwise(down)
 
-    def fit(self, classifier: Classifier) -> Bundle:
+    def fit(self, classifier: Classifier) -> Fitted:
         """Fit a fresh model. With a single label it predicts that one, and with none 0."""
-        if len(self.label_counts) < 2:
-            return Bundle(self.preprocessing, None, constant=max(self.label_counts, default=0))
-        estimator = classifier.build(self.n_rows, len(self.preprocessing.features))
-        estimator.setFeaturesCol(INPUT_COLUMN)
+        if not self.has_both_labels:
+            return LinearModel.constant(self.preprocessing, max(self.label_counts, default=0))
+        width = len(self.preprocessing.features)
+        estimator = classifier.build(self.n_rows, width)
         if classifier.balanced:
             estimator.setWeightCol("weight")
         examples = self.rows.select(
@@ -50,7 +59,26 @@ class TrainingSet:
             self.balancing_weight().alias("weight"),
             input_vector(self.preprocessing, classifier.scaled),
         )
-        return Bundle(self.preprocessing, estimator.fit(examples), classifier.scaled)
+        if classifier.scaled and isinstance(estimator, LogisticRegression | LinearSVC):
+            return LinearModel(self.preprocessing, *_fit_linear(estimator, examples, width))
+        fitted = estimator.setFeaturesCol(INPUT_COLUMN).fit(examples)
+        return MLlibModel(self.preprocessing, fitted, classifier.scaled)
+
+
+def _fit_linear(estimator: Estimator, examples: DataFrame, width: int) -> tuple[float, list[float]]:
+    """The intercept and weights of a model with an L2 penalty, fitted along principal axes.
+
+    The price-level features are nearly collinear, which costs the solver many passes. A rotation
+    removes that and changes neither margins nor penalty, so the minimum stays the same. Along an
+    axis without variance the penalty alone decides, and makes the weight 0.
+    """
+    rotation = PCA(k=width, inputCol=INPUT_COLUMN, outputCol="rotated").fit(examples)
+    n_axes = max(1, int((rotation.explainedVariance.toArray() > _NO_VARIANCE).sum()))
+    varying = VectorSlicer(inputCol="rotated", outputCol="varying", indices=list(range(n_axes)))
+    rotated = varying.transform(rotation.transform(examples))
+    fitted = estimator.setFeaturesCol("varying").fit(rotated)
+    weights = rotation.pc.toArray()[:, :n_axes] @ fitted.coefficients.toArray()
+    return fitted.intercept, weights.tolist()
 
 
 def training_set(train: DataFrame, key: Sequence[str], preprocessing: Preprocessing) -> TrainingSet:

@@ -22,6 +22,11 @@ class LinearModel(Model):
     intercept: float
     weights: Sequence[float]
 
+    @classmethod
+    def constant(cls, preprocessing: Preprocessing, prediction: int) -> "LinearModel":
+        """A model that makes the same prediction for every row."""
+        return cls(preprocessing, 1.0 if prediction else -1.0, [0.0] * len(preprocessing.features))
+
     def with_margin(self, rows: DataFrame) -> DataFrame:
         slots = zip(self.weights, self.preprocessing.inputs(), strict=True)
         weighted = total(f"{double(weight)} * {value}" for weight, value in slots)

@@ -1,17 +1,18 @@
 """Jobs that fit, compare, validate and backtest classifiers."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.models.bundle import Bundle
+from barcast.models.bundle import Fitted, save_bundle
 from barcast.models.classifiers import CLASSIFIERS, Classifier
 from barcast.models.experiment import Experiment, by_position, by_time
 from barcast.models.explain import logistic_coefficients
 from barcast.models.fitting import TrainingSet, side_by_side
+from barcast.models.saved import LinearModel
 from barcast.operators.backtest import performance
 from barcast.operators.metrics import accuracy, f1, rank_models, with_mean_accuracy
 from barcast.operators.recent import current_features
@@ -25,7 +26,7 @@ from barcast.sources.versions import Versions
 class Trial:
     """A fitted model, the number of rows that it learnt from, and its written test predictions."""
 
-    bundle: Bundle
+    model: Fitted
     train_rows: int
     predictions: DataFrame
 
@@ -55,11 +56,11 @@ def prepare_tables(bars: DataFrame, output: str) -> DataFrame:
     return _stack(tables)
 
 
-def fit_and_save(experiment: Experiment, output: str, classifier: Classifier) -> Bundle:
+def fit_and_save(experiment: Experiment, output: str, classifier: Classifier) -> Fitted:
     """Fit one classifier on the train rows and write it as ``bundle``."""
-    bundle = experiment.training_set().fit(classifier)
-    bundle.save(experiment.train.sparkSession, f"{output}/bundle")
-    return bundle
+    model = experiment.training_set().fit(classifier)
+    save_bundle(experiment.train.sparkSession, model, f"{output}/bundle")
+    return model
 
 
 def train_classifier(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
@@ -68,8 +69,8 @@ def train_classifier(bars: DataFrame, output: str, classifier: Classifier) -> Da
     Writes ``bundle`` and ``predictions``.
     """
     experiment = by_position(bars)
-    bundle = fit_and_save(experiment, output, classifier)
-    return write_table(_predict(experiment, bundle), f"{output}/predictions")
+    model = fit_and_save(experiment, output, classifier)
+    return write_table(_predict(experiment, model), f"{output}/predictions")
 
 
 def train_logistic(bars: DataFrame, output: str) -> DataFrame:
@@ -80,7 +81,7 @@ def train_logistic(bars: DataFrame, output: str) -> DataFrame:
     experiment = by_position(bars)
     training = experiment.training_set()
     trial = _run_trial(experiment, training, CLASSIFIERS["logistic"], f"{output}/predictions")
-    trial.bundle.save(bars.sparkSession, f"{output}/bundle")
+    save_bundle(bars.sparkSession, trial.model, f"{output}/bundle")
     return logistic_coefficients(trial.bundle, training)
 
 
@@ -89,8 +90,8 @@ def screen_next_bar(bars: DataFrame, output: str, classifier: Classifier) -> Dat
 
     Writes ``bundle`` and ``screen``.
     """
-    bundle = fit_and_save(by_position(bars), output, classifier)
-    screen = bundle.score(current_features(bars))
+    model = fit_and_save(by_position(bars), output, classifier)
+    screen = model.score(current_features(bars))
     screen = screen.select("symbol", "bar_time", "close_price", "prediction", "signal")
     return write_table(screen, f"{output}/screen")
 
@@ -190,7 +191,7 @@ def _compete(
     ranked = rank_models(scores, "place").drop("place", "total_return")
     leaderboard = write_table(ranked, f"{output}/leaderboard")
     best = leaderboard.where("is_best").collect()[0].model
-    trials[best].bundle.save(spark, f"{output}/bundle")
+    save_bundle(spark, trials[best].model, f"{output}/bundle")
     return leaderboard, (best, trials[best])
 
 
@@ -207,12 +208,13 @@ def _walk_forward(
     def attempt(number: int) -> Trial:
         fold, path = experiment.within(folds[number]), f"{output}/folds/{number}"
         training = fold.training_set()
-        bundle = training.fit(classifier)
+        model = training.fit(classifier)
         if for_trading:
-            bundle = replace(bundle, constant=0)
-            bundle.save(spark, f"{path}/bundle")
-        predictions = write_table(_predict(fold, bundle), f"{path}/predictions")
-        return Trial(bundle, training.n_rows, predictions)
+            if not training.has_both_labels:
+                model = LinearModel.constant(fold.preprocessing, 0)
+            save_bundle(spark, model, f"{path}/bundle")
+        predictions = write_table(_predict(fold, model), f"{path}/predictions")
+        return Trial(model, training.n_rows, predictions)
 
     return side_by_side(spark, attempt, range(len(folds)))
 
@@ -225,21 +227,21 @@ def _write_fold_scores(experiment: Experiment, trials: Sequence[Trial], output:
 def _run_trial(
     experiment: Experiment, training: TrainingSet, classifier: Classifier, path: str
 ) -> Trial:
-    bundle = training.fit(classifier)
-    return Trial(bundle, training.n_rows, write_table(_predict(experiment, bundle), path))
+    model = training.fit(classifier)
+    return Trial(model, training.n_rows, write_table(_predict(experiment, model), path))
 
 
-def _predict(experiment: Experiment, bundle: Bundle) -> DataFrame:
+def _predict(experiment: Experiment, model: Fitted) -> DataFrame:
     earned = experiment.earned_return
-    return bundle.score(experiment.test).selectExpr(
+    return model.score(experiment.test).selectExpr(
         *experiment.key, "label", earned, "prediction", f"prediction * {earned} AS strategy_return"
     )
 
 
 def _untried(experiment: Experiment) -> Trial:
     """A trial without predictions, which gives results their columns when there are no folds."""
-    bundle = Bundle(experiment.preprocessing, None)
-    return Trial(bundle, 0, _predict(experiment, bundle).limit(0))
+    model = LinearModel.constant(experiment.preprocessing, 0)
+    return Trial(model, 0, _predict(experiment, model).limit(0))
 
 
 def _stack(frames: Sequence[DataFrame]) -> DataFrame:

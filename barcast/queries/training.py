@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.models.bundle import Bundle
+from barcast.models.bundle import load_bundle
 from barcast.models.classifiers import CLASSIFIERS
 from barcast.models.experiment import by_position
 from barcast.models.explain import native_importances
@@ -111,8 +111,8 @@ def next_bar_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
 def importance_native(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The selected features, ranked by their importance in the gradient-boosted model."""
     bars, output = _bars_and_output(spark, sf_dir)
-    bundle = jobs.fit_and_save(by_position(bars), output, CLASSIFIERS["gradient_boosting"])
-    return native_importances(spark, bundle)
+    model = jobs.fit_and_save(by_position(bars), output, CLASSIFIERS["gradient_boosting"])
+    return native_importances(spark, model)
 
 
 def model_bundle_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def model_bundle_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     bars, output = _bars_and_output(spark, sf_dir)
     experiment = by_position(bars)
     fitted = jobs.fit_and_save(experiment, output, CLASSIFIERS["logistic"])
-    loaded = Bundle.load(spark, f"{output}/bundle")
+    loaded = load_bundle(spark, f"{output}/bundle")
 
     rows = fitted.score(experiment.test).withColumnRenamed("prediction", "fitted")
     rows = loaded.score(rows).withColumnRenamed("prediction", "loaded")

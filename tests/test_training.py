@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.models.bundle import Bundle
+from barcast.models.bundle import load_bundle, save_bundle
 from barcast.models.classifiers import CLASSIFIERS
 from barcast.models.experiment import by_position, by_time
 from barcast.models.explain import logistic_coefficients, native_importances
@@ -95,13 +95,13 @@ def test_classifiers_have_their_documented_shape(spark, name, shape):
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_each_classifier_learns_and_survives_saving(spark, large_holdout, output, name):
     experiment, training = large_holdout
-    bundle = training.fit(shortened(name))
-    bundle.save(spark, output)
-    scored = records(bundle.score(experiment.test), "bar_id")
+    model = training.fit(shortened(name))
+    save_bundle(spark, model, output)
+    scored = records(model.score(experiment.test), "bar_id")
     rule_of_thumb = np.mean((column(scored, "ret") < 0) == column(scored, "label"))
     assert len(scored) >= 5000
     assert share_right(scored) > rule_of_thumb - 0.02 > 0.6
-    assert records(Bundle.load(spark, output).score(experiment.test), "bar_id") == scored
+    assert records(load_bundle(spark, output).score(experiment.test), "bar_id") == scored
 
 
 def test_the_logistic_fit_reaches_its_minimum(experiment, training):
@@ -134,8 +134,8 @@ def test_one_label_gives_a_constant_model_that_replaces_the_saved_one(spark, exp
     for label in (0, 1):
         rows = experiment.train.where(F.col("label") == label)
         one_sided = training_set(rows, experiment.key, experiment.preprocessing)
-        one_sided.fit(LOGISTIC).save(spark, output)
-        loaded = Bundle.load(spark, output)
+        save_bundle(spark, one_sided.fit(LOGISTIC), output)
+        loaded = load_bundle(spark, output)
         assert loaded.score(experiment.test).select("prediction").distinct().collect() == [(label,)]
     assert logistic_coefficients(loaded, one_sided).count() == 0
 
@@ -180,7 +180,7 @@ def test_the_walk_forward_backtest_learns_from_the_past_alone(spark, bars, outpu
         own = [step for step in steps if step["fold"] == score.fold]
         start, tested = min(column(own, "bar_time")), set(column(own, "bar_id"))
         past = [row for row in known if row["next_time"] < start]
-        learnt = Bundle.load(spark, f"{output}/folds/{score.fold}/bundle").preprocessing
+        learnt = load_bundle(spark, f"{output}/folds/{score.fold}/bundle").preprocessing
         assert learnt.means == pytest.approx(brute_force.matrix(past, learnt.features).mean(0))
 
         margins = optimal_margins(past, [row for row in known if row["bar_id"] in tested], learnt)
@@ -206,7 +206,7 @@ def check_report(spark, report, experiment, output):
     figures["cv_accuracy"] = np.mean([share_right(fold) for fold in folds])
     assert {name: best[name] for name in figures} == pytest.approx(figures)
     assert {row[name] for row in others for name in figures} == {None}
-    reloaded = Bundle.load(spark, f"{output}/bundle").score(experiment.test)
+    reloaded = load_bundle(spark, f"{output}/bundle").score(experiment.test)
     assert_same_rows(*(rows.select(*experiment.key, "prediction") for rows in (reloaded, written)))
 
 
