@@ -81,8 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         for name, parameter in parameters.items():
             if name != "spark":
-                required = parameter.default is parameter.empty
-                command.add_argument(f"--{name.replace('_', '-')}", required=required, **_OPTIONS[name])
+                flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+                command.add_argument(flag, required=required, **_OPTIONS[name])
         if "model" in parameters:
             command.add_argument("--model-name", default=LIVE_MODEL, help="which saved model")
         if job in STREAMING_JOBS:

@@ -32,7 +32,7 @@ def clamp(value: str, bounds: tuple[float, float] | None) -> str:
     if bounds is None:
         return value
     low, high = map(double, bounds)
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def total(terms: Iterable[str]) -> str:

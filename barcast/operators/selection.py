@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,26 +26,26 @@ def feature_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
     the overall ``mean`` and population ``deviation``. All features share one aggregation, so
     equal columns tie exactly.
     """
-    # Summing a constant may be off in the last digit, which would pass for a tiny deviation.
-    moments = ", ".join(
-        f"struct('{name}' AS feature, {number} AS feature_no, var_pop({name}) AS variance, "
-        f"IF(var_pop({name}) = 0, min({name}), avg({name})) AS mean)"
-        for number, name in enumerate(features)
-    )
-    by_label = rows.groupBy("label").agg(F.count("*").alias("n"), F.expr(f"array({moments}) AS m"))
-    observed = by_label.select("label", "n", F.inline("m"))
+    values = array_to_vector(F.array(*features))
+    summary = Summarizer.metrics("count", "mean", "variance").summary(values).alias("summary")
+    by_label = rows.groupBy("label").agg(summary).select("label", "summary.*")
+    moments = F.arrays_zip(*(vector_to_array(name).alias(name) for name in ("mean", "variance")))
+    observed = by_label.select(
+        "label", F.col("count").alias("n"), F.posexplode(moments).alias("feature_no", "moments")
+    ).select("label", "n", "feature_no", "moments.*")
     names = F.posexplode(F.lit(list(features))).alias("feature_no", "feature")
     every_feature = rows.sparkSession.range(0, 1, 1, 1).select(names)
     combined = (
         observed.unionByName(every_feature, allowMissingColumns=True)
-        .groupBy("feature_no", "feature")
+        .groupBy("feature_no")
         .agg(
+            F.max("feature").alias("feature"),
             F.expr("coalesce(max(n) FILTER (WHERE label = 0), 0) AS n_down"),
             F.expr("coalesce(max(n) FILTER (WHERE label = 1), 0) AS n_up"),
             F.expr("max(mean) FILTER (WHERE label = 0) AS mean_down"),
             F.expr("max(mean) FILTER (WHERE label = 1) AS mean_up"),
             F.expr("sum(n) AS n"),
-            F.expr("sum(n * variance) AS within"),
+            F.expr("sum((n - 1) * variance) AS within"),
         )
     )
     gap = "coalesce(mean_up - mean_down, 0)"

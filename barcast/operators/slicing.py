@@ -25,16 +25,24 @@ from barcast.operators.skew import GroupSizes, measure_groups
 from barcast.schemas import Series
 
 POSITION = "_position"
+LENGTH = "_length"
 _SLICE = "_slice"
+_ROUTE = (_SLICE, "_first", "_total")
 _CELLS_PER_SLICE = 32
 
+# Window frames.
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 @dataclass(frozen=True)
 class Slices:
     """Series laid out for window functions.
 
-    ``rows`` has the input's columns and ``POSITION``, a row's place in its series from 0. It
-    includes rows borrowed from neighbouring slices: compute the windows, then call ``own``.
+    ``rows`` has the input's columns, a row's ``POSITION`` in its series from 0, and the series'
+    ``LENGTH``. It includes rows borrowed from neighbouring slices: compute the windows, then call
+    ``own``.
     """
 
     rows: DataFrame
@@ -91,10 +99,14 @@ def slice_series(rows: DataFrame, series: Series, before: int = 0, after: int =
     if sizes.is_skewed:
         routed = _route(rows, series, sizes, before, after)
     else:
-        routed = rows.selectExpr("*", f"bigint(NULL) AS {_SLICE}", "bigint(NULL) AS _first")
+        routed = rows.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in _ROUTE))
     window = Slices(routed, series, sizes).window()
-    position = f"coalesce(_first, 0) + row_number() OVER ({window}) - 1 AS {POSITION}"
-    return Slices(routed.selectExpr("*", position), series, sizes)
+    numbered = routed.selectExpr(
+        "*",
+        f"coalesce(_first, 0) + row_number() OVER ({window}) - 1 AS {POSITION}",
+        f"coalesce(_total, count(*) OVER ({window} {_ALL_ROWS})) AS {LENGTH}",
+    )
+    return Slices(numbered, series, sizes)
 
 
 def with_position(rows: DataFrame, series: Series, name: str) -> DataFrame:
@@ -129,8 +141,11 @@ def keys_at(
 def _route(
     rows: DataFrame, series: Series, sizes: GroupSizes, before: int, after: int
 ) -> DataFrame:
-    """Repeat each row for the slices that need it, adding the slice and the position of the first
-    row that the slice receives. Both are null for a series that stays whole."""
+    """Repeat each row for the slices that need it.
+
+    Adds the slice, the position of the first row that it receives, and the length of the series.
+    All three are null for a series that stays whole.
+    """
     located = _with_cell(rows, series, _sample_marks(rows, series, sizes))
     counts = located.where("_long_no IS NOT NULL").groupBy("_long_no", "_cell").count()
     through_cell = Window.partitionBy("_long_no").orderBy("_cell")
@@ -139,11 +154,14 @@ def _route(
         F.expr(f"greatest(_start - {after}, 0) div {sizes.share}"),
         F.expr(f"(_start + count - 1 + {before}) div {sizes.share}"),
     )
-    first = F.min("_start").over(Window.partitionBy("_long_no", _SLICE)).alias("_first")
-    # A few rows per mark, and the marks are bounded.
-    routes = cells.withColumn(_SLICE, F.explode(needed_by))
-    routes = F.broadcast(routes.select("_long_no", "_cell", _SLICE, first))
-    return located.join(routes, ["_long_no", "_cell"], "left")
+    routes = (
+        cells.withColumn("_total", F.sum("count").over(Window.partitionBy("_long_no")))
+        .withColumn(_SLICE, F.explode(needed_by))
+        .withColumn("_first", F.min("_start").over(Window.partitionBy("_long_no", _SLICE)))
+        .select("_long_no", "_cell", *_ROUTE)
+    )
+    # There are a few routes per mark, and the marks are bounded.
+    return located.join(F.broadcast(routes), ["_long_no", "_cell"], "left")
 
 
 def _sample_marks(rows: DataFrame, series: Series, sizes: GroupSizes) -> pa.Table:
@@ -167,7 +185,8 @@ def _with_cell(rows: DataFrame, series: Series, marks: pa.Table) -> DataFrame:
     if series.keys:
         numbered = marks.drop("_marks").append_column("_long_no", pa.array(range(n_long), "int32"))
         schema = rows.select(*series.keys, F.lit(0).alias("_long_no")).schema
-        rows = rows.join(F.broadcast(spark.createDataFrame(numbered, schema)), [*series.keys], "left")
+        long_series = F.broadcast(spark.createDataFrame(numbered, schema))
+        rows = rows.join(long_series, list(series.keys), "left")
     else:
         rows = rows.withColumn("_long_no", F.lit(0))
     located = rows.withColumns({"_sort_key": F.struct(*series.order), "_cell": F.lit(0)})

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from barcast.functions.indicators import ema, ema_terms
 from barcast.functions.numeric import double
-from barcast.operators.slicing import POSITION, Slices
+from barcast.operators.slicing import EARLIER_ROWS, POSITION, ROWS_SO_FAR, Slices
 from barcast.schemas import Series
 
 _NEGLIGIBLE_WEIGHT = 1e-40
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def decay(span: int) -> float:
@@ -69,9 +67,9 @@ def with_ema_terms(slices: Slices, spans: Sequence[int]) -> Slices:
             if carried in slices.rows.columns:
                 term = f"coalesce({carried}, {term})"
             local, block = f"{name}_local", slices.window(f"_block{length}")
-            in_block.append(f"sum({term} * {growth}) OVER ({block} {_SO_FAR}) AS {local}")
+            in_block.append(f"sum({term} * {growth}) OVER ({block} {ROWS_SO_FAR}) AS {local}")
             block_end = f"IF({step} = {length - 1}, {local}, NULL)"
-            previous = f"last({block_end}, true) OVER ({by_block.window()} {_EARLIER})"
+            previous = f"last({block_end}, true) OVER ({by_block.window()} {EARLIER_ROWS})"
             faded = f"coalesce({previous}, 0D) * {double(decay(span) ** length)}"
             overall.append(f"({local} + {faded}) / {growth} AS {name}")
     rows = slices.rows.selectExpr("*", *inputs).selectExpr("*", *in_block).selectExpr("*", *overall)
@@ -83,17 +81,14 @@ def with_emas(slices: Slices, rows: DataFrame, spans: Sequence[int], fill_gaps:
 
     A bar without a close gets the last earlier mean, however far back, if ``fill_gaps`` is set.
     """
-    means = {
-        ema(span).sql: F.expr("IF(close_price IS NULL, NULL, try_divide(%s, %s))" % ema_terms(span))
-        for span in spans
-    }
+    has_close = F.col("close_price").isNotNull()
+    means = {ema(span).sql: F.when(has_close, F.try_divide(*ema_terms(span))) for span in spans}
     rows = rows.withColumns(means)
     if not fill_gaps:
         return rows
 
-    rows = rows.withColumns(
-        {name: F.expr(f"last({name}, true) OVER ({slices.window()} {_SO_FAR})") for name in means}
-    )
+    so_far = f"OVER ({slices.window()} {ROWS_SO_FAR})"
+    rows = rows.withColumns({name: F.expr(f"last({name}, true) {so_far}") for name in means})
     rows = slices.with_carry(
         rows,
         [F.max_by(name, POSITION).alias(name) for name in means],

@@ -82,7 +82,7 @@ def train_logistic(bars: DataFrame, output: str) -> DataFrame:
     training = experiment.training_set()
     trial = _run_trial(experiment, training, CLASSIFIERS["logistic"], f"{output}/predictions")
     save_bundle(bars.sparkSession, trial.model, f"{output}/bundle")
-    return logistic_coefficients(trial.bundle, training)
+    return logistic_coefficients(trial.model, training)
 
 
 def screen_next_bar(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:

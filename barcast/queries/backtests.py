@@ -1,11 +1,15 @@
-"""Judging retired models by the predictions that they logged."""
+"""Judging models by their calls: those that retired ones logged, and the live model's."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators import metrics
 from barcast.operators.backtest import align_calls, daily_portfolio, performance, with_equity
+from barcast.plans.reports import equity_over_files
+from barcast.queries.dataset import FILE_DATASET_SQL
 from barcast.queries.indicators import STORED_INDICATORS_SQL
+from barcast.queries.scoring import linear_scores_sql, saved_model
 from barcast.schemas import BAR_KEY, STORED_SERIES, Series
+from barcast.sources.price_files import read_bars
 from barcast.sources.scratch import materialize
 from barcast.sources.tables import load
 
@@ -17,6 +21,7 @@ __all__ = [
     "backtest_equity_curve",
     "backtest_metrics",
     "model_leaderboard",
+    "strategy_equity_curve",
 ]
 
 _SYMBOLS_END_TO_END = Series(("model_name",), STORED_SERIES.columns)
@@ -142,3 +147,18 @@ FROM ({ALIGN_PREDICTIONS_SQL}) WHERE next_bar_return IS NOT NULL GROUP BY model_
 BACKTEST_BY_DAY_SQL = f"""
 SELECT model_name, bar_day, n_symbols, day_return, equity, drawdown
 FROM ({equity_sql(_DAY_RETURNS_SQL, "day_return", "model_name", "bar_day")})"""
+
+
+def strategy_equity_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The live model's same-bar equity and drawdown at every step through the raw price files."""
+    bars = read_bars(load(spark, sf_dir, "price_files"))
+    return equity_over_files(bars, saved_model(spark, sf_dir))
+
+
+_FILE_CALLS_SQL = linear_scores_sql(FILE_DATASET_SQL)
+_FILE_CURVE_SQL = equity_sql(
+    _FILE_CALLS_SQL, "prediction * ret", "model_name", "file_path, bar_time, line_no"
+)
+STRATEGY_EQUITY_CURVE_SQL = f"""
+SELECT file_path, bar_time, line_no, prediction, earned, step, equity, drawdown
+FROM ({_FILE_CURVE_SQL})"""

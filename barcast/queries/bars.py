@@ -35,7 +35,8 @@ def audit_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 AUDIT_SERIES_SQL = f"""
-WITH fates AS (SELECT bar_id, bar_no, {IS_COMPLETE_SQL} AS is_complete FROM ({STORED_INDICATORS_SQL}))
+WITH fates AS (
+    SELECT bar_id, bar_no, {IS_COMPLETE_SQL} AS is_complete FROM ({STORED_INDICATORS_SQL}))
 SELECT symbol, count(*) AS n_rows,
     count(*) - count(bar_time) AS n_undated,
     least(count(bar_time), 19) AS n_warm_up,

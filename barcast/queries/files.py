@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.price_csv import HEADER_NAMES
-from barcast.plans.ingest import screen_files
+from barcast.plans.ingest import assign_bar_ids, screen_files
 from barcast.queries.indicators import FINITE_PRICES_SQL
 from barcast.schemas import PRICES, VALUES
 from barcast.sources.price_files import first_files, read_bars
-from barcast.sources.scratch import scratch_folder
+from barcast.sources.scratch import materialize, scratch_folder
 from barcast.sources.tables import load
 
-__all__ = ["limit_sources", "validate_price_files"]
+__all__ = ["limit_sources", "store_file_bars", "validate_price_files"]
 
 PRICE_FILES_SQL = r"""
 SELECT file_path, file_text,
@@ -90,3 +90,15 @@ WITH places AS (
     FROM ({PRICE_FILES_SQL}))
 SELECT file_path, line_no, file_no, symbol, bar_time, {", ".join(VALUES)}
 FROM ({FILE_BARS_SQL}) JOIN places USING (file_path) WHERE file_no <= 100"""
+
+
+def store_file_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bars of all good price files as stored bars, with ids that follow file and line."""
+    bars = materialize(read_bars(load(spark, sf_dir, "price_files")))
+    return assign_bar_ids(bars, scratch_folder(spark))
+
+
+STORE_FILE_BARS_SQL = f"""
+SELECT row_number() OVER (ORDER BY file_path, line_no) - 1 AS bar_id, symbol, bar_time,
+    {", ".join(VALUES)}
+FROM ({FILE_BARS_SQL})"""

@@ -147,8 +147,10 @@ def _f_scores_sql(values: str) -> str:
 WITH centred AS (
     SELECT feature, label, value, avg(value) OVER (PARTITION BY feature) AS overall,
         avg(value) OVER (PARTITION BY feature, label) AS own
-    FROM (SELECT label, {values} FROM ({_TRAIN_SQL})) UNPIVOT (value FOR feature IN ({FEATURES_SQL})))
-SELECT feature, avg(value) FILTER (label = 0) AS mean_down, avg(value) FILTER (label = 1) AS mean_up,
+    FROM (SELECT label, {values} FROM ({_TRAIN_SQL}))
+        UNPIVOT (value FOR feature IN ({FEATURES_SQL})))
+SELECT feature,
+    avg(value) FILTER (label = 0) AS mean_down, avg(value) FILTER (label = 1) AS mean_up,
     CASE WHEN count(DISTINCT label) = 2 THEN
         sum(pow(own - overall, 2)) * (count(*) - 2) / nullif(sum(pow(value - own, 2)), 0)
     END AS f_score
@@ -168,7 +170,8 @@ def select_k_best(spark: SparkSession, sf_dir: str) -> DataFrame:
 SELECT_K_BEST_SQL = f"""
 WITH ranked AS (
     SELECT *, list_position({list(FEATURES)}, feature) AS place,
-        (row_number() OVER (ORDER BY round(f_score, 6) DESC NULLS LAST, place DESC))::INTEGER AS rank
+        (row_number() OVER (ORDER BY round(f_score, 6) DESC NULLS LAST, place DESC))::INTEGER
+            AS rank
     FROM ({_f_scores_sql(CLIPPED_SQL)}))
 SELECT feature, (row_number() OVER (ORDER BY place))::INTEGER AS slot, rank, f_score
 FROM ranked WHERE rank <= {SELECTED_FEATURES}"""

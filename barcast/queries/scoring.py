@@ -58,7 +58,8 @@ walk AS (
     WHERE node_no = 0
     UNION ALL
     SELECT bar_id, model_name, tree_no, if(z[slot] <= threshold, left_no, right_no)
-    FROM walk JOIN splits USING (model_name, tree_no, node_no) JOIN scaled USING (model_name, bar_id)
+    FROM walk JOIN splits USING (model_name, tree_no, node_no)
+        JOIN scaled USING (model_name, bar_id)
     WHERE leaf_value IS NULL),
 reached AS (
     SELECT bar_id, model_name, sum(leaf_value) AS leaves
@@ -123,7 +124,8 @@ def saved_model_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SAVED_MODEL_IMPORTANCE_SQL = """
 WITH slots AS (
-    SELECT model_name, unnest(features) AS feature, generate_subscripts(features, 1)::INTEGER AS slot
+    SELECT model_name, unnest(features) AS feature,
+        generate_subscripts(features, 1)::INTEGER AS slot
     FROM saved_models WHERE model_kind = 'trees'),
 splits AS (SELECT model_name, unnest(nodes, recursive := true) FROM saved_models),
 shares AS (
@@ -209,4 +211,5 @@ SELECT lookup_id, lookups.symbol, coalesce(n, 0) AS n_bars,
     CASE WHEN n IS NULL THEN 'no_data' WHEN signal IS NULL THEN 'too_short' ELSE 'ready' END
         AS status,
     bar_time, close_price, prediction, signal
-FROM ({_LOOKUPS_SQL}) lookups LEFT JOIN sizes USING (lookup_id) LEFT JOIN scores USING (lookup_id)"""
+FROM ({_LOOKUPS_SQL}) lookups
+    LEFT JOIN sizes USING (lookup_id) LEFT JOIN scores USING (lookup_id)"""

@@ -17,7 +17,7 @@ from barcast.models.base import Model
 from barcast.operators.backtest import with_equity
 from barcast.operators.features import newest_rows, with_features
 from barcast.operators.merging import ARRIVAL_ORDER
-from barcast.operators.slicing import slice_series
+from barcast.operators.slicing import EARLIER_ROWS, slice_series
 from barcast.operators.smoothing import carried_terms
 from barcast.schemas import MERGED_SERIES, Series
 from barcast.sources.tables import Table
@@ -93,7 +93,7 @@ def _follow(
 def _advancing(rows: DataFrame) -> DataFrame:
     """The rows whose time is later than that of every row of their symbol read before them."""
     slices = slice_series(rows.where("bar_time IS NOT NULL"), _AS_READ)
-    earlier = f"{slices.window()} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"{slices.window()} {EARLIER_ROWS}"
     local = slices.own(slices.rows).selectExpr("*", f"max(bar_time) OVER ({earlier}) AS _latest")
     carried = slices.with_carry(
         local,

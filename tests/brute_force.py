@@ -1,8 +1,10 @@
 """Slow, obvious versions of the computations, written straight from their definitions."""
 
 import csv
+import io
 import math
 import re
+import zipfile
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime
@@ -154,3 +156,18 @@ def file_bars(files: dict[str, str]) -> list[dict]:
         if is_price_file(path)
         for bar in read_price_file(text)[2]
     ]
+
+
+def archive_bars(archives: dict[str, bytes]) -> list[dict]:
+    """The bars of all accepted members of the sound archives, given by name."""
+    bars = []
+    for name, content in archives.items():
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                members = {path: archive.read(path) for path in archive.namelist()}
+        except zipfile.BadZipFile:
+            continue
+        decoded = {path: data.decode(errors="ignore") for path, data in members.items()}
+        texts = {path: text for path, text in decoded.items() if text.encode() == members[path]}
+        bars += [{"archive_name": name, **bar} for bar in file_bars(texts)]
+    return bars

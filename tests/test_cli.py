@@ -26,7 +26,8 @@ def test_a_model_trained_by_one_job_serves_in_the_others(spark, run, tmp_path, o
     run("benchmark-classifiers", "--bars", bars, "--classifiers", "decision_tree")
     run("score-bars", "--bars", bars, "--model", bundle)
     run("explain-model", "--bars", bars, "--model", bundle)
-    assert read_table(spark, f"{output}/predictions").where("signal IN ('UP', 'DOWN')").count() == 200
+    predictions = read_table(spark, f"{output}/predictions")
+    assert predictions.where("signal IN ('UP', 'DOWN')").count() == 200
     assert read_table(spark, f"{output}/importances").count() == 15
 
     inbox = write_tree(tmp_path / "inbox", {})

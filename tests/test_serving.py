@@ -69,7 +69,8 @@ def test_the_standard_requests_are_answered_as_they_are_one_by_one(spark, data_d
             length = len(sent) if np.isfinite(sent).all() else None
         except (KeyError, TypeError, ValueError):
             length = None
-        assert (status, n_values) == ({15: "ok", None: "malformed"}.get(length, "wrong_length"), length)
+        assert status == {15: "ok", None: "malformed"}.get(length, "wrong_length")
+        assert n_values == length
         assert values == (list(sent) if length == 15 else [None] * 15)
         call = int(brute_force.linear_margin(live, sent) > 0) if length == 15 else None
         assert answers[request_id][1:] == (status, call, {1: "UP", 0: "DOWN"}.get(call))
@@ -85,8 +86,8 @@ def test_a_request_gets_the_answer_that_its_bar_gets(spark, tables, output, name
     requests = frame(spark, [*bodies, *bodies, (0, "{")], "request_id bigint, payload string")
     serving.answer_requests(requests, model, output)
 
-    scored = serving.score_bars(stored(spark, bars), model, output).collect()
-    expected = [(r.bar_id, {"prediction": r.prediction, "signal": r.signal}) for r in sorted(scored)]
+    scored = sorted(serving.score_bars(stored(spark, bars), model, output).collect())
+    expected = [(r.bar_id, {"prediction": r.prediction, "signal": r.signal}) for r in scored]
     answers = sorted(read_table(spark, f"{output}/answers").collect())
     assert [(request_id, json.loads(text)) for request_id, text in answers] == expected
     assert read_table(spark, f"{output}/rejected_requests").collect() == [(0, "malformed", None)]
@@ -104,7 +105,8 @@ def test_trees_go_left_on_their_threshold_whatever_the_node_order(spark):
     rows = frame(spark, [(0.0, 2.0), (0.0, 2.1), (None, 2.1)], "a double, b double")
     scores = load_model(saved, "tiny").score(rows).select("margin", "prediction", "signal")
     assert scores.collect() == [(0, 0, "DOWN"), (2, 1, "UP"), (None, None, None)]
-    assert sorted(gain_importances(saved).collect()) == [("tiny", "a", 1, 0, 2), ("tiny", "b", 2, 1, 1)]
+    importances = sorted(gain_importances(saved).collect())
+    assert importances == [("tiny", "a", 1, 0, 2), ("tiny", "b", 2, 1, 1)]
     with pytest.raises(LookupError):
         load_model(saved, "absent")
 
@@ -178,7 +180,8 @@ def test_folder_reports_treat_each_file_as_its_own_series(spark, tmp_path, outpu
     returns = calls * [row["ret"] for row in rows]
     final, sharpe, drawdown = brute_force.backtest(returns).values()
     report = list(reports.backtest_folder(spark, folder, live, output).first())
-    assert report == pytest.approx([len(rows), calls.sum(), final, *np.round([sharpe, drawdown], 3)])
+    risk = np.round([sharpe, drawdown], 3)
+    assert report == pytest.approx([len(rows), calls.sum(), final, *risk])
     curve = records(read_table(spark, f"{output}/equity_curve"), "step")
     assert [row["equity"] for row in curve] == pytest.approx(returns.cumsum())
 

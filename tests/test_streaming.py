@@ -101,9 +101,10 @@ def test_signals_are_settled_across_batches(spark, deliver, live, expected_signa
     expected = []
     for symbol in ("hot", "calm", "ended"):
         rows = [r for r in expected_signals if r["symbol"] == symbol and np.isfinite(r["next_ret"])]
-        figures = brute_force.backtest(row["prediction"] * row["next_ret"] for row in rows)
+        returns = [row["prediction"] * row["next_ret"] for row in rows]
+        equity, _, drawdown = brute_force.backtest(returns).values()
         right = np.mean([row["prediction"] == row["label"] for row in rows])
-        expected.append((symbol, len(rows), right, figures["final_return"], figures["max_drawdown"]))
+        expected.append((symbol, len(rows), right, equity, drawdown))
     totals = read_table(spark, f"{output}/performance")
     totals = totals.select("symbol", "n_settled", "accuracy", "equity", "max_drawdown")
     assert_same_rows(totals, arrow(expected, totals.schema))

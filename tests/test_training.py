@@ -17,7 +17,16 @@ from barcast.schemas import MEMBER_SERIES
 from barcast.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.samples import csv_text, random_walk, records, series, stored, with_ids, write_tree, zipped
+from tests.samples import (
+    csv_text,
+    random_walk,
+    records,
+    series,
+    stored,
+    with_ids,
+    write_tree,
+    zipped,
+)
 
 LOGISTIC = CLASSIFIERS["logistic"]
 CONTENDERS = {"tree": CLASSIFIERS["decision_tree"], "logistic": LOGISTIC, "twin": LOGISTIC}
@@ -124,7 +133,8 @@ def test_a_seeded_fit_ignores_the_layout_of_its_input(spark, experiment, trainin
 
 
 def test_only_tree_models_have_importances(spark, training):
-    ranked = records(native_importances(spark, training.fit(shortened("gradient_boosting"))), "rank")
+    boosted = training.fit(shortened("gradient_boosting"))
+    ranked = records(native_importances(spark, boosted), "rank")
     assert ranked[0]["feature"] == "ret" and sorted(column(ranked, "slot")) == list(range(1, 16))
     assert column(ranked, "importance").sum() == pytest.approx(1)
     assert native_importances(spark, training.fit(LOGISTIC)).count() == 0
@@ -160,7 +170,8 @@ def test_validation_matches_exact_fits_on_each_fold(bars, experiment, output):
         train, test = rows[:start], rows[start : start + block]
         calls = optimal_margins(train, test, experiment.preprocessing) > 0
         assert (score["train_rows"], score["test_rows"]) == (start, block)
-        assert score["accuracy"] == pytest.approx(np.mean(calls == column(test, "label")), abs=0.003)
+        exact = np.mean(calls == column(test, "label"))
+        assert score["accuracy"] == pytest.approx(exact, abs=0.003)
         assert score["mean_accuracy"] == pytest.approx(column(scores, "accuracy").mean())
 
 
@@ -186,7 +197,8 @@ def test_the_walk_forward_backtest_learns_from_the_past_alone(spark, bars, outpu
         margins = optimal_margins(past, [row for row in known if row["bar_id"] in tested], learnt)
         assert np.mean((margins > 0) == column(own, "prediction")) > 0.995
         assert score.train_rows == len(past)
-        assert score.total_return == pytest.approx(column(own, "prediction") @ column(own, "next_ret"))
+        earned = column(own, "prediction") @ column(own, "next_ret")
+        assert score.total_return == pytest.approx(earned)
 
 
 def check_report(spark, report, experiment, output):
@@ -215,7 +227,8 @@ def test_the_whole_run_from_archives(spark, tmp_path, output):
     resent = zipped({"s0.us.txt": csv_text(BARS[-400:])})
     folder = write_tree(tmp_path / "in", {"a.zip": zipped(members), "b.zip": resent, "c.zip": b""})
     report = jobs.train_from_archives(spark, folder, output, CONTENDERS)
-    check_report(spark, report, by_position(read_table(spark, f"{output}/bars"), MEMBER_SERIES), output)
+    experiment = by_position(read_table(spark, f"{output}/bars"), MEMBER_SERIES)
+    check_report(spark, report, experiment, output)
 
 
 def test_the_whole_run_by_time(spark, bars, output):
