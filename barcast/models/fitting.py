@@ -23,6 +23,7 @@ from barcast.sources.scratch import checkpoint_folder
 _LEAST_PARTITION_ROWS = 8_000
 _MOST_PARTITION_ROWS = 1_000_000
 _NO_VARIANCE = 1e-13
+_PARALLEL_FITS_SETTING = "spark.barcast.parallelFits"
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,6 @@ def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent fits at once. Each is a long chain of short jobs that leaves cores idle."""
-    items = list(items)
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(_PARALLEL_FITS_SETTING, "8"))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]

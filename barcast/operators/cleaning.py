@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from barcast.functions.numeric import all_finite, clamp, double, finite
+from barcast.functions.numeric import clamp, double, finite
 from barcast.schemas import CLIP_BOUNDS, FEATURES, PRICES, VALUES
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
@@ -20,8 +20,8 @@ def null_nonfinite(rows: DataFrame, columns: Sequence[str] = PRICES) -> DataFram
 
 def mark_complete_bars(bars: DataFrame) -> DataFrame:
     """Clean the prices and add ``is_complete``: the bar has a time and all five values."""
-    is_complete = f"bar_time IS NOT NULL AND {all_finite(VALUES)} AS is_complete"
-    return null_nonfinite(bars).selectExpr("*", is_complete)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ("bar_time", *VALUES))
+    return null_nonfinite(bars).withColumn("is_complete", F.expr(is_complete))
 
 
 def clip(

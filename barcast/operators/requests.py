@@ -40,7 +40,7 @@ def parse_payloads(requests: DataFrame, width: int = SELECTED_FEATURES) -> DataF
     A body must be one strict JSON object whose member "features" lists ``width`` finite numbers.
     Another count is 'wrong_length', and anything else 'malformed'. Works on streams too.
     """
-    numbers = F.arrow_udf(_feature_lists, "array<double>")("payload")
+    numbers = F.arrow_udf(_feature_lists, "array<double>")(F.try_validate_utf8("payload"))
     n_values = F.array_size("_numbers")
     status = (
         F.when(n_values.isNull(), "malformed")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.session import shuffle_partitions
+from barcast.sources.scratch import materialize
 
 MIN_SHARE_SETTING = "spark.barcast.minRowsPerSlice"
 DEFAULT_MIN_SHARE = 5_000
@@ -15,6 +16,7 @@ _SHARES_PER_PARTITION = 4
 # many minimum shares and below this part of its table.
 _SMALL_GROUP_SHARES = 10
 _SMALL_GROUP_PART = 0.2
+_BROADCAST_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,24 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     return GroupSizes(total, share, is_skewed=largest > max(share, small))
 
 
-def salted_join(
+def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join to a table of any size that has one row per key.
 
-    The rows of a hot key, null included, are spread by ``row_id`` over as many tasks as they need.
+    That table is measured, and broadcast if it is small, which spares ``rows`` their shuffle.
     """
+    per_key = materialize(per_key)
+    text_bytes = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
+    if (text_bytes or 0) <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, row_id, how)
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that spreads the rows of a hot key, null included, by their ``row_id``."""
     sizes = measure_groups(rows, keys)
     if not sizes.is_skewed:
         return rows.join(per_key, list(keys), how)

@@ -4,7 +4,11 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # These two let jobs and micro-batches reuse generated code that is compiled already.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,6 +23,16 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with a JVM set for throughput rather than short pauses."""
+    sizing = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
+    return get_session(f"local[{cores}]", sizing | (settings or {}))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

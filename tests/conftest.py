@@ -5,19 +5,17 @@ import os
 import pytest
 
 from barcast.operators.skew import MIN_SHARE_SETTING
-from barcast.session import get_session
+from barcast.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session whose time zone has daylight saving, which bar times must not feel."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = get_session("local[*]", settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
