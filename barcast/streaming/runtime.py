@@ -12,6 +12,7 @@ from barcast.schemas import TABLES
 from barcast.sources.locations import Location
 
 FILES_PER_BATCH = 1000
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -59,6 +60,9 @@ def for_each_batch(
     """Call ``handle`` with each micro-batch and a name that stays the same if it is replayed."""
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own. Without this, a small batch that is cached would
+        # still run a task, and write a file, for every shuffle partition.
+        rows.sparkSession.conf.set(_COALESCE_CACHED_SETTING, "true")
         with cached(rows):
             handle(rows, f"batch-{batch_id}")
 
