@@ -60,10 +60,17 @@ def with_indicators(
     return rows.selectExpr(*kept, *(f"{i.sql} AS {name}" for name, i in indicators.items()))
 
 
+def is_dataset(rows: DataFrame) -> bool:
+    """Whether the rows have their features and outcomes already."""
+    return {*FEATURES, *OUTCOMES} <= set(rows.columns)
+
+
 def with_features(
     bars: DataFrame, series: Series = STORED_SERIES, extra: Mapping[str, Indicator] = OUTCOMES
 ) -> DataFrame:
     """Every dated bar with ``extra``, the 18 features and ``is_complete``: all 18 are present."""
+    if is_dataset(bars):
+        raise ValueError("features need whole series of bars, which a dataset no longer has")
     rows = with_indicators(bars, {**extra, **FEATURE_INDICATORS}, series, fill_gaps=False)
     return rows.selectExpr("*", f"{computed_once(all_finite(FEATURES))} AS is_complete")
 
@@ -71,8 +78,11 @@ def with_features(
 def labelled_dataset(bars: DataFrame, series: Series = STORED_SERIES) -> DataFrame:
     """The complete bars with their features and next-bar outcomes.
 
-    Incomplete bars are dropped last, so they still feed later features and earlier labels.
+    Incomplete bars are dropped last, so they still feed later features and earlier labels. A
+    dataset that was written earlier may stand in for its bars, and is returned as it is.
     """
+    if is_dataset(bars):
+        return bars
     return with_features(bars, series).where("is_complete").drop("is_complete")
 
 

@@ -1,8 +1,7 @@
 """Jobs that fit, compare, validate and backtest classifiers."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,36 +10,15 @@ from barcast.models.bundle import Fitted, save_bundle
 from barcast.models.classifiers import CLASSIFIERS, Classifier
 from barcast.models.experiment import Experiment, by_position, by_time
 from barcast.models.explain import logistic_coefficients
-from barcast.models.fitting import TrainingSet, side_by_side
-from barcast.models.saved import LinearModel
 from barcast.operators.backtest import performance
-from barcast.operators.metrics import accuracy, f1, rank_models, with_mean_accuracy
 from barcast.operators.recent import current_features
 from barcast.plans.ingest import ingest_archives
+from barcast.plans.trials import compare, predict, walk_forward
 from barcast.schemas import MEMBER_SERIES, Series
 from barcast.sources.tables import write_table
 from barcast.sources.versions import Versions
 
 
-@dataclass(frozen=True)
-class Trial:
-    """A fitted model, the number of rows that it learnt from, and its written test predictions."""
-
-    model: Fitted
-    train_rows: int
-    predictions: DataFrame
-
-    def scores(self) -> DataFrame:
-        """One row of figures, taken from the written predictions."""
-        return self.predictions.agg(
-            F.lit(self.train_rows).cast("bigint").alias("train_rows"),
-            F.count("*").alias("test_rows"),
-            accuracy(),
-            f1(),
-            F.sum("strategy_return").alias("total_return"),
-        )
-
-
 def prepare_tables(bars: DataFrame, output: str) -> DataFrame:
     """Make model-ready tables of clamped, selected and standardized features.
 
@@ -48,12 +26,14 @@ def prepare_tables(bars: DataFrame, output: str) -> DataFrame:
     """
     experiment = by_position(bars)
     inputs = [f"{z} AS z{slot}" for slot, z in enumerate(experiment.preprocessing.inputs(), 1)]
-    tables = [
-        write_table(rows.selectExpr("bar_id", f"'{s}' AS split", "label", *inputs), f"{output}/{s}")
-        for s, rows in {"train": experiment.train, "test": experiment.test}.items()
-    ]
+
+    def write_side(rows: DataFrame, split: str) -> DataFrame:
+        scaled = rows.selectExpr("bar_id", f"'{split}' AS split", "label", *inputs)
+        return write_table(scaled, f"{output}/{split}")
+
+    both = write_side(experiment.train, "train").union(write_side(experiment.test, "test"))
     Versions(bars.sparkSession, f"{output}/preprocessing").publish(asdict(experiment.preprocessing))
-    return _stack(tables)
+    return both
 
 
 def fit_and_save(experiment: Experiment, output: str, classifier: Classifier) -> Fitted:
@@ -70,7 +50,7 @@ def train_classifier(bars: DataFrame, output: str, classifier: Classifier) -> Da
     """
     experiment = by_position(bars)
     model = fit_and_save(experiment, output, classifier)
-    return write_table(_predict(experiment, model), f"{output}/predictions")
+    return write_table(predict(experiment, model), f"{output}/predictions")
 
 
 def train_logistic(bars: DataFrame, output: str) -> DataFrame:
@@ -80,9 +60,10 @@ def train_logistic(bars: DataFrame, output: str) -> DataFrame:
     """
     experiment = by_position(bars)
     training = experiment.training_set()
-    trial = _run_trial(experiment, training, CLASSIFIERS["logistic"], f"{output}/predictions")
-    save_bundle(bars.sparkSession, trial.model, f"{output}/bundle")
-    return logistic_coefficients(trial.model, training)
+    model = training.fit(CLASSIFIERS["logistic"])
+    save_bundle(bars.sparkSession, model, f"{output}/bundle")
+    write_table(predict(experiment, model), f"{output}/predictions")
+    return logistic_coefficients(model, training)
 
 
 def screen_next_bar(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
@@ -90,9 +71,9 @@ def screen_next_bar(bars: DataFrame, output: str, classifier: Classifier) -> Dat
 
     Writes ``bundle`` and ``screen``.
     """
+    latest = current_features(bars)
     model = fit_and_save(by_position(bars), output, classifier)
-    screen = model.score(current_features(bars))
-    screen = screen.select("symbol", "bar_time", "close_price", "prediction", "signal")
+    screen = model.score(latest).select("symbol", "bar_time", "close_price", "prediction", "signal")
     return write_table(screen, f"{output}/screen")
 
 
@@ -103,8 +84,7 @@ def benchmark_classifiers(
 
     Writes ``predictions/<model>``, ``leaderboard`` and the best model as ``bundle``.
     """
-    leaderboard, _ = _compete(by_position(bars), output, classifiers)
-    return leaderboard
+    return compare(by_position(bars), output, classifiers).leaderboard
 
 
 def validate_classifier(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
@@ -112,8 +92,7 @@ def validate_classifier(bars: DataFrame, output: str, classifier: Classifier) ->
 
     Writes ``folds/<fold>/predictions`` and ``fold_scores``.
     """
-    experiment = by_position(bars)
-    return _write_fold_scores(experiment, _walk_forward(experiment, output, classifier), output)
+    return walk_forward(by_position(bars), output, classifier).scores
 
 
 def backtest_walk_forward(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
@@ -121,11 +100,7 @@ def backtest_walk_forward(bars: DataFrame, output: str, classifier: Classifier)
 
     Writes ``folds/<fold>/bundle``, ``folds/<fold>/predictions`` and ``fold_scores``.
     """
-    experiment = by_time(bars)
-    trials = _walk_forward(experiment, output, classifier, for_trading=True)
-    _write_fold_scores(experiment, trials, output)
-    nothing = _untried(experiment).predictions
-    return _stack_folds([trial.predictions for trial in trials], like=nothing)
+    return walk_forward(by_time(bars), output, classifier, for_trading=True).predictions
 
 
 def train_from_archives(
@@ -158,96 +133,20 @@ def train_by_time(
     return _full_run(by_time(bars), output, classifiers)
 
 
-def _full_run(experiment: Experiment, output: str, classifiers: Mapping[str, Classifier]):
-    leaderboard, (name, winner) = _compete(experiment, output, classifiers)
-    folds = _walk_forward(experiment, output, classifiers[name])
-    usable = _write_fold_scores(experiment, folds, output).where("train_rows > 0")
-    figures = {"cv_accuracy": usable.agg(F.avg("accuracy")).collect()[0][0]}
-    backtest = performance(winner.predictions, Series((), experiment.key), "strategy_return")
+def _full_run(
+    experiment: Experiment, output: str, classifiers: Mapping[str, Classifier]
+) -> DataFrame:
+    """The leaderboard, with the winner's validation and backtest figures in its row."""
+    comparison = compare(experiment, output, classifiers)
+    validation = walk_forward(experiment, output, classifiers[comparison.best])
+    trained_folds = validation.scores.where("train_rows > 0")
+    figures = trained_folds.agg(F.avg("accuracy").alias("cv_accuracy")).collect()[0].asDict()
+
+    end_to_end = Series((), experiment.key)
+    backtest = performance(comparison.winner.predictions, end_to_end, "strategy_return")
     figures |= backtest.select("final_return", "sharpe", "max_drawdown").collect()[0].asDict()
-    report = leaderboard.withColumns(
+
+    report = comparison.leaderboard.withColumns(
         {n: F.when(F.col("is_best"), F.lit(value).cast("double")) for n, value in figures.items()}
     )
     return write_table(report, f"{output}/report")
-
-
-def _compete(
-    experiment: Experiment, output: str, classifiers: Mapping[str, Classifier]
-) -> tuple[DataFrame, tuple[str, Trial]]:
-    """Try all classifiers and save the best. Returns the leaderboard and the winner."""
-    spark = experiment.train.sparkSession
-    training = experiment.training_set()
-
-    def attempt(name: str) -> Trial:
-        return _run_trial(experiment, training, classifiers[name], f"{output}/predictions/{name}")
-
-    trials = dict(zip(classifiers, side_by_side(spark, attempt, classifiers)))
-    scores = _stack(
-        [
-            trial.scores().select(F.lit(name).alias("model"), "*", F.lit(place).alias("place"))
-            for place, (name, trial) in enumerate(trials.items())
-        ]
-    )
-    ranked = rank_models(scores, "place").drop("place", "total_return")
-    leaderboard = write_table(ranked, f"{output}/leaderboard")
-    best = leaderboard.where("is_best").collect()[0].model
-    save_bundle(spark, trials[best].model, f"{output}/bundle")
-    return leaderboard, (best, trials[best])
-
-
-def _walk_forward(
-    experiment: Experiment, output: str, classifier: Classifier, for_trading: bool = False
-) -> list[Trial]:
-    """Fit a fresh model on every fold.
-
-    ``for_trading`` saves each model, and keeps one that never saw both labels out of the market.
-    """
-    spark = experiment.train.sparkSession
-    folds = experiment.folds()
-
-    def attempt(number: int) -> Trial:
-        fold, path = experiment.within(folds[number]), f"{output}/folds/{number}"
-        training = fold.training_set()
-        model = training.fit(classifier)
-        if for_trading:
-            if not training.has_both_labels:
-                model = LinearModel.constant(fold.preprocessing, 0)
-            save_bundle(spark, model, f"{path}/bundle")
-        predictions = write_table(_predict(fold, model), f"{path}/predictions")
-        return Trial(model, training.n_rows, predictions)
-
-    return side_by_side(spark, attempt, range(len(folds)))
-
-
-def _write_fold_scores(experiment: Experiment, trials: Sequence[Trial], output: str) -> DataFrame:
-    scores = _stack_folds([trial.scores() for trial in trials], like=_untried(experiment).scores())
-    return write_table(with_mean_accuracy(scores), f"{output}/fold_scores")
-
-
-def _run_trial(
-    experiment: Experiment, training: TrainingSet, classifier: Classifier, path: str
-) -> Trial:
-    model = training.fit(classifier)
-    return Trial(model, training.n_rows, write_table(_predict(experiment, model), path))
-
-
-def _predict(experiment: Experiment, model: Fitted) -> DataFrame:
-    earned = experiment.earned_return
-    return model.score(experiment.test).selectExpr(
-        *experiment.key, "label", earned, "prediction", f"prediction * {earned} AS strategy_return"
-    )
-
-
-def _untried(experiment: Experiment) -> Trial:
-    """A trial without predictions, which gives results their columns when there are no folds."""
-    model = LinearModel.constant(experiment.preprocessing, 0)
-    return Trial(model, 0, _predict(experiment, model).limit(0))
-
-
-def _stack(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below), frames)
-
-
-def _stack_folds(frames: Sequence[DataFrame], like: DataFrame) -> DataFrame:
-    numbered = enumerate(frames or [like.limit(0)])
-    return _stack([rows.select(F.lit(number).alias("fold"), "*") for number, rows in numbered])

@@ -46,7 +46,8 @@ BUILD_FEATURES_SQL = f"SELECT bar_id, symbol, bar_time, {FEATURES_SQL} FROM ({ST
 
 def build_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written panel of complete bars, each with its values, label and features."""
-    return jobs.write_dataset(load(spark, sf_dir, "price_bars"), scratch_folder(spark))
+    dataset = jobs.write_dataset(load(spark, sf_dir, "price_bars"), scratch_folder(spark))
+    return dataset.select(*BAR_KEY, *VALUES, "label", *FEATURES)
 
 
 BUILD_DATASET_SQL = f"""

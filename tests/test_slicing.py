@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from barcast.operators import slicing
 from barcast.operators.skew import measure_groups, salted_join
 from barcast.operators.slicing import POSITION, keys_at, slice_series, with_position
 from barcast.schemas import Series
@@ -55,6 +56,14 @@ def test_windows_over_slices_equal_windows_over_whole_series(skewed, series, bef
     assert_same_rows(slices.own(shifted).select(*expected.columns), expected)
 
 
+@pytest.mark.parametrize("series", [BY_KEY, Series((), BY_KEY.columns)])
+def test_a_sample_that_misses_a_long_series_changes_no_position(skewed, series, monkeypatch):
+    expected = with_position(skewed, series, "position")
+    sample_marks = slicing._sample_marks
+    monkeypatch.setattr(slicing, "_sample_marks", lambda *given: sample_marks(*given).slice(0, 0))
+    assert_same_rows(with_position(skewed, series, "position"), expected)
+
+
 def test_planning_copes_with_the_marks_of_a_large_cluster(spark, tiny_slices):
     spark.conf.set("spark.sql.shuffle.partitions", "1000")
     try:

@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.operators.features import labelled_dataset
+from barcast.operators.recent import current_features
 from barcast.plans import dataset as jobs
 from barcast.schemas import MERGED_SERIES, TABLES
 from barcast.sources.scratch import materialize
@@ -61,6 +63,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(f"{shared}/" in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_written_dataset_stands_in_for_its_bars_where_it_can(spark, output):
+    bars = stored(spark, random_walk("a", 80, seed=1, dirt=0.02))
+    written = jobs.write_dataset(bars, output)
+    assert_same_rows(labelled_dataset(written), labelled_dataset(bars))
+    with pytest.raises(ValueError, match="whole series"):
+        current_features(written)
+
+
 def test_the_narrow_dataset_keeps_every_row(spark, output):
     bars = stored(spark, random_walk("a", 80, seed=1))
     wide = jobs.write_dataset(bars, output)
