@@ -12,6 +12,7 @@ from barcast.models.bundle import is_bundle, load_bundle
 from barcast.models.classifiers import CLASSIFIERS
 from barcast.models.saved import LIVE_MODEL, load_model
 from barcast.plans import dataset, ingest, reports, serving, training
+from barcast.queries.catalog import QUERIES, run_query
 from barcast.session import get_session
 from barcast.sources.tables import read_table
 from barcast.streaming.ingest import grow_dataset, upsert_bars
@@ -44,6 +45,7 @@ BATCH_JOBS = (
     reports.describe_folder,
     reports.backtest_folder,
     reports.explain_model,
+    run_query,
 )
 STREAMING_JOBS = (serve_requests, emit_signals, settle_signals, upsert_bars, grow_dataset)
 
@@ -58,6 +60,8 @@ _OPTIONS = {
     "model": {"help": "a bundle written by a training job, or a table of saved models"},
     "classifier": {"choices": list(CLASSIFIERS), "help": "the classifier to fit"},
     "classifiers": {"choices": list(CLASSIFIERS), "nargs": "+", "help": "default: all"},
+    "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "tables": {"help": "folder of the standard tables"},
     "max_files": {"type": int, "help": "read only the first files by path"},
     "rows_per_series": {"type": int, "help": "use only each series' newest rows"},
     "train_sample": {"type": int, "help": "fit on a seeded sample of this many train rows"},

@@ -12,6 +12,7 @@ from barcast.sources.scratch import materialize
 MIN_SHARE_SETTING = "spark.barcast.minRowsPerSlice"
 DEFAULT_MIN_SHARE = 5_000
 _SHARES_PER_PARTITION = 4
+_MOST_SHARES = 20_000
 # Splitting costs two passes over the keys. A group is not worth that while it is both below this
 # many minimum shares and below this part of its table.
 _SMALL_GROUP_SHARES = 10
@@ -21,8 +22,10 @@ _BROADCAST_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """A table's row count, the most rows that one group should send to a task, and whether a
-    group sends more. ``total / share`` is at most four per shuffle partition, whatever the data."""
+    """A table's row count, the most rows that a group should send to a task, and if any has more.
+
+    Whatever the data, ``total / share`` is at most four per shuffle partition and 20,000 in all.
+    """
 
     total: int
     share: int
@@ -37,7 +40,7 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     else:
         total = largest = rows.count()
     least = int(rows.sparkSession.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE)))
-    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = min(_SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SHARES)
     share = max(least, total // shares + 1)
     small = min(_SMALL_GROUP_SHARES * least, _SMALL_GROUP_PART * total)
     return GroupSizes(total, share, is_skewed=largest > max(share, small))

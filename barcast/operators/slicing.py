@@ -167,8 +167,8 @@ def _route(
 def _sample_marks(rows: DataFrame, series: Series, sizes: GroupSizes) -> pa.Table:
     """The keys of each long series, with a sorted sample of its sort keys as ``_marks``."""
     stride = max(1, sizes.share // _CELLS_PER_SLICE)
-    # The limit is twice the expected sample. It bounds the result by the number of shuffle
-    # partitions, and a mark that it cuts off merely makes one cell larger.
+    # The limit is twice the expected sample. It bounds the result by the number of shares, and a
+    # mark that it cuts off merely makes one cell larger.
     return (
         rows.where(F.pmod(F.xxhash64(*series.columns), F.lit(stride)) == 0)
         .limit(2 * (sizes.total // stride + _CELLS_PER_SLICE))

@@ -47,6 +47,11 @@ def test_a_saved_model_is_chosen_by_name(run, tables, capsys):
     assert "|ready" in capsys.readouterr().out
 
 
+def test_a_ready_made_query_is_written_under_its_name(spark, run, tables, output):
+    run("run-query", "--query", "saved_model_importance", "--tables", tables)
+    assert read_table(spark, f"{output}/saved_model_importance").count() == 15
+
+
 def test_a_missing_location_is_reported_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["write-dataset", "--bars", "somewhere"])

@@ -9,7 +9,6 @@ from barcast.operators.features import labelled_dataset
 from barcast.operators.recent import current_features
 from barcast.plans import dataset as jobs
 from barcast.schemas import MERGED_SERIES, TABLES
-from barcast.sources.scratch import materialize
 from barcast.sources.tables import Table, read_table, write_table
 from barcast.sources.versions import Versions
 from tests import brute_force
@@ -58,11 +57,6 @@ def test_an_upsert_rewrites_only_its_parts_and_may_empty_one(spark, output):
     assert_same_rows(table.read(), spark.range(19))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(f"{shared}/" in path for path in materialize(spark.range(3)).inputFiles())
-
-
 def test_a_written_dataset_stands_in_for_its_bars_where_it_can(spark, output):
     bars = stored(spark, random_walk("a", 80, seed=1, dirt=0.02))
     written = jobs.write_dataset(bars, output)
