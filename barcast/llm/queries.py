@@ -3,20 +3,25 @@
 Every query takes ``(spark, sf_dir)``, reads its whole tables and uses its operator's defaults.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.llm.decontamination import find_leaks
 from barcast.llm.frames import text_or_empty
+from barcast.llm.jaccard import jaccard_classes
 from barcast.llm.mixing import mix_sources
 from barcast.llm.quality import fit_quality, grade_quality
 from barcast.llm.repetition import count_repeated_lines, count_symbols, limit_repetition
+from barcast.llm.secret_scan import scan_history
 from barcast.llm.tables import load, quality_ratings
 from barcast.llm.token_counts import count_tokens
 from barcast.llm.toxicity import fit_severity, grade_flags, score_toxicity
+from barcast.sources.scratch import scratch_folder
 
 CONTEXT_TOKENS = 4096
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+BASE_SECRETS = ("assign", "access", "hex")
 
 
 def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,6 +45,11 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grade_quality(docs, model).drop("text")
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies and its links, at 80% of five-word shingles."""
+    return jaccard_classes(load(spark, sf_dir, "documents"))
+
+
 def repetition_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition figures, and whether it passes the rules.
 
@@ -67,3 +77,38 @@ def repetition_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def poisson_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(load(spark, sf_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets, scanned into a new ledger with the document's id as its path.
+
+    The three base kinds are counted, and their spans digested, so that runs with different further
+    rules can be compared. ``spans`` lists all findings as ``kind:start:end``.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    docs = load(spark, sf_dir, "documents")
+    return scan_history(docs, f"{scratch_folder(spark)}/ledger", path_col="doc_id").select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRETS),
+        F.sha2(listed(of_kinds(*BASE_SECRETS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document restates a benchmark item, and which items how closely."""
+    docs, benchmark = (load(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_max("leaks.similarity").alias("similarity"),
+        "leaks",
+    )
