@@ -6,7 +6,7 @@ from barcast.functions.price_csv import HEADER_NAMES
 from barcast.plans.ingest import assign_bar_ids, screen_files
 from barcast.queries.indicators import FINITE_PRICES_SQL
 from barcast.schemas import PRICES, VALUES
-from barcast.sources.price_files import file_statuses, first_files, read_bars
+from barcast.sources.price_files import first_files, read_bars
 from barcast.sources.scratch import materialize, scratch_folder
 from barcast.sources.tables import load
 
@@ -71,7 +71,8 @@ SELECT * REPLACE ({FINITE_PRICES_SQL}) FROM typed"""
 
 def validate_price_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each price file fits the bar schema, or why not, and how many data lines it has."""
-    return file_statuses(screen_files(load(spark, sf_dir, "price_files"), scratch_folder(spark)))
+    _, statuses = screen_files(load(spark, sf_dir, "price_files"), scratch_folder(spark))
+    return statuses
 
 
 VALIDATE_PRICE_FILES_SQL = f"WITH {_FILE_LINES_SQL} SELECT * FROM statuses"

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barcast.operators.features import labelled_dataset
 from barcast.operators.merging import ARRIVAL_ORDER, BAR_IDENTITY, bar_month, latest_versions
 from barcast.schemas import FEATURES, FILE_SERIES, VALUES
-from barcast.sources.price_files import check_pieces, file_statuses, parse_files
+from barcast.sources.price_files import accepted_bars, check_pieces, file_statuses, parse_lines
 from barcast.sources.tables import Table
 from barcast.streaming.runtime import cached, for_each_batch
 
@@ -37,13 +37,10 @@ def grow_dataset(files: DataFrame, output: str, every: str | None = None) -> Str
 
     def handle(arrivals: DataFrame, batch: str) -> None:
         spark = arrivals.sparkSession
-        with (
-            cached(check_pieces(arrivals)) as checked,
-            cached(parse_files(arrivals, checked)) as bars,
-        ):
+        with cached(parse_lines(arrivals)) as lines, cached(check_pieces(lines)) as checked:
             rejected = file_statuses(checked).where("status != 'ok'")
             Table(spark, f"{output}/rejected_files").put(rejected, batch)
-            rows = labelled_dataset(bars, FILE_SERIES)
+            rows = labelled_dataset(accepted_bars(lines, checked), FILE_SERIES)
             rows = rows.select("file_path", "line_no", "symbol", "bar_time", "label", *FEATURES)
             Table(spark, f"{output}/dataset").put(rows, batch)
 
