@@ -4,11 +4,23 @@ import json
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.schemas import SELECTED_FEATURES
 
+# The grammar of a body that holds nothing but its list of numbers.
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = rf"{_SPACE}-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+{_SPACE}"
+_LIST = rf"\[(?:{_NUMBER}(?:,{_NUMBER})*+|{_SPACE})\]"
+_PLAIN_BODY = _SPACE.join([r"\A", r"\{", '"features"', ":", _LIST, r"\}", r"\z"])
+
+
+def _plain_list(payload: Column) -> Column:
+    """The numbers of a plain body, or null if one of them overflows."""
+    numbers = F.regexp_extract_all(payload, F.lit(r"-?\d[\d.eE+-]*+"), 0).cast("array<double>")
+    return F.when(~F.arrays_overlap(numbers, F.lit([math.inf, -math.inf])), numbers)
+
 
 def _refuse_constant(token: str) -> None:
     raise ValueError(f"{token} is not JSON")
@@ -22,7 +34,7 @@ def _feature_lists(payloads: pa.Array) -> pa.Array:
     """
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
 
-    def numbers(payload: str | None) -> list[float] | None:
+    def numbers(payload: str) -> list[float] | None:
         try:
             values = decoder.decode(payload)["features"]
         except (KeyError, RecursionError, TypeError, ValueError):
@@ -31,23 +43,30 @@ def _feature_lists(payloads: pa.Array) -> pa.Array:
             return values
         return None
 
-    return pa.array(map(numbers, payloads.to_pylist()), pa.list_(pa.float64()))
+    bodies = payloads.dictionary_encode()
+    lists = pa.array(map(numbers, bodies.dictionary.to_pylist()), pa.list_(pa.float64()))
+    return lists.take(bodies.indices)
 
 
 def parse_payloads(requests: DataFrame, width: int = SELECTED_FEATURES) -> DataFrame:
     """Replace ``payload`` by ``status``, ``n_values`` and, if the status is 'ok', ``features``.
 
     A body must be one strict JSON object whose member "features" lists ``width`` finite numbers.
-    Another count is 'wrong_length', and anything else 'malformed'. Works on streams too.
+    Another count is 'wrong_length', and anything else 'malformed', as is a body that nests more
+    than some thousand levels deep. Works on streams too. Bodies without other members are read by
+    built-in functions; only the rest reach Python.
     """
-    numbers = F.arrow_udf(_feature_lists, "array<double>")(F.try_validate_utf8("payload"))
+    payload, is_plain = F.try_validate_utf8("payload"), F.col("_is_plain")
+    unusual = F.arrow_udf(_feature_lists, "array<double>")(F.when(~is_plain, payload))
+    numbers = F.when(is_plain, _plain_list(payload)).otherwise(unusual)
+    classified = requests.withColumn("_is_plain", payload.rlike(_PLAIN_BODY))
     n_values = F.array_size("_numbers")
     status = (
         F.when(n_values.isNull(), "malformed")
         .when(n_values != width, "wrong_length")
         .otherwise("ok")
     )
-    return requests.withColumn("_numbers", numbers).select(
+    return classified.withColumn("_numbers", numbers).select(
         *requests.drop("payload").columns,
         status.alias("status"),
         n_values.alias("n_values"),

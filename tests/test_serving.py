@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barcast.models.explain import permutation_importances
+from barcast.models.explain import _with_donors, permutation_importances
 from barcast.models.saved import gain_importances, load_model
 from barcast.operators.recent import lookup_features
 from barcast.operators.requests import parse_payloads
@@ -56,6 +57,20 @@ def test_only_strict_json_with_finite_numbers_is_well_formed(spark):
     assert parsed == expected + [("malformed", None, None)] * len(MALFORMED)
 
 
+def test_plain_bodies_never_reach_python(spark, monkeypatch):
+    def refuse(payloads: pa.Array) -> pa.Array:
+        if payloads.null_count < len(payloads):
+            raise ValueError("a body reached the parser")
+        return pa.nulls(len(payloads), pa.list_(pa.float64()))
+
+    monkeypatch.setattr("barcast.operators.requests._feature_lists", refuse)
+    lists = [[0.1, -1e-300], [], list(range(50_000)), [1, 10**400]]
+    bodies = enumerate(json.dumps({"features": values}, indent=1) for values in lists)
+    parsed = parse_payloads(frame(spark, bodies, "id int, payload string"), width=2)
+    outcome = [(row["n_values"], row["features"]) for row in records(parsed, "id")]
+    assert outcome == [(2, lists[0]), (0, None), (50_000, None), (None, None)]
+
+
 def test_the_standard_requests_are_answered_as_they_are_one_by_one(spark, data_dir, live):
     tables = f"{data_dir}/sf0.01"
     requests = pq.read_table(f"{tables}/api_requests.parquet").to_pydict()
@@ -160,6 +175,14 @@ def test_permutation_importance_is_near_its_exact_expectation(spark, tables, liv
     assert records(permutation_importances(relaid, live), "rank") == result
 
 
+def test_every_repeat_is_a_permutation_of_its_own(spark):
+    pairs = _with_donors(spark.range(9000), 9000, ["id"], ["id"], repeats=10, seed=1)
+    pairs = pairs.select("own.id", "donor.id").collect()
+    for side in zip(*pairs):
+        assert np.bincount(side).tolist() == [10] * 9000
+    assert len(set(pairs)) > 0.995 * len(pairs)
+
+
 def test_folder_reports_treat_each_file_as_its_own_series(spark, tmp_path, output, live):
     files = {
         "b/same.us.txt": csv_text(reversed(random_walk("same", 90, 1, dirt=0.01))),
