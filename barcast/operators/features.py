@@ -10,6 +10,7 @@ from barcast.functions.indicators import FEATURE_INDICATORS, OUTCOMES, Indicator
 from barcast.functions.numeric import all_finite, computed_once
 from barcast.operators import smoothing
 from barcast.operators.cleaning import null_nonfinite
+from barcast.operators.skew import measure_groups
 from barcast.operators.slicing import POSITION, slice_series
 from barcast.schemas import FEATURES, STORED_SERIES, Series
 from barcast.session import keep_generated_code_compiled, shuffle_partitions
@@ -35,9 +36,10 @@ def with_indicators(
     keep_generated_code_compiled(bars.sparkSession)
     lookback = max(indicator.lookback for indicator in indicators.values())
     spans = sorted({span for indicator in indicators.values() for span in indicator.spans})
-    reach = max([lookback, *map(smoothing.horizon, spans)])
     dated = null_nonfinite(bars.where("bar_time IS NOT NULL"))
-    slices = slice_series(dated, series, before=reach, after=1)
+    sizes = measure_groups(dated, series.keys, smoothing.magnitude(bars, spans) if spans else None)
+    reach = max([lookback, *(smoothing.horizon(span, sizes.spread) for span in spans)])
+    slices = slice_series(dated, series, before=reach, after=1, sizes=sizes)
     if spans:
         slices = smoothing.with_ema_terms(slices, spans)
     rows = slices.rows.selectExpr("*", f"coalesce(close_price, double('nan')) AS {ind.close()}")

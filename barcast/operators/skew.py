@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.session import shuffle_partitions
@@ -25,25 +25,30 @@ class GroupSizes:
     """A table's row count, the most rows that a group should send to a task, and if any has more.
 
     Whatever the data, ``total / share`` is at most four per shuffle partition and 20,000 in all.
+    ``spread`` is the widest range that a watched value has within one group.
     """
 
     total: int
     share: int
     is_skewed: bool
+    spread: float
 
 
-def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
-    """Size up the groups in one pre-aggregated pass over the key columns."""
-    if keys:
-        counts = rows.groupBy(*keys).count()
-        total, largest = counts.agg(F.sum("count"), F.max("count")).fillna(0).collect()[0]
-    else:
-        total = largest = rows.count()
+def measure_groups(
+    rows: DataFrame, keys: Sequence[str], watched: Column | None = None
+) -> GroupSizes:
+    """Size up the groups in one pre-aggregated pass over the key columns and a watched value."""
+    value = F.lit(0) if watched is None else watched
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("count"), (F.max(value) - F.min(value)).alias("spread")
+    )
+    overall = groups.agg(F.sum("count"), F.max("count"), F.max("spread"))
+    total, largest, spread = overall.fillna(0).collect()[0]
     least = int(rows.sparkSession.conf.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE)))
     shares = min(_SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SHARES)
     share = max(least, total // shares + 1)
     small = min(_SMALL_GROUP_SHARES * least, _SMALL_GROUP_PART * total)
-    return GroupSizes(total, share, is_skewed=largest > max(share, small))
+    return GroupSizes(total, share, is_skewed=largest > max(share, small), spread=spread)
 
 
 def join_per_key(

@@ -90,12 +90,19 @@ class Slices:
         return rows.join(carried, list(self.partition), "left")
 
 
-def slice_series(rows: DataFrame, series: Series, before: int = 0, after: int = 0) -> Slices:
+def slice_series(
+    rows: DataFrame,
+    series: Series,
+    before: int = 0,
+    after: int = 0,
+    sizes: GroupSizes | None = None,
+) -> Slices:
     """Prepare windows that reach up to ``before`` rows back and ``after`` rows ahead.
 
-    The sort keys of ``rows`` are read more than once, so materialize costly input first.
+    The sort keys of ``rows`` are read more than once, so materialize costly input first. Pass
+    ``sizes`` if the series are measured already.
     """
-    sizes = measure_groups(rows, series.keys)
+    sizes = sizes or measure_groups(rows, series.keys)
     if sizes.is_skewed:
         routed = _route(rows, series, sizes, before, after)
     else:
@@ -160,7 +167,9 @@ def _route(
         .withColumn("_first", F.min("_start").over(Window.partitionBy("_long_no", _SLICE)))
         .select("_long_no", "_cell", *_ROUTE)
     )
-    # There are a few routes per mark, and the marks are bounded.
+    # There are a few routes per mark, and the marks are bounded. They are worked out here once,
+    # however often the slices are read.
+    routes = rows.sparkSession.createDataFrame(routes.toArrow(), routes.schema)
     return located.join(F.broadcast(routes), ["_long_no", "_cell"], "left")
 
 

@@ -1,24 +1,26 @@
 """Exponential means from built-in window sums.
 
 With decay q, the mean at step t is sum(close_k * q**-k) / sum(q**-k) over k <= t: two running
-sums. As q**-k soon overflows, the sums restart in blocks and take over the previous block's total.
-A block is so long that anything older weighs less than 1e-40 of the newest close, 24 orders of
-magnitude below what a double resolves, so the result is that of the whole history.
+sums. As q**-k soon overflows, the sums restart in blocks and take over earlier blocks' totals.
+Weights shrink by 1e-40 across a block. How many blocks can still show in a double follows from the
+measured range of a series' closes: one, unless they lie more than 22 powers of ten apart. So the
+result is that of the whole history at any prices.
 """
 
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.indicators import ema, ema_terms
 from barcast.functions.numeric import double
-from barcast.operators.slicing import EARLIER_ROWS, POSITION, ROWS_SO_FAR, Slices
+from barcast.operators.slicing import POSITION, ROWS_SO_FAR, Slices
 from barcast.schemas import Series
 
-_NEGLIGIBLE_WEIGHT = 1e-40
+_DECADES_PER_BLOCK = 40
+_DECADES_OF_PRECISION = 18
 
 
 def decay(span: int) -> float:
@@ -28,9 +30,15 @@ def decay(span: int) -> float:
     return 1 - 2 / (span + 1)
 
 
-def horizon(span: int) -> int:
-    """After how many bars a close no longer shows in the mean."""
-    return math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay(span)))
+def magnitude(bars: DataFrame, spans: Sequence[int]) -> Column:
+    """The decimal logarithm of what a bar adds to the sums; null if it adds nothing."""
+    carried = [name for name, _ in map(carried_terms, spans) if name in bars.columns]
+    return F.log10(F.abs(F.coalesce(*carried[-1:], "close_price")))
+
+
+def horizon(span: int, decades: float) -> int:
+    """After how many bars a close no longer shows, if closes lie ``decades`` apart at most."""
+    return _blocks_that_show(decades) * _block_length(span)
 
 
 def carried_terms(span: int) -> tuple[str, str]:
@@ -41,18 +49,29 @@ def carried_terms(span: int) -> tuple[str, str]:
     return f"ema{span}_sum", f"ema{span}_weight"
 
 
+def _blocks_that_show(decades: float) -> int:
+    return math.ceil((decades + _DECADES_OF_PRECISION) / _DECADES_PER_BLOCK)
+
+
+def _block_length(span: int) -> int:
+    return math.ceil(-_DECADES_PER_BLOCK / math.log10(decay(span)))
+
+
 def _block_lengths(spans: Iterable[int]) -> dict[int, int]:
-    """Similar spans share a block length, and so a sort, while q**-k stays below 1e120."""
+    """Similar spans share a block length, and so a sort, while q**k stays above 1e-120."""
     lengths, length = {}, math.inf
     for span in sorted(spans, reverse=True):
-        if length > 3 * horizon(span):
-            length = horizon(span)
+        if length > 3 * _block_length(span):
+            length = _block_length(span)
         lengths[span] = length
     return lengths
 
 
 def with_ema_terms(slices: Slices, spans: Sequence[int]) -> Slices:
-    """Add each span's weighted sum of closes and total weight, as of every row."""
+    """Add each span's weighted sum of closes and total weight, as of every row.
+
+    The slices must have been measured with ``magnitude`` as their watched value.
+    """
     lengths = _block_lengths(spans)
     inputs = [f"{POSITION} div {n} AS _block{n}" for n in set(lengths.values())]
     # The same order as before, but in terms that let later windows reuse the sort by block.
@@ -61,7 +80,7 @@ def with_ema_terms(slices: Slices, spans: Sequence[int]) -> Slices:
     in_block, overall = [], []
     for span, length in lengths.items():
         step, growth = f"{POSITION} % {length}", f"_growth{span}"
-        inputs.append(f"exp({double(-math.log(decay(span)))} * ({step})) AS {growth}")
+        inputs.append(f"exp({double(-math.log(decay(span)))} * ({step} - {length})) AS {growth}")
         own_terms = ("coalesce(close_price, 0D)", "IF(close_price IS NULL, 0D, 1D)")
         for name, carried, term in zip(ema_terms(span), carried_terms(span), own_terms):
             if carried in slices.rows.columns:
@@ -69,8 +88,10 @@ def with_ema_terms(slices: Slices, spans: Sequence[int]) -> Slices:
             local, block = f"{name}_local", slices.window(f"_block{length}")
             in_block.append(f"sum({term} * {growth}) OVER ({block} {ROWS_SO_FAR}) AS {local}")
             block_end = f"IF({step} = {length - 1}, {local}, NULL)"
-            previous = f"last({block_end}, true) OVER ({by_block.window()} {EARLIER_ROWS})"
-            faded = f"coalesce({previous}, 0D) * {double(decay(span) ** length)}"
+            faded = "0D"
+            for back in range(_blocks_that_show(slices.sizes.spread), 0, -1):
+                total = f"lag({block_end}, {back}) IGNORE NULLS OVER ({by_block.window()})"
+                faded = f"(coalesce({total}, 0D) + {faded}) * {double(decay(span) ** length)}"
             overall.append(f"({local} + {faded}) / {growth} AS {name}")
     rows = slices.rows.selectExpr("*", *inputs).selectExpr("*", *in_block).selectExpr("*", *overall)
     return replace(by_block, rows=rows)

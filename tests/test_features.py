@@ -104,6 +104,21 @@ def test_exponential_means_cover_the_whole_history(spark, either_layout):
     np.testing.assert_allclose(brute_force.matrix(rows, wanted), expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("spike", [1e60, 1e300])
+def test_exponential_means_remember_an_enormous_close(spark, either_layout, spike):
+    closes = np.array([1.0] * 1190 + [spike] + [1.0] * 9000)
+    wanted = {f"ema{span}": ind.ema(span) for span in (12, 26)}
+    rows = records(with_indicators(stored(spark, series("a", closes.tolist())), wanted), "bar_id")
+    expected = [[brute_force.ema(closes[: t + 1], s) for s in (12, 26)] for t in range(0, 10191, 7)]
+    np.testing.assert_allclose(brute_force.matrix(rows[::7], wanted), expected, rtol=1e-11)
+
+
+def test_sliced_exponential_means_scan_the_bars_twice_at_most(spark, tables, tiny_slices, capsys):
+    bars = spark.read.parquet(f"{tables}/price_bars.parquet")
+    with_indicators(bars, {"ema": ind.ema(12)}).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_features_take_one_shuffle_and_no_python(spark, tables, capsys):
     labelled_dataset(spark.read.parquet(f"{tables}/price_bars.parquet")).explain()
     plan = capsys.readouterr().out
