@@ -22,8 +22,11 @@ from barcast.sources.scratch import checkpoint_folder
 # tiny partitions cost more than they save.
 _LEAST_PARTITION_ROWS = 8_000
 _MOST_PARTITION_ROWS = 1_000_000
+_PARTITIONS_FOR_SMALL_SETS = 8
 _NO_VARIANCE = 1e-13
 _PARALLEL_FITS_SETTING = "spark.barcast.parallelFits"
+_MOST_PARALLEL_FITS = 8
+_CACHED_ROWS_PER_CORE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -83,26 +86,31 @@ def _fit_linear(estimator: Estimator, examples: DataFrame, width: int) -> tuple[
 
 
 def training_set(train: DataFrame, key: Sequence[str], preprocessing: Preprocessing) -> TrainingSet:
-    """Checkpoint the rows in a layout that depends on their ``key`` alone.
+    """Checkpoint the rows in a layout that depends on their number and their ``key`` alone.
 
     MLlib draws its random numbers per partition, in row order. A fixed layout makes seeded fits
-    repeatable, also when a lost executor's partitions are read again.
+    repeatable on any cluster, also when a lost executor's partitions are read again.
     """
-    spark = train.sparkSession
-    checkpoint_folder(spark)
+    checkpoint_folder(train.sparkSession)
     label_counts = dict(train.groupBy("label").count().collect())
     n_rows = sum(label_counts.values())
-    for_cores = min(spark.sparkContext.defaultParallelism, n_rows // _LEAST_PARTITION_ROWS)
-    partitions = max(1, for_cores, math.ceil(n_rows / _MOST_PARTITION_ROWS))
+    while_small = min(_PARTITIONS_FOR_SMALL_SETS, n_rows // _LEAST_PARTITION_ROWS)
+    partitions = max(1, while_small, math.ceil(n_rows / _MOST_PARTITION_ROWS))
     laid_out = train.repartition(partitions, *key).sortWithinPartitions(F.xxhash64(*key), *key)
     rows = laid_out.select("label", *preprocessing.features).checkpoint()
     return TrainingSet(rows, preprocessing, label_counts)
 
 
 def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    rows: DataFrame, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent fits at once. Each is a long chain of short jobs that leaves cores idle."""
-    with ThreadPoolExecutor(int(spark.conf.get(_PARALLEL_FITS_SETTING, "8"))) as pool:
+    """Run independent fits on ``rows`` at once, as each is a chain of short jobs that idles cores.
+
+    Every fit caches its own copy of the rows, so the larger they are the fewer run together.
+    """
+    spark = rows.sparkSession
+    copies = _CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(rows.count(), 1)
+    fitting = str(min(max(copies, 1), _MOST_PARALLEL_FITS))
+    with ThreadPoolExecutor(int(spark.conf.get(_PARALLEL_FITS_SETTING, fitting))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]

@@ -91,7 +91,7 @@ def large_holdout(spark):
         "random_forest": {"numTrees": 120, "maxDepth": 10, "featureSubsetStrategy": "sqrt"},
         "gradient_boosting": {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1},
         "linear_svm": {"regParam": 0.001, "fitIntercept": True},
-        "mlp": {"layers": [15, 64, 32, 2], "maxIter": 200},
+        "mlp": {"layers": [15, 64, 32, 2], "maxIter": 200, "tol": 1e-4},
         "boosted_deep": {"maxIter": 200, "maxDepth": 6, "stepSize": 0.05, "maxBins": 256},
         "boosted_light": {"maxIter": 200, "maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 255},
     }.items(),
@@ -132,6 +132,16 @@ def test_a_seeded_fit_ignores_the_layout_of_its_input(spark, experiment, trainin
     assert_same_rows(first.score(experiment.test), second.score(experiment.test))
 
 
+@pytest.mark.parametrize("name", ["decision_tree", "random_forest"])
+def test_a_seeded_fit_ignores_the_number_of_cores(spark, large_holdout, monkeypatch, name):
+    experiment, full, scores = large_holdout[0], CLASSIFIERS[name], []
+    shallow = replace(full, build=lambda *size: full.build(*size).setMaxDepth(4))
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(experiment.training_set().fit(shallow).score(experiment.test))
+    assert_same_rows(*scores)
+
+
 def test_only_tree_models_have_importances(spark, training):
     boosted = training.fit(shortened("gradient_boosting"))
     ranked = records(native_importances(spark, boosted), "rank")
