@@ -54,14 +54,14 @@ type Fitted = LinearModel | MLlibModel
 
 def save_bundle(spark: SparkSession, model: Fitted, path: str) -> None:
     """Publish the model, its selected names, scaler and clip bounds, replacing any earlier ones."""
-    manifest = {"preprocessing": asdict(model.preprocessing)}
+    versions, manifest = Versions(spark, path), {"preprocessing": asdict(model.preprocessing)}
     if isinstance(model, LinearModel):
         manifest |= {"intercept": model.intercept, "weights": model.weights}
     else:
-        folder = Versions.fresh_folder()
+        folder = versions.fresh_folder()
         model.fitted.save(f"{path}/{folder}")
         manifest |= {"class": type(model.fitted).__name__, "folder": folder, "scaled": model.scaled}
-    Versions(spark, path).publish(manifest)
+    versions.publish(manifest)
 
 
 def is_bundle(spark: SparkSession, path: str) -> bool:

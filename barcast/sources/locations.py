@@ -27,6 +27,10 @@ class Location:
         """Names of the entries directly inside the folder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def remove(self) -> None:
+        """Remove the file, or the folder and all in it."""
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -1,21 +1,51 @@
-"""Parquet tables: the standard inputs, and outputs that are replaced atomically."""
+"""Parquet tables: the standard inputs, and outputs that are changed atomically."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.schemas import TABLES
 from barcast.sources.locations import Location
 from barcast.sources.versions import Versions
 
+# So many appended parts of one size, or folders of changes, are merged into one.
+MERGE_AT = 32
+# Changes are folded into their parts once they have this share of those parts' rows.
+_FOLD_SHARE = 0.25
 _PART = "part"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Rows are replaced by their ``key``. ``part`` is SQL over the key with few distinct texts."""
+
+    key: Sequence[str]
+    part: str
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    schema: dict
+    parts: dict[str, str]
+    key: Sequence[str] = ()
+    part: str | None = None
+    changes: list[str] = field(default_factory=list)
+    changed_parts: list[str] = field(default_factory=list)
+    batch: str | None = None
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.parts.values(), *self.changes]
+
+
 class Table:
     """An output table made of named parts, such as months or micro-batches.
 
-    Each part is a plain Parquet folder, and the manifest says which folders are current.
+    Each part is a plain Parquet folder, and the manifest says which folders are current. An upsert
+    writes only its changes, which readers lay over the parts until they are folded in.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,63 +58,169 @@ class Table:
         return self._versions.current() is not None
 
     def parts(self) -> dict[str, str]:
-        """The folder of every current part, relative to the table. All others are superseded."""
-        manifest = self._versions.current()
-        return manifest["parts"] if manifest else {}
+        """The folder of every current part, relative to the table."""
+        return (self._versions.current() or {}).get("parts", {})
+
+    def folders(self) -> list[str]:
+        """All folders that are in use, relative to the table. Any others are superseded."""
+        return self._current().folders
+
+    def last_batch(self) -> str | None:
+        """The name of the last batch that was appended or upserted."""
+        return (self._versions.current() or {}).get("batch")
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of the given parts."""
+        current = self._current()
+        wanted = {*current.parts, *current.changed_parts} if parts is None else set(parts)
+        changed = wanted.intersection(current.changed_parts)
+        rows = self._scan_parts(current, wanted - changed)
+        if not changed:
+            return rows
+        changes = self._scan_changes(current).where(F.expr(current.part).isin(changed))
+        unchanged = self._scan_parts(current, changed).join(changes, current.key, "anti")
+        newest = _newest_changes(changes, current.key).where("NOT _deleted")
+        return rows.unionByName(unchanged).unionByName(newest.select(rows.columns))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows with the keys of ``keys``, read from only their parts and range of values."""
+        current = self._current()
+        # Bounds travel as text, which keeps times clear of Python's time zone handling.
+        ranges = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in current.key)
+        parts, *bounds = keys.agg(F.collect_set(F.expr(current.part)), *ranges).collect()[0]
+        rows = self.read(parts)
+        for name, ends in zip(current.key, bounds):
+            low, high = (F.lit(end).cast(rows.schema[name].dataType) for end in ends)
+            rows = rows.where(F.col(name).between(low, high))
+        return rows.join(keys, current.key, "semi")
+
+    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Make ``rows`` the whole table. With a ``layout``, it can take upserts."""
+        self._publish(self._store(rows, layout))
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add a batch as a part of its name. Repeating the last batch adds nothing."""
+        if batch != self.last_batch():
+            self._merge_appended()
+            parts = self.parts() | {batch: self._write(rows)}
+            self._publish(_Manifest(rows.schema.jsonValue(), parts, batch=batch))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        deleted: DataFrame | None = None,
+        batch: str | None = None,
+    ) -> None:
+        """Replace all rows that share a key with ``rows``, and drop those of the ``deleted`` keys.
+
+        A table that does not exist yet is empty.
+        """
+        if not self.exists():
+            return self._publish(replace(self._store(rows, layout), batch=batch))
+        current, changes = self._current(), rows.withColumn("_deleted", F.lit(False))
+        if deleted is not None:
+            markers = deleted.selectExpr(*layout.key, "true AS _deleted")
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        folder = self._write(changes.withColumn("_change", F.lit(len(current.changes))))
+        touched = self._scan(changes.schema, [folder]).selectExpr(layout.part).distinct().collect()
+        changed = sorted({*current.changed_parts, *(name for (name,) in touched)})
+        folders = [*current.changes, folder]
+        self._publish(replace(current, changes=folders, changed_parts=changed, batch=batch))
+        if len(folders) >= MERGE_AT:
+            self._merge_changes()
+
+    def compact(self) -> None:
+        """Fold all changes into their parts, or merge the appended parts. No row changes."""
+        current = self._current()
+        if current.changes:
+            folded = self._write_parts(self.read(current.changed_parts), current.part)
+            kept = {n: f for n, f in current.parts.items() if n not in current.changed_parts}
+            self._publish(replace(current, parts=kept | folded, changes=[], changed_parts=[]))
+        elif not current.key and len(current.parts) > 2:
+            # The last batch stays apart, as a stream that resumes may read it again.
+            *earlier, last = current.parts
+            merged = self._write(self.read(earlier).hint("rebalance"))
+            self._publish(replace(current, parts={"all": merged, last: current.parts[last]}))
+
+    def remove_superseded(self, keep_versions: int = 1) -> None:
+        """Remove the folders and manifests that this process wrote and no recent version needs.
+
+        What earlier runs wrote is left alone. DataFrames read from older versions stop working.
+        """
+        self._versions.remove_superseded(lambda old: _Manifest(**old).folders, keep_versions)
+
+    def _merge_appended(self) -> None:
+        """Merge runs of equal parts as a counter carries, so a row is rewritten only log n times.
+
+        A part's name has one "+" for each time that its rows were merged.
+        """
+        while len(last := list(self.parts())[-MERGE_AT:]) == MERGE_AT:
+            if "all" in last or len({name.count("+") for name in last}) > 1:
+                return
+            current = self._current()
+            merged = {f"{last[-1]}+": self._write(self.read(last).hint("rebalance"))}
+            kept = {name: folder for name, folder in current.parts.items() if name not in last}
+            self._publish(replace(current, parts=kept | merged))
+            self.remove_superseded(MERGE_AT)
+
+    def _merge_changes(self) -> None:
+        """Keep the changes few, but rewrite their parts only when that is worth its cost."""
+        current = self._current()
+        changes = self._scan_changes(current)
+        stored = self._scan_parts(current, current.changed_parts)
+        if changes.count() >= _FOLD_SHARE * stored.count():
+            self.compact()
+        else:
+            merged = _newest_changes(changes, current.key).withColumn("_change", F.lit(0))
+            self._publish(replace(current, changes=[self._write(merged)]))
+        self.remove_superseded(MERGE_AT)
+
+    def _current(self) -> _Manifest:
         manifest = self._versions.current()
         if manifest is None:
             raise FileNotFoundError(f"no finished table at {self._path}")
-        stored = manifest["parts"]
-        wanted = stored if parts is None else [name for name in parts if name in stored]
-        folders = [f"{self._path}/{stored[name]}" for name in wanted]
-        return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
+        return _Manifest(**manifest)
 
-    def replace(self, rows: DataFrame, part: str = "all") -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(rows, {part: self._write(rows)})
+    def _publish(self, manifest: _Manifest) -> None:
+        self._versions.publish(asdict(manifest))
 
-    def put(self, rows: DataFrame, part: str) -> None:
-        """Add a part, or replace the one of that name, so that a retry adds nothing twice."""
-        self._publish(rows, self.parts() | {part: self._write(rows)})
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{f}" for f in folders))
 
-    def replace_partitioned(self, rows: DataFrame, part_of: Column) -> None:
-        """Make ``rows`` the whole table, one part for each of the few values of ``part_of``."""
-        self._publish(rows, self._write_parts(rows, part_of))
+    def _scan_parts(self, current: _Manifest, names: Collection[str]) -> DataFrame:
+        folders = (folder for name, folder in current.parts.items() if name in names)
+        return self._scan(StructType.fromJson(current.schema), folders)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        part_of: Column,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Rewrite the parts that ``changes`` fall in as ``merge(their rows, changes)``.
+    def _scan_changes(self, current: _Manifest) -> DataFrame:
+        schema = StructType.fromJson(current.schema).add("_deleted", "boolean")
+        return self._scan(schema.add("_change", "integer"), current.changes)
 
-        Other parts are neither read nor written. A table that does not exist yet is empty.
-        """
-        touched = {name for (name,) in changes.select(part_of).distinct().collect()}
-        merged = merge(self.read(touched) if self.exists() else changes.limit(0), changes)
-        kept = {name: folder for name, folder in self.parts().items() if name not in touched}
-        self._publish(merged, kept | self._write_parts(merged, part_of))
+    def _store(self, rows: DataFrame, layout: Layout | None) -> _Manifest:
+        if layout is None:
+            return _Manifest(rows.schema.jsonValue(), {"all": self._write(rows)})
+        parts = self._write_parts(rows, layout.part)
+        return _Manifest(rows.schema.jsonValue(), parts, layout.key, layout.part)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = Versions.fresh_folder()
+        folder = self._versions.fresh_folder()
         rows.write.parquet(f"{self._path}/{folder}")
         return folder
 
-    def _write_parts(self, rows: DataFrame, part_of: Column) -> dict[str, str]:
-        folder = Versions.fresh_folder()
+    def _write_parts(self, rows: DataFrame, part: str) -> dict[str, str]:
+        folder = self._versions.fresh_folder()
         # Rebalancing gives a small part one file and shares a large part among several tasks.
-        balanced = rows.withColumn(_PART, part_of).hint("rebalance", _PART)
+        balanced = rows.withColumn(_PART, F.expr(part)).hint("rebalance", _PART)
         balanced.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         written = Location(self._spark, f"{self._path}/{folder}").names()
         prefix = f"{_PART}="
         return {n.removeprefix(prefix): f"{folder}/{n}" for n in written if n.startswith(prefix)}
 
-    def _publish(self, rows: DataFrame, parts: dict[str, str]) -> None:
-        self._versions.publish({"schema": rows.schema.jsonValue(), "parts": parts})
+
+def _newest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the last upsert that had it."""
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_change")))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

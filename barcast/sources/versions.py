@@ -6,42 +6,68 @@ and a job may read the very output that it is about to replace. One writer at a
 """
 
 import json
-from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from heapq import nlargest
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from barcast.sources.locations import Location
 
+_MANIFESTS = "_versions"
+# By location, the manifests and folders that this process made. Nothing else is ever removed.
+_MADE_IN_THIS_RUN: dict[str, set[str]] = defaultdict(set)
+
 
 class Versions:
-    """The manifests of one output location, numbered from 1 without gaps."""
+    """The manifests of one output location, numbered from 1."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
 
-    @staticmethod
-    def fresh_folder() -> str:
+    def fresh_folder(self) -> str:
         """A name, relative to the location, that no version uses."""
-        return f"data-{uuid4().hex}"
+        folder = f"data-{uuid4().hex}"
+        _MADE_IN_THIS_RUN[self._path].add(folder)
+        return folder
 
     def current(self) -> dict | None:
         """The newest manifest, if anything was published."""
-        newest = self._newest()
-        return json.loads(self._manifest(newest).read_text()) if newest else None
+        newest = self._newest(1)
+        return self._read(newest[0]) if newest else None
 
     def publish(self, manifest: dict) -> None:
-        self._manifest(self._newest() + 1).create_text(json.dumps(manifest))
-
-    def _manifest(self, number: int) -> Location:
-        return Location(self._spark, f"{self._path}/_versions/{number:010d}.json")
-
-    def _newest(self) -> int:
-        """Found by probing, as a long-running stream leaves too many manifests to list."""
-        absent = 1
-        while self._manifest(absent).exists():
-            absent *= 2
-        known = absent // 2
-        unknown = range(known + 1, absent)
-        return known + bisect_left(unknown, True, key=lambda n: not self._manifest(n).exists())
+        name = _manifest_name(max(self._newest(1), default=0) + 1)
+        self._at(name).create_text(json.dumps(manifest))
+        _MADE_IN_THIS_RUN[self._path].add(name)
+
+    def remove_superseded(self, folders_of: Callable[[dict], Iterable[str]], keep: int) -> None:
+        """Remove what this process made here, unless one of the last ``keep`` versions needs it."""
+        kept, made = self._newest(keep), _MADE_IN_THIS_RUN[self._path]
+        needed = {folder for number in kept for folder in folders_of(self._read(number))}
+        needed |= set(map(_manifest_name, kept))
+        # Manifests sort first, so none is left that names a missing folder.
+        for name in sorted(made - needed):
+            if any(folder.startswith(f"{name}/") for folder in needed):
+                for inner in {f"{name}/{entry}" for entry in self._at(name).names()} - needed:
+                    self._at(inner).remove()
+            else:
+                self._at(name).remove()
+                made.remove(name)
+
+    def _at(self, name: str) -> Location:
+        return Location(self._spark, f"{self._path}/{name}")
+
+    def _read(self, number: int) -> dict:
+        return json.loads(self._at(_manifest_name(number)).read_text())
+
+    def _newest(self, count: int) -> list[int]:
+        folder = self._at(_MANIFESTS)
+        names = folder.names() if folder.exists() else []
+        return nlargest(count, (int(n.removesuffix(".json")) for n in names if n.endswith(".json")))
+
+
+def _manifest_name(number: int) -> str:
+    return f"{_MANIFESTS}/{number:010d}.json"

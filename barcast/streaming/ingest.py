@@ -1,47 +1,85 @@
 """Keeping bar and feature tables current as deliveries arrive."""
 
-from pyspark.sql import DataFrame
+import math
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast.operators.features import labelled_dataset
-from barcast.operators.merging import ARRIVAL_ORDER, BAR_IDENTITY, bar_month, latest_versions
+from barcast.operators.merging import ARRIVAL_ORDER, BAR_IDENTITY, BARS_BY_MONTH, latest_versions
 from barcast.schemas import FEATURES, FILE_SERIES, VALUES
-from barcast.sources.price_files import accepted_bars, check_pieces, file_statuses, parse_lines
+from barcast.sources.folders import read_texts, walk_folder
+from barcast.sources.price_files import (
+    accepted_bars,
+    check_pieces,
+    file_statuses,
+    parse_lines,
+    price_files_only,
+)
 from barcast.sources.tables import Table
-from barcast.streaming.runtime import cached, for_each_batch
+from barcast.streaming.runtime import FILES_PER_BATCH, cached, for_each_batch, ticks
 
 
 def upsert_bars(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep one live bar per symbol and time, applying late bars and corrections in any order.
 
-    Each batch rewrites the months of ``bars`` that it touches and appends to ``undated_feed``.
+    Each batch writes only its own bars to ``bars``, and appends to ``undated_feed``.
     """
 
     def handle(arrivals: DataFrame, batch: str) -> None:
         spark = arrivals.sparkSession
-        Table(spark, f"{output}/undated_feed").put(arrivals.where("bar_time IS NULL"), batch)
-        Table(spark, f"{output}/bars").upsert(
-            arrivals.where("bar_time IS NOT NULL").select(*BAR_IDENTITY, *ARRIVAL_ORDER, *VALUES),
-            bar_month(),
-            lambda old, new: latest_versions(old.unionByName(new), ARRIVAL_ORDER),
-        )
+        Table(spark, f"{output}/undated_feed").append(arrivals.where("bar_time IS NULL"), batch)
+        bars = Table(spark, f"{output}/bars")
+        dated = arrivals.select(*BAR_IDENTITY, *ARRIVAL_ORDER, *VALUES).dropna(subset="bar_time")
+        versions = dated.unionByName(bars.lookup(dated)) if bars.exists() else dated
+        bars.upsert(latest_versions(versions, ARRIVAL_ORDER), BARS_BY_MONTH)
 
     return for_each_batch(feed, handle, output, every)
 
 
-def grow_dataset(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Turn each arriving price file into labelled feature rows, exactly once.
+def grow_dataset(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Turn each price file that lands below ``folder`` into labelled feature rows, exactly once.
 
-    Appends to ``dataset`` and ``rejected_files``. A file is a whole series, so there is no state.
+    Files are found and read as by ``ingest_files``, whatever their name, size or age, and must
+    appear whole. A batch is first entered in ``files``, and then appended to ``rejected_files``
+    and ``dataset``. A file is a whole series, so there is no other state.
     """
 
-    def handle(arrivals: DataFrame, batch: str) -> None:
-        spark = arrivals.sparkSession
-        with cached(parse_lines(arrivals)) as lines, cached(check_pieces(lines)) as checked:
-            rejected = file_statuses(checked).where("status != 'ok'")
-            Table(spark, f"{output}/rejected_files").put(rejected, batch)
-            rows = labelled_dataset(accepted_bars(lines, checked), FILE_SERIES)
-            rows = rows.select("file_path", "line_no", "symbol", "bar_time", "label", *FEATURES)
-            Table(spark, f"{output}/dataset").put(rows, batch)
-
-    return for_each_batch(files, handle, output, every)
+    def take_new_files(tick: DataFrame, _: str) -> None:
+        session = tick.sparkSession
+        _finish_batch(session, folder, output)
+        entered = Table(session, f"{output}/files")
+        new = price_files_only(walk_folder(session, folder))
+        if entered.exists():
+            new = new.join(entered.read(), "file_path", "anti")
+        with cached(new):
+            # The first look always makes a batch, so that the tables exist.
+            n_batches = math.ceil(new.count() / files_per_batch) or int(not entered.exists())
+            for number in range(n_batches):
+                some = new.where(f"pmod(xxhash64(file_path), {n_batches}) = {number}")
+                entered.append(some, uuid4().hex)
+                _finish_batch(session, folder, output)
+
+    return for_each_batch(ticks(spark), take_new_files, output, every)
+
+
+def _finish_batch(spark: SparkSession, folder: str, output: str) -> None:
+    """Read the files that were entered last, unless the dataset has them already."""
+    entered, dataset = Table(spark, f"{output}/files"), Table(spark, f"{output}/dataset")
+    batch = entered.last_batch()
+    if batch in (None, dataset.last_batch()):
+        return
+    files = read_texts(entered.read([batch]), folder)
+    with cached(parse_lines(files)) as lines, cached(check_pieces(lines)) as checked:
+        rejected = file_statuses(checked).where("status != 'ok'")
+        Table(spark, f"{output}/rejected_files").append(rejected, batch)
+        rows = labelled_dataset(accepted_bars(lines, checked), FILE_SERIES)
+        rows = rows.select("file_path", "line_no", "symbol", "bar_time", "label", *FEATURES)
+        dataset.append(rows, batch)

@@ -4,45 +4,31 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barcast.functions.price_csv import PRICE_FILE_SUFFIX, decode
 from barcast.schemas import TABLES
-from barcast.sources.locations import Location
 
 FILES_PER_BATCH = 1000
 _COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_NEVER_TOO_OLD = f"{2**62}ms"
 
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files landing in ``folder``, oldest first, as rows of a standard table."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files landing in ``folder``, oldest first, as rows of a standard table.
+
+    A file counts whatever its modification time, so the stream remembers every name it has read.
+    """
+    reader = spark.readStream.schema(TABLES[table])
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
     return reader.parquet(folder)
 
 
-def watch_price_files(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Stream the text files landing below ``folder`` as ``file_path`` and ``file_text``.
-
-    Spark's file source passes over empty files and names that start with an underscore. Where
-    those matter, deliver the files as rows and use ``watch_table``.
-    """
-    files = spark.readStream.load(
-        folder,
-        format="binaryFile",
-        schema=_BINARY_FILES,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{PRICE_FILE_SUFFIX}",
-        maxFilesPerTrigger=files_per_batch,
-    )
-    root = Location(spark, folder).absolute().rstrip("/") + "/"
-    relative = F.substr("path", F.lit(len(root) + 1))
-    return files.select(relative.alias("file_path"), decode(F.col("content")).alias("file_text"))
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch per trigger, for jobs that look for their input themselves."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:

@@ -1,9 +1,10 @@
 """Live signals, and their settlement, from a feed of bars in arrival order.
 
 The state is a table: each symbol's last 19 bars, the newest of them holding the exponential sums
-of all history and the signal that is still open. A micro-batch continues these short series with
-the batch operators. So live features are the batch formulas, and a hot symbol is spread over many
-tasks, where a per-key state function would hand all of its bars to one.
+of all history and the signal that is still open. A micro-batch continues the short series of its own
+symbols with the batch operators, and leaves all others alone. So live features are the batch
+formulas, and a hot symbol is spread over many tasks, where a per-key state function would hand all
+of its bars to one.
 """
 
 from collections.abc import Callable
@@ -20,10 +21,11 @@ from barcast.operators.merging import ARRIVAL_ORDER
 from barcast.operators.slicing import EARLIER_ROWS, slice_series
 from barcast.operators.smoothing import carried_terms
 from barcast.schemas import MERGED_SERIES, Series
-from barcast.sources.tables import Table
+from barcast.sources.tables import Layout, Table
 from barcast.streaming.runtime import cached, for_each_batch
 
 _AS_READ = Series(("symbol",), ("is_new", *ARRIVAL_ORDER))
+_BY_SYMBOL = Layout(["symbol"], "string(pmod(xxhash64(symbol), 16))")
 _EMA_STATE = {
     carried: ind.Indicator(term, spans=(span,))
     for span in (ind.FAST_SPAN, ind.SLOW_SPAN)
@@ -43,7 +45,7 @@ def emit_signals(
 
     def append(scored: DataFrame, batch: str) -> None:
         signals = scored.where("is_new AND is_complete").select(*_SIGNAL)
-        Table(scored.sparkSession, f"{output}/signals").put(signals, batch)
+        Table(scored.sparkSession, f"{output}/signals").append(signals, batch)
 
     return _follow(feed, model, append, output, every)
 
@@ -58,9 +60,10 @@ def settle_signals(
 
     def update(scored: DataFrame, batch: str) -> None:
         table = Table(scored.sparkSession, f"{output}/performance")
-        if batch not in table.parts():
+        if batch != table.last_batch():
             settled = scored.where("call IS NOT NULL AND known_label IS NOT NULL")
-            table.replace(_add_up(settled, table.read() if table.exists() else None), batch)
+            totals = _add_up(settled, table.lookup(settled) if table.exists() else None)
+            table.upsert(totals, _BY_SYMBOL, batch=batch)
 
     return _follow(feed, model, update, output, every)
 
@@ -76,16 +79,16 @@ def _follow(
 
     def handle(arrivals: DataFrame, batch: str) -> None:
         state = Table(arrivals.sparkSession, f"{output}/state")
-        if batch in state.parts():
+        if batch == state.last_batch():
             return
         rows = arrivals.dropDuplicates(["feed_id"]).selectExpr(
             "*", "true AS is_new", "CAST(NULL AS int) AS call"
         )
         if state.exists():
-            rows = rows.unionByName(state.read(), allowMissingColumns=True)
+            rows = rows.unionByName(state.lookup(arrivals), allowMissingColumns=True)
         with cached(_advancing(rows)) as bars, cached(_score(bars, model)) as scored:
             publish(scored, batch)
-            state.replace(_next_state(scored), batch)
+            state.upsert(_next_state(scored), _BY_SYMBOL, batch=batch)
 
     return for_each_batch(feed, handle, output, every)
 

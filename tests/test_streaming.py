@@ -1,6 +1,8 @@
 """Streams must equal their batch results, whatever the batches, restarts and crashes."""
 
 import json
+import os
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -10,18 +12,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barcast.operators.merging import ARRIVAL_ORDER
+from barcast.plans.ingest import ingest_files
 from barcast.plans.serving import respond
 from barcast.queries.scoring import saved_model
 from barcast.schemas import FILE_SERIES, MERGED_SERIES, PRICES, TABLES
 from barcast.sources.tables import read_table
 from barcast.sources.versions import Versions
+from barcast.streaming import signals as live_signals
 from barcast.streaming.ingest import grow_dataset, upsert_bars
 from barcast.streaming.requests import read_responses, serve_requests
-from barcast.streaming.runtime import watch_price_files, watch_table
+from barcast.streaming.runtime import watch_table
 from barcast.streaming.signals import emit_signals, settle_signals
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.samples import arrow, csv_text, frame, random_walk, write_tree
+from tests.samples import arrow, csv_text, frame, random_walk, rows_on_disk, write_tree
 
 ARRIVAL = datetime(2026, 1, 1)
 
@@ -41,6 +45,10 @@ FEED = make_feed()
 DELIVERIES = [FEED[:25], FEED[25:900], [], FEED[900:901], FEED[901:]]
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.fixture(scope="module")
 def live(spark, tables):
     return saved_model(spark, tables)
@@ -64,7 +72,8 @@ def expected_signals(live):
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
     """Run a job anew after each delivery, with crashes while it handles the second one: each
-    comes right after the job's first commit to another of its tables."""
+    comes right after the job's first commit to another of its tables. Every delivery looks a
+    month older than the one before, as files do that are moved or filled in late."""
     publish, crashed_at = Versions.publish, set()
 
     def publish_and_crash(versions, manifest):
@@ -77,6 +86,7 @@ def deliver(spark, tmp_path, monkeypatch):
         folder = write_tree(tmp_path / "in", {})
         for number, rows in enumerate(deliveries):
             pq.write_table(arrow(rows, TABLES[table]), f"{folder}/{number}.parquet")
+            backdate(f"{folder}/{number}.parquet", days=30 * number)
             for _ in range(crashes if number == 1 else 0):
                 with monkeypatch.context() as patched:
                     patched.setattr(Versions, "publish", publish_and_crash)
@@ -136,16 +146,52 @@ def test_each_request_is_answered_once_however_late_it_repeats(spark, deliver, l
     assert dict(responses.groupBy("outcome").count().collect()) == {"answered": 20, "rejected": 2}
 
 
-def test_the_dataset_grows_as_files_land_in_a_folder(spark, tmp_path, output):
+@pytest.mark.parametrize("job", [emit_signals, settle_signals])
+def test_a_batch_leaves_idle_symbols_alone(spark, deliver, live, output, monkeypatch, job):
+    walk, scored, score = random_walk("", 22, 1), [], live_signals._score
+    feed = [
+        bar | {"symbol": f"s{n}", "feed_id": 100 * n + no, "received_at": bar["bar_time"]}
+        for no, bar in enumerate(walk)
+        for n in range(2000 if no < 21 else 1)
+    ]
+
+    def counting(bars, model):
+        scored.append((bars.count(), rows_on_disk(output)))
+        return score(bars, model)
+
+    monkeypatch.setattr(live_signals, "_score", counting)
+    deliver(lambda stream: job(stream, live, output), "bar_feed", [feed[:-1], feed[-1:]], 0)
+    n_scored, written_before = scored[-1]
+    assert (n_scored, rows_on_disk(output) - written_before) == (19 + 1, 19 + 1)
+
+
+def test_the_dataset_grows_as_files_land_in_a_folder(spark, tmp_path, output, monkeypatch):
     first = {"a/x (2)+ü%41.us.txt": csv_text(random_walk("x", 60, 1)), "bad.us.txt": "Date"}
-    second = {"b/c/x.us.txt": csv_text(random_walk("x", 80, 2, 0.02)), "notes.md": "made up"}
-    second["b/.hidden/x.us.txt"] = second["b/c/x.us.txt"]
-    for files in (first, second, {}):
+    text = csv_text(random_walk("x", 80, 2, 0.02))
+    second = dict.fromkeys(["b/c/x.us.txt", "b/.hidden/x.us.txt", "_b.us.txt", "_d/c.us.txt"], text)
+    second |= {"notes.md": "made up", "empty.us.txt": ""}
+    publish = Versions.publish
+
+    def publish_and_crash(versions, manifest):
+        publish(versions, manifest)
+        raise RuntimeError("made-up crash")
+
+    for number, files in enumerate([{}, first, second, {}]):
         folder = write_tree(tmp_path / "raw prices", files)
-        grow_dataset(watch_price_files(spark, folder), output).awaitTermination()
+        for path in files:
+            backdate(f"{folder}/{path}", days=30 * number)
+        for _ in range(3 if files is second else 0):
+            with monkeypatch.context() as patched:
+                patched.setattr(Versions, "publish", publish_and_crash)
+                with pytest.raises(StreamingQueryException, match="made-up crash"):
+                    grow_dataset(spark, folder, output, files_per_batch=2).awaitTermination()
+        grow_dataset(spark, folder, output, files_per_batch=2).awaitTermination()
 
     dataset = read_table(spark, f"{output}/dataset")
     expected = brute_force.dataset(brute_force.file_bars(first | second), FILE_SERIES)
     assert_same_rows(dataset, arrow(expected, dataset.schema))
     rejected = read_table(spark, f"{output}/rejected_files")
-    assert rejected.collect() == [("bad.us.txt", "missing_column", 0)]
+    reasons = [("bad.us.txt", "missing_column", 0), ("empty.us.txt", "empty", 0)]
+    assert sorted(rejected.collect()) == reasons
+    ingest_files(spark, folder, f"{output}/batch")
+    assert_same_rows(rejected, read_table(spark, f"{output}/batch/rejected_files"))

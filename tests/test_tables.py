@@ -1,6 +1,8 @@
 """Stored outputs: atomic replacement, upserts, and the jobs that rely on them."""
 
+import shutil
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +10,16 @@ from pyspark.sql import functions as F
 from barcast.operators.features import labelled_dataset
 from barcast.operators.recent import current_features
 from barcast.plans import dataset as jobs
+from barcast.plans.upkeep import compact_table, export_table
 from barcast.schemas import MERGED_SERIES, TABLES
-from barcast.sources.tables import Table, read_table, write_table
+from barcast.sources.tables import Layout, Table, read_table, write_table
 from barcast.sources.versions import Versions
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.samples import START, arrow, frame, random_walk, records, series, stored
+from tests.samples import START, arrow, frame, random_walk, records, rows_on_disk, series, stored
 
 DAY = timedelta(days=1)
+BY_TENS = Layout(["id"], "string(id div 10)")
 
 
 def feed_of(spark, bars, first_id=1):
@@ -40,21 +44,83 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     assert write_table(rows.where("id < 2"), output).count() == 2
 
 
-def test_putting_a_part_again_adds_nothing(spark, output):
+def test_appending_a_batch_again_adds_nothing(spark, output):
     table = Table(spark, output)
     for part in ("first", "second", "second"):
-        table.put(spark.range(3), part)
+        table.append(spark.range(3), part)
     assert table.read().count() == 6
 
 
-def test_an_upsert_rewrites_only_its_parts_and_may_empty_one(spark, output):
-    table, tens = Table(spark, output), F.expr("string(id div 10)")
-    table.replace_partitioned(spark.range(21), tens)
+def test_compaction_rewrites_only_the_changed_parts_and_may_empty_one(spark, output):
+    table = Table(spark, output)
+    table.replace(spark.range(21), BY_TENS)
     before = table.parts()
-    table.upsert(spark.range(19, 21), tens, lambda old, new: old.join(new, "id", "anti"))
+    table.upsert(spark.range(0), BY_TENS, deleted=spark.range(19, 21))
+    assert table.parts() == before
+    assert_same_rows(table.read(), spark.range(19))
+
+    assert compact_table(spark, output).collect() == []
     after = table.parts()
     assert (after["0"], "2" in after) == (before["0"], False)
     assert_same_rows(table.read(), spark.range(19))
+    assert (rows_on_disk(output), len(list(Path(output).glob("_versions/*.json")))) == (19, 1)
+    table.upsert(spark.range(18, 25), BY_TENS)
+    assert_same_rows(export_table(spark, output, f"{output}-plain"), spark.range(25))
+
+
+def test_what_another_run_wrote_is_listed_but_never_removed(spark, tmp_path, output):
+    Table(spark, output).replace(spark.range(20), BY_TENS)
+    inherited = str(shutil.copytree(output, tmp_path / "inherited"))
+    table = Table(spark, inherited)
+    old_part = table.parts()["1"]
+    table.upsert(spark.range(15, 16), BY_TENS)
+    assert compact_table(spark, inherited).collect() == [(f"{inherited}/{old_part}",)]
+    assert (table.read().count(), rows_on_disk(inherited)) == (20, 30)
+
+
+def test_many_batches_leave_few_folders(spark, output, monkeypatch):
+    monkeypatch.setattr("barcast.sources.tables.MERGE_AT", 3)
+    appended, upserted = Table(spark, f"{output}/appended"), Table(spark, f"{output}/upserted")
+    upserted.replace(spark.range(10).selectExpr("id", "-1 AS batch"), BY_TENS)
+    for batch in range(14):
+        appended.append(spark.range(batch, batch + 1), str(batch))
+        changed = spark.range(1 if batch < 8 else 2).selectExpr("id", f"{batch} AS batch")
+        upserted.upsert(changed, BY_TENS)
+        assert sorted(upserted.read().collect())[:3:2] == [(0, batch), (2, -1)]
+    assert list(appended.parts()) == ["8++", "11+", "12", "13"]
+    assert all(len(list(table.glob("data-*"))) <= 10 for table in Path(output).iterdir())
+    appended.compact()
+    assert list(appended.parts()) == ["all", "13"]
+    assert_same_rows(appended.read(), spark.range(14))
+
+
+def test_one_corrected_bar_writes_little_and_reads_only_the_history_that_shows(
+    spark, output, monkeypatch
+):
+    bars = random_walk("a", 3000, 1, step=DAY / 4) + random_walk("b", 3000, 2, step=DAY / 4)
+    jobs.start_history(stored(spark, bars), output)
+    jobs.start_live_dataset(spark, output)
+    before, recomputed, with_features = rows_on_disk(output), [], jobs.with_features
+
+    def counting(rows, *rest):
+        recomputed.append(rows.count())
+        return with_features(rows, *rest)
+
+    monkeypatch.setattr(jobs, "with_features", counting)
+    bars[2997] = bars[2997] | {"close_price": 1.0}
+    refreshed = jobs.refresh_live_dataset(feed_of(spark, [bars[2997]]), output)
+    assert rows_on_disk(output) - before == 1 + 4 and recomputed[0] < 1400
+    assert_same_rows(refreshed, arrow(brute_force.dataset(bars, MERGED_SERIES), refreshed.schema))
+
+
+def test_a_live_bar_changes_labels_but_never_features(spark, output):
+    bars = series("a", range(1, 22))
+    bars.append(bars[-1])
+    feed = feed_of(spark, series("a", [99] * 22)[21:])
+    jobs.write_features_and_labels(stored(spark, bars), feed, output)
+    rows = records(jobs.pair_features_with_labels(spark, output), "bar_id")
+    assert [(row["bar_id"], row["known_label"]) for row in rows] == [(20, 1), (21, 1), (22, 1)]
+    assert [row["ret"] for row in rows] == pytest.approx([1 / 19, 1 / 20, 0])
 
 
 def test_a_written_dataset_stands_in_for_its_bars_where_it_can(spark, output):
