@@ -8,6 +8,7 @@ never what they matched. Only built-in Spark functions are used.
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ def update_ledger(
             work = texts.join(F.broadcast(due), "blob").dropDuplicates(["blob"])
         else:
             work = texts.dropDuplicates(["blob"]).join(due, "blob")
-        ledger.put(due.join(_matches(work, rules), "blob", "left"), f"scan-{len(ledger.parts())}")
+        ledger.append(due.join(_matches(work, rules), "blob", "left"), f"scan-{uuid4().hex}")
     return n_pairs
 
 
