@@ -11,18 +11,19 @@ from barcast.models.base import Model
 from barcast.models.bundle import is_bundle, load_bundle
 from barcast.models.classifiers import CLASSIFIERS
 from barcast.models.saved import LIVE_MODEL, load_model
-from barcast.plans import dataset, ingest, reports, serving, training
+from barcast.plans import dataset, ingest, reports, serving, training, upkeep
 from barcast.queries.catalog import QUERIES, run_query
 from barcast.session import get_session
 from barcast.sources.tables import read_table
 from barcast.streaming.ingest import grow_dataset, upsert_bars
 from barcast.streaming.requests import serve_requests
-from barcast.streaming.runtime import FILES_PER_BATCH, watch_price_files, watch_table
+from barcast.streaming.runtime import FILES_PER_BATCH, watch_table
 from barcast.streaming.signals import emit_signals, settle_signals
 
 BATCH_JOBS = (
     ingest.ingest_files,
     ingest.ingest_archives,
+    ingest.report_rejected_deliveries,
     ingest.assign_bar_ids,
     dataset.write_dataset,
     dataset.write_narrow_dataset,
@@ -30,7 +31,10 @@ BATCH_JOBS = (
     dataset.merge_feed,
     dataset.start_live_dataset,
     dataset.refresh_live_dataset,
+    dataset.write_features_and_labels,
+    dataset.pair_features_with_labels,
     training.prepare_tables,
+    training.prepare_folder_tables,
     training.train_classifier,
     training.train_logistic,
     training.benchmark_classifiers,
@@ -45,6 +49,9 @@ BATCH_JOBS = (
     reports.describe_folder,
     reports.backtest_folder,
     reports.explain_model,
+    reports.rank_bundle_features,
+    upkeep.compact_table,
+    upkeep.export_table,
     run_query,
 )
 STREAMING_JOBS = (serve_requests, emit_signals, settle_signals, upsert_bars, grow_dataset)
@@ -52,7 +59,8 @@ STREAMING_JOBS = (serve_requests, emit_signals, settle_signals, upsert_bars, gro
 # A job's options are its parameters, which mean the same in every job.
 _OPTIONS = {
     "folder": {"help": "folder tree of raw deliveries"},
-    "files": {"help": "folder tree to watch for price files"},
+    "table": {"help": "an output table of another job"},
+    "run": {"help": "the output folder of a job that compared classifiers"},
     "bars": {"help": "table of stored bars"},
     "lookups": {"help": "table of ticker lookups"},
     "feed": {"help": "live bars: a table, or for a stream the folder to watch"},
@@ -66,6 +74,7 @@ _OPTIONS = {
     "rows_per_series": {"type": int, "help": "use only each series' newest rows"},
     "train_sample": {"type": int, "help": "fit on a seeded sample of this many train rows"},
     "every": {"help": "keep running, with this trigger interval; default: stop when caught up"},
+    "files_per_batch": {"type": int, "default": FILES_PER_BATCH, "help": "default: %(default)s"},
     "output": {"help": "folder below which the job writes"},
 }
 _STREAMED_TABLES = {"feed": "bar_feed", "requests": "api_requests"}
@@ -89,8 +98,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, required=required, **_OPTIONS[name])
         if "model" in parameters:
             command.add_argument("--model-name", default=LIVE_MODEL, help="which saved model")
-        if job in STREAMING_JOBS:
-            command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+        if job in STREAMING_JOBS and "files_per_batch" not in parameters:
+            command.add_argument("--files-per-batch", **_OPTIONS["files_per_batch"])
     return parser
 
 
@@ -110,8 +119,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _argument(name: str, options: argparse.Namespace) -> object:
     spark, value = options.spark, vars(options)[name]
     match name:
-        case "files":
-            return watch_price_files(spark, value, options.files_per_batch)
         case "feed" | "requests" if options.job in STREAMING_JOBS:
             return watch_table(spark, value, _STREAMED_TABLES[name], options.files_per_batch)
         case "bars" | "lookups" | "feed" | "requests":

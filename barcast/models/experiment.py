@@ -67,19 +67,21 @@ def by_position(
         dataset = newest_rows(dataset, rows_per_series, series)
     dataset = materialize(dataset.select(*series.columns, "label", *FEATURES))
     (split,) = splits.splits_by_position(dataset, series.columns, splits.holdout_start)
-    train = dataset.where(split.train)
-    if train_sample is not None:
-        train = materialize(splits.draw_sample(train, series.columns, train_sample))
+    train = _sampled(dataset.where(split.train), series.columns, train_sample)
     learnt = fit_preprocessing(train)
     return Experiment(train, dataset.where(split.test), series.columns, learnt, False)
 
 
-def by_time(bars: DataFrame) -> Experiment:
+def by_time(bars: DataFrame, train_sample: int | None = None) -> Experiment:
     """Hold out the latest fifth of the rows whose outcome is known, with features unclamped."""
     key = STORED_SERIES.columns
     known = labelled_dataset(bars).where("known_label IS NOT NULL")
     dataset = materialize(known.select(*key, *OUTCOMES, *FEATURES))
     (split,) = splits.splits_by_time(splits.start_times(dataset, splits.holdout_start))
-    train = dataset.where(split.train)
+    train = _sampled(dataset.where(split.train), key, train_sample)
     learnt = fit_preprocessing(train, bounds=None)
     return Experiment(train, dataset.where(split.test), key, learnt, True)
+
+
+def _sampled(train: DataFrame, key: Sequence[str], n_rows: int | None) -> DataFrame:
+    return train if n_rows is None else materialize(splits.draw_sample(train, key, n_rows))

@@ -1,18 +1,19 @@
 """Jobs that fit, compare, validate and backtest classifiers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.price_csv import symbol_of
 from barcast.models.bundle import Fitted, save_bundle
 from barcast.models.classifiers import CLASSIFIERS, Classifier
 from barcast.models.experiment import Experiment, by_position, by_time
 from barcast.models.explain import logistic_coefficients
 from barcast.operators.backtest import performance
 from barcast.operators.recent import current_features
-from barcast.plans.ingest import ingest_archives
+from barcast.plans.ingest import ingest_archives, read_folder
 from barcast.plans.trials import compare, predict, walk_forward
 from barcast.schemas import MEMBER_SERIES, Series
 from barcast.sources.tables import write_table
@@ -24,16 +25,35 @@ def prepare_tables(bars: DataFrame, output: str) -> DataFrame:
 
     Writes ``train``, ``test`` and the ``preprocessing`` that produced them.
     """
-    experiment = by_position(bars)
-    inputs = [f"{z} AS z{slot}" for slot, z in enumerate(experiment.preprocessing.inputs(), 1)]
+    return _write_prepared(by_position(bars), ["bar_id"], output)
+
+
+def prepare_folder_tables(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Make the model-ready tables straight from a folder of price files, each its own series.
+
+    Writes what ``prepare_tables`` writes, and ``rejected_files``.
+    """
+    bars, _ = read_folder(spark, folder, output)
+    identity = ["file_path", "line_no", symbol_of(F.col("file_path")).alias("symbol"), "bar_time"]
+    return _write_prepared(by_position(bars, FILE_SERIES), identity, output)
+
+
+def _write_prepared(
+    experiment: Experiment, identity: Sequence[str | Column], output: str
+) -> DataFrame:
+    """Both sides as the model would see them. Without train rows, nothing can be prepared."""
+    inputs = enumerate(experiment.preprocessing.inputs(), 1)
+    columns = ["label", *(F.expr(value).alias(f"z{slot}") for slot, value in inputs)]
 
     def write_side(rows: DataFrame, split: str) -> DataFrame:
-        scaled = rows.selectExpr("bar_id", f"'{split}' AS split", "label", *inputs)
+        scaled = rows.select(*identity, F.lit(split).alias("split"), *columns)
         return write_table(scaled, f"{output}/{split}")
 
-    both = write_side(experiment.train, "train").union(write_side(experiment.test, "test"))
-    Versions(bars.sparkSession, f"{output}/preprocessing").publish(asdict(experiment.preprocessing))
-    return both
+    train = write_side(experiment.train, "train")
+    test = write_side(experiment.test.where(F.lit(not train.isEmpty())), "test")
+    preprocessing = Versions(train.sparkSession, f"{output}/preprocessing")
+    preprocessing.publish(asdict(experiment.preprocessing))
+    return train.union(test)
 
 
 def fit_and_save(experiment: Experiment, output: str, classifier: Classifier) -> Fitted:
@@ -43,22 +63,24 @@ def fit_and_save(experiment: Experiment, output: str, classifier: Classifier) ->
     return model
 
 
-def train_classifier(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
+def train_classifier(
+    bars: DataFrame, output: str, classifier: Classifier, train_sample: int | None = None
+) -> DataFrame:
     """Fit one classifier and predict the hold-out rows.
 
     Writes ``bundle`` and ``predictions``.
     """
-    experiment = by_position(bars)
+    experiment = by_position(bars, train_sample=train_sample)
     model = fit_and_save(experiment, output, classifier)
     return write_table(predict(experiment, model), f"{output}/predictions")
 
 
-def train_logistic(bars: DataFrame, output: str) -> DataFrame:
+def train_logistic(bars: DataFrame, output: str, train_sample: int | None = None) -> DataFrame:
     """Fit the logistic model and report its coefficients.
 
     Writes ``bundle`` and ``predictions``.
     """
-    experiment = by_position(bars)
+    experiment = by_position(bars, train_sample=train_sample)
     training = experiment.training_set()
     model = training.fit(CLASSIFIERS["logistic"])
     save_bundle(bars.sparkSession, model, f"{output}/bundle")
@@ -66,41 +88,51 @@ def train_logistic(bars: DataFrame, output: str) -> DataFrame:
     return logistic_coefficients(model, training)
 
 
-def screen_next_bar(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
+def screen_next_bar(
+    bars: DataFrame, output: str, classifier: Classifier, train_sample: int | None = None
+) -> DataFrame:
     """Train on the stored bars, then signal each symbol's next bar from its last six months.
 
     Writes ``bundle`` and ``screen``.
     """
     latest = current_features(bars)
-    model = fit_and_save(by_position(bars), output, classifier)
+    model = fit_and_save(by_position(bars, train_sample=train_sample), output, classifier)
     screen = model.score(latest).select("symbol", "bar_time", "close_price", "prediction", "signal")
     return write_table(screen, f"{output}/screen")
 
 
 def benchmark_classifiers(
-    bars: DataFrame, output: str, classifiers: Mapping[str, Classifier] = CLASSIFIERS
+    bars: DataFrame,
+    output: str,
+    classifiers: Mapping[str, Classifier] = CLASSIFIERS,
+    train_sample: int | None = None,
 ) -> DataFrame:
     """Fit all classifiers on the same rows and rank them by hold-out accuracy.
 
-    Writes ``predictions/<model>``, ``leaderboard`` and the best model as ``bundle``.
+    Writes ``bundles/<model>``, ``predictions/<model>``, ``leaderboard`` and the best as ``bundle``.
     """
-    return compare(by_position(bars), output, classifiers).leaderboard
+    return compare(by_position(bars, train_sample=train_sample), output, classifiers).leaderboard
 
 
-def validate_classifier(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
+def validate_classifier(
+    bars: DataFrame, output: str, classifier: Classifier, train_sample: int | None = None
+) -> DataFrame:
     """Refit a classifier on five expanding folds of the train rows and report their accuracies.
 
     Writes ``folds/<fold>/predictions`` and ``fold_scores``.
     """
-    return walk_forward(by_position(bars), output, classifier).scores
+    return walk_forward(by_position(bars, train_sample=train_sample), output, classifier).scores
 
 
-def backtest_walk_forward(bars: DataFrame, output: str, classifier: Classifier) -> DataFrame:
+def backtest_walk_forward(
+    bars: DataFrame, output: str, classifier: Classifier, train_sample: int | None = None
+) -> DataFrame:
     """Retrain on a growing past and report what each following period's signals earned.
 
     Writes ``folds/<fold>/bundle``, ``folds/<fold>/predictions`` and ``fold_scores``.
     """
-    return walk_forward(by_time(bars), output, classifier, for_trading=True).predictions
+    experiment = by_time(bars, train_sample)
+    return walk_forward(experiment, output, classifier, for_trading=True).predictions
 
 
 def train_from_archives(
@@ -123,14 +155,17 @@ def train_from_archives(
 
 
 def train_by_time(
-    bars: DataFrame, output: str, classifiers: Mapping[str, Classifier] = CLASSIFIERS
+    bars: DataFrame,
+    output: str,
+    classifiers: Mapping[str, Classifier] = CLASSIFIERS,
+    train_sample: int | None = None,
 ) -> DataFrame:
     """Compare, validate, backtest and save classifiers without any look-ahead.
 
     Hold-out and folds are chronological, and the backtest pays the next bar's return. Writes what
     ``benchmark_classifiers`` and ``validate_classifier`` write, and ``report``.
     """
-    return _full_run(by_time(bars), output, classifiers)
+    return _full_run(by_time(bars, train_sample), output, classifiers)
 
 
 def _full_run(

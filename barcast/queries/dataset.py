@@ -14,6 +14,7 @@ from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import load
 
 __all__ = [
+    "align_labels",
     "build_dataset",
     "build_features",
     "clip_features",
@@ -68,6 +69,22 @@ SELECT symbol, bar_time, close_price, label, {FEATURES_SQL}
 FROM ({indicators_sql(f"({MERGE_LIVE_BARS_SQL})", order="bar_time")}) WHERE {IS_COMPLETE_SQL}"""
 
 
+def align_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The features of the stored bars, with labels from a newer table that includes the feed."""
+    output = scratch_folder(spark)
+    bars, feed = (load(spark, sf_dir, name) for name in ("price_bars", "bar_feed"))
+    jobs.write_features_and_labels(bars, feed, output)
+    return jobs.pair_features_with_labels(spark, output)
+
+
+ALIGN_LABELS_SQL = f"""
+WITH labels AS (
+    SELECT symbol, bar_time, label, known_label
+    FROM ({indicators_sql(f"({MERGE_LIVE_BARS_SQL})", order="bar_time")}))
+SELECT bar_id, symbol, bar_time, label, known_label, {FEATURES_SQL}
+FROM ({BUILD_FEATURES_SQL}) JOIN labels USING (symbol, bar_time)"""
+
+
 def tail_per_symbol(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each symbol's newest 600 dataset rows, so that long histories don't dominate training."""
     newest = newest_rows(stored_dataset(spark, sf_dir), 600)

@@ -8,6 +8,8 @@ from barcast.models.classifiers import CLASSIFIERS
 from barcast.models.experiment import by_position
 from barcast.models.explain import native_importances
 from barcast.plans import training as jobs
+from barcast.plans.reports import rank_bundle_features
+from barcast.plans.serving import answer_lookups
 from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import load
 
@@ -24,6 +26,8 @@ __all__ = [
     "model_benchmark",
     "model_bundle_round_trip",
     "next_bar_screen",
+    "score_with_trained_bundle",
+    "trained_bundle_importance",
     "training_run_by_time",
     "walk_forward_backtest",
     "walk_forward_validate",
@@ -131,3 +135,20 @@ def model_bundle_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select(*kept, "prediction")
         .toDF("bar_id", "label", "prediction", "loaded_prediction", "request_prediction")
     )
+
+
+def score_with_trained_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every ticker lookup, answered by the saved copy of the best of the eight classifiers."""
+    bars, output = _bars_and_output(spark, sf_dir)
+    winner = jobs.benchmark_classifiers(bars, output).where("is_best").collect()[0].model
+    lookups, loaded = load(spark, sf_dir, "ticker_lookups"), load_bundle(spark, f"{output}/bundle")
+    answers = answer_lookups(lookups, bars, loaded, output)
+    *slice_columns, prediction, signal = answers.columns
+    return answers.select(*slice_columns, F.lit(winner).alias("model"), prediction, signal)
+
+
+def trained_bundle_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The features of the five tree models of a benchmark, ranked from their saved copies."""
+    bars, output = _bars_and_output(spark, sf_dir)
+    jobs.benchmark_classifiers(bars, output)
+    return rank_bundle_features(spark, output, output)
