@@ -87,10 +87,10 @@ def drop_near_duplicates(
     exceptions = materialize(verdicts.where("NOT leads OR count > 1").drop("count"))
     rows = pack(docs, key=row_key(id_col, text_col))
     rows = attach(rows, exceptions, ["key"], "key")
-    kept = rows.where("leads IS NULL")
+    kept = unpack(rows.where("leads IS NULL"))
     if not exceptions.where("leads").isEmpty():
-        kept = kept.union(rows.where("leads").dropDuplicates(["key"]))
-    return unpack(kept)
+        kept = kept.union(unpack(rows.where("leads").dropDuplicates(["key"])))
+    return kept
 
 
 def _classify(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str) -> DataFrame:

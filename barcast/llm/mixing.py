@@ -50,47 +50,48 @@ def mix_sources(
     rates = _repetition_rates(rows, weights, temperature, epochs)
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     quantile = F.arrow_udf(_poisson_quantiles, "bigint")
-    drawn = attach(rows, rates, ["source"], "draw", "inner").select(
-        "row", "draw", "rate", quantile(uniform, "rate").alias("n_copies")
+    drawn = unpack(
+        attach(rows, rates, ["source"], "draw", "inner"),
+        repetition_rate=F.col("repetition_rate"),
+        n_copies=quantile(uniform, "repetition_rate"),
+        shuffle_key=F.col("draw"),
     )
 
-    heavy = F.col("rate") > _COPIES_PER_BATCH
+    heavy = F.col("repetition_rate") > _COPIES_PER_BATCH
     batches = _batches(drawn.where(~heavy))
     if not rates.where(heavy).isEmpty():
-        batches = batches.union(_batches(drawn.where(heavy)).repartition("draw", "first_copy"))
-    last_copy = F.least(F.col("first_copy") + _COPIES_PER_BATCH, F.col("n_copies")) - 1
-    return unpack(
-        batches.withColumn("copy_no", F.explode(F.sequence("first_copy", last_copy))),
-        repetition_rate=F.col("rate"),
-        n_copies=F.col("n_copies"),
-        copy_no=F.col("copy_no"),
-        shuffle_key=F.xxhash64("draw", "copy_no"),
-    ).orderBy("shuffle_key")
+        batches = batches.union(_batches(drawn.where(heavy)).repartition("shuffle_key", "copy_no"))
+    last_copy = F.least(F.col("copy_no") + _COPIES_PER_BATCH, F.col("n_copies")) - 1
+    return (
+        batches.withColumn("copy_no", F.explode(F.sequence("copy_no", last_copy)))
+        .withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy_no"))
+        .orderBy("shuffle_key")
+    )
 
 
 def _repetition_rates(
     rows: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, epochs: float
 ) -> DataFrame:
-    """(source, rate) for every source that has both characters and weight."""
+    """(source, repetition_rate) for every source that has both characters and weight."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("size")).where("size > 0")
     if weights is None:
         targets = sizes.withColumn("weight", F.pow("size", 1 / temperature))
     else:
         given = rows.sparkSession.createDataFrame(
-            [((name,), float(weight)) for name, weight in weights.items() if weight],
+            [((name,), float(weight)) for name, weight in weights.items()],
             "source struct<name: string>, weight double",
         )
-        targets = sizes.join(given, "source")
+        targets = sizes.join(given, "source", "left")
     targets = materialize(targets)
-    size_per_weight = targets.agg(F.sum("size") / F.sum("weight")).collect()[0][0] or 0.0
+    size_per_weight = targets.agg(F.try_divide(F.sum("size"), F.sum("weight"))).collect()[0][0] or 0
     rate = epochs * size_per_weight * F.col("weight") / F.col("size")
-    return targets.select("source", rate.alias("rate"))
+    return targets.select("source", rate.alias("repetition_rate")).where("repetition_rate > 0")
 
 
 def _batches(drawn: DataFrame) -> DataFrame:
-    """A row for each batch of a document's copies; none if it drew no copy."""
+    """A row for each batch of a document's copies, with the batch's first ``copy_no``."""
     firsts = F.sequence(F.lit(0).cast("long"), F.col("n_copies") - 1, F.lit(_COPIES_PER_BATCH))
-    return drawn.withColumn("first_copy", F.explode(F.when(F.col("n_copies") > 0, firsts)))
+    return drawn.withColumn("copy_no", F.explode(F.when(F.col("n_copies") > 0, firsts)))
 
 
 def poisson_quantile(probabilities: np.ndarray, mean: float) -> np.ndarray:
