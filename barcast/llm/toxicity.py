@@ -17,7 +17,7 @@ INSULTS = (
     "bastard", "cretin", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "scum",
     "stupid", "worthless",
 )
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
 
 
 def grade_flags(
@@ -45,7 +45,7 @@ def grade_flags(
 def vocabulary_features(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
     """Words without case or punctuation, and their stems, which carry over to unseen forms."""
     words = plain_words(texts)
-    return words, [words.hashes(), scramble(words.hashes(_STEM_BYTES))]
+    return words, [words.hashes(), *(scramble(words.hashes(n) + n) for n in _STEM_BYTES)]
 
 
 def fit_severity(
