@@ -1,8 +1,11 @@
 """Ready-made queries over a folder of the corpus tables (see ``barcast.llm.tables``).
 
 Every query takes ``(spark, sf_dir)``, reads its whole tables and uses its operator's defaults.
+The ``*_SQL`` constants state results, or parts of them, in plain DuckDB SQL for the tests.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,30 @@ def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_classes(load(spark, sf_dir, "documents"))
 
 
+JACCARD_COMPONENTS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[start:start + 4], ' ')
+        FOR start IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    WHERE a.doc_id != b.doc_id GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+reached AS (
+    SELECT doc_id AS origin, doc_id FROM documents
+    UNION SELECT origin, other FROM reached JOIN links USING (doc_id))
+SELECT origin AS doc_id, (SELECT count(*) FROM shingles WHERE doc_id = origin) AS n_shingles,
+    min(reached.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE doc_id = origin) AS n_links
+FROM reached GROUP BY origin"""
+
+
 def repetition_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition figures, and whether it passes the rules.
 
@@ -74,6 +101,28 @@ def repetition_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+REPETITION_COUNTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [one FOR one IN split(body, chr(10)) IF regexp_matches(one, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
+        unnest([words[at_word:at_word + 4] FOR at_word IN range(1, len(words) - 3)]) AS five
+    FROM texts),
+repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT start + step) AS n
+    FROM repeated, range(5) AS steps(step) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)"""
+
+
 def poisson_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(load(spark, sf_dir, "documents"))
@@ -102,6 +151,16 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+SECRET_COUNTS_SQL = """
+SELECT doc_id,
+    len([value FOR value IN regexp_extract_all(body,
+        '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2)
+        IF len(value) >= 6]) AS n_assign,
+    len([run FOR run IN regexp_extract_all(body, 'AKIA[A-Z0-9]+') IF len(run) >= 20]) AS n_access,
+    len([run FOR run IN regexp_extract_all(body, '[0-9a-f]+') IF len(run) >= 24]) AS n_hex
+FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)"""
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document restates a benchmark item, and which items how closely."""
     docs, benchmark = (load(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -112,3 +171,11 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_max("leaks.similarity").alias("similarity"),
         "leaks",
     )
+
+
+_PLAIN_TEXT_SQL = r"regexp_replace(lower(' ' || text || ' '), '[^\pL\pN\pM]+', ' ', 'g') AS plain"
+WHOLE_ITEM_COPIES_SQL = f"""
+SELECT doc_id, item_id
+FROM (SELECT doc_id, {_PLAIN_TEXT_SQL} FROM documents) AS document
+JOIN (SELECT item_id, {_PLAIN_TEXT_SQL} FROM benchmark) AS item
+ON contains(document.plain, item.plain)"""
