@@ -15,7 +15,7 @@ from barcast.operators.backtest import performance
 from barcast.operators.recent import current_features
 from barcast.plans.ingest import ingest_archives, read_folder
 from barcast.plans.trials import compare, predict, walk_forward
-from barcast.schemas import MEMBER_SERIES, Series
+from barcast.schemas import FILE_SERIES, MEMBER_SERIES, Series
 from barcast.sources.tables import write_table
 from barcast.sources.versions import Versions
 

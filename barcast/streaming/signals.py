@@ -1,8 +1,8 @@
 """Live signals, and their settlement, from a feed of bars in arrival order.
 
 The state is a table: each symbol's last 19 bars, the newest of them holding the exponential sums
-of all history and the signal that is still open. A micro-batch continues the short series of its own
-symbols with the batch operators, and leaves all others alone. So live features are the batch
+of all history and the signal that is still open. A micro-batch continues the short series of its
+own symbols with the batch operators, and leaves all others alone. So live features are the batch
 formulas, and a hot symbol is spread over many tasks, where a per-key state function would hand all
 of its bars to one.
 """

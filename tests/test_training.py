@@ -1,6 +1,7 @@
 """Fitting, saving, comparing and validating classifiers on series with a planted signal."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -9,16 +10,23 @@ from pyspark.sql import functions as F
 from barcast.models.bundle import load_bundle, save_bundle
 from barcast.models.classifiers import CLASSIFIERS
 from barcast.models.experiment import by_position, by_time
-from barcast.models.explain import logistic_coefficients, native_importances
+from barcast.models.explain import logistic_coefficients
 from barcast.models.fitting import training_set
+from barcast.operators.cleaning import clip
+from barcast.operators.selection import best_features, feature_statistics
 from barcast.plans import training as jobs
+from barcast.plans import trials
+from barcast.plans.reports import rank_bundle_features
+from barcast.plans.serving import answer_lookups
 from barcast.queries.training import model_bundle_round_trip
-from barcast.schemas import MEMBER_SERIES
+from barcast.schemas import MEMBER_SERIES, TABLES
 from barcast.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.samples import (
+    START,
     csv_text,
+    frame,
     random_walk,
     records,
     series,
@@ -33,14 +41,6 @@ CONTENDERS = {"tree": CLASSIFIERS["decision_tree"], "logistic": LOGISTIC, "twin"
 BARS = [bar for n in range(20) for bar in random_walk(f"s{n}", 400, seed=n, dirt=0.002)]
 
 
-def shortened(name):
-    """The classifier, with boosting cut to ten trees so that the tests stay quick."""
-    classifier = CLASSIFIERS[name]
-    if "boost" not in name:
-        return classifier
-    return replace(classifier, build=lambda *size: classifier.build(*size).setMaxIter(10))
-
-
 def scaled(rows, preprocessing):
     values = brute_force.matrix(rows, preprocessing.features)
     values = values.clip(*preprocessing.bounds) if preprocessing.bounds else values
@@ -79,8 +79,22 @@ def training(experiment):
 def large_holdout(spark):
     """Enough test rows for accuracies to be compared to within two points."""
     bars = [bar for n in range(100) for bar in random_walk(f"s{n}", 400, seed=n, dirt=0.002)]
-    experiment = by_position(stored(spark, bars))
-    return experiment, experiment.training_set()
+    return by_position(stored(spark, bars))
+
+
+@pytest.fixture(scope="module")
+def benchmark(large_holdout, tmp_path_factory):
+    """The output folder of a comparison of all classifiers at full size, and the unsaved models."""
+    folder, models = str(tmp_path_factory.mktemp("benchmark")), {}
+
+    def remember_and_save(spark, model, path):
+        models[path.rpartition("/")[2]] = model
+        save_bundle(spark, model, path)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(trials, "save_bundle", remember_and_save)
+        trials.compare(large_holdout, folder, CLASSIFIERS)
+    return folder, models
 
 
 @pytest.mark.parametrize(
@@ -102,15 +116,39 @@ def test_classifiers_have_their_documented_shape(spark, name, shape):
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
-def test_each_classifier_learns_and_survives_saving(spark, large_holdout, output, name):
-    experiment, training = large_holdout
-    model = training.fit(shortened(name))
-    save_bundle(spark, model, output)
-    scored = records(model.score(experiment.test), "bar_id")
+def test_each_classifier_learns_and_survives_saving(spark, large_holdout, benchmark, name):
+    folder, models = benchmark
+    scored = records(models[name].score(large_holdout.test), "bar_id")
     rule_of_thumb = np.mean((column(scored, "ret") < 0) == column(scored, "label"))
     assert len(scored) >= 5000
     assert share_right(scored) > rule_of_thumb - 0.02 > 0.6
-    assert records(load_bundle(spark, output).score(experiment.test), "bar_id") == scored
+    loaded = load_bundle(spark, f"{folder}/bundles/{name}")
+    assert records(loaded.score(large_holdout.test), "bar_id") == scored
+
+
+@pytest.mark.parametrize(
+    ("name", "n_trees", "depth"),
+    [
+        ("random_forest", 120, 10),
+        ("gradient_boosting", 100, 3),
+        ("boosted_deep", 200, 6),
+        ("boosted_light", 200, 5),
+    ],
+)
+def test_reloaded_ensembles_have_their_full_size(spark, benchmark, name, n_trees, depth):
+    trees = load_bundle(spark, f"{benchmark[0]}/bundles/{name}").fitted.trees
+    assert (len(trees), max(tree.depth for tree in trees)) == (n_trees, depth)
+
+
+def test_the_reloaded_winner_answers_lookups_as_it_would_have(spark, bars, benchmark, output):
+    folder, models = benchmark
+    tickers = [*(f"S{n}" for n in range(20)), "unknown", None]
+    asked = [(n, START + timedelta(days=9), ticker) for n, ticker in enumerate(tickers)]
+    lookups = frame(spark, asked, TABLES["ticker_lookups"])
+    answers = answer_lookups(lookups, bars, load_bundle(spark, f"{folder}/bundle"), output)
+    assert_same_rows(answers, answer_lookups(lookups, bars, models["bundle"], f"{output}/unsaved"))
+    outcomes = set(answers.select("status", "signal").collect())
+    assert outcomes == {("ready", "UP"), ("ready", "DOWN"), ("no_data", None)}
 
 
 def test_the_logistic_fit_reaches_its_minimum(experiment, training):
@@ -134,20 +172,40 @@ def test_a_seeded_fit_ignores_the_layout_of_its_input(spark, experiment, trainin
 
 @pytest.mark.parametrize("name", ["decision_tree", "random_forest"])
 def test_a_seeded_fit_ignores_the_number_of_cores(spark, large_holdout, monkeypatch, name):
-    experiment, full, scores = large_holdout[0], CLASSIFIERS[name], []
+    full, scores = CLASSIFIERS[name], []
     shallow = replace(full, build=lambda *size: full.build(*size).setMaxDepth(4))
     for cores in (1, 64):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        scores.append(experiment.training_set().fit(shallow).score(experiment.test))
+        scores.append(large_holdout.training_set().fit(shallow).score(large_holdout.test))
     assert_same_rows(*scores)
 
 
-def test_only_tree_models_have_importances(spark, training):
-    boosted = training.fit(shortened("gradient_boosting"))
-    ranked = records(native_importances(spark, boosted), "rank")
-    assert ranked[0]["feature"] == "ret" and sorted(column(ranked, "slot")) == list(range(1, 16))
-    assert column(ranked, "importance").sum() == pytest.approx(1)
-    assert native_importances(spark, training.fit(LOGISTIC)).count() == 0
+def test_only_tree_models_have_importances(spark, large_holdout, benchmark, output):
+    folder, models = benchmark
+    rows = records(rank_bundle_features(spark, folder, output), "rank")
+    strongest = records(best_features(feature_statistics(clip(large_holdout.train)), 5))
+    assert set(column(rows, "model")) == set(CLASSIFIERS) - {"logistic", "linear_svm", "mlp"}
+    for name in set(column(rows, "model")):
+        ranked = [row for row in rows if row["model"] == name]
+        shares = dict(zip(column(ranked, "feature"), column(ranked, "importance")))
+        unsaved = dict(zip(models[name].features, models[name].fitted.featureImportances))
+        assert ranked[0]["feature"] == "ret" and sorted(column(ranked, "slot")) == [*range(1, 16)]
+        assert shares == pytest.approx(unsaved) and sum(shares.values()) == pytest.approx(1)
+        assert set(column(ranked, "is_best")) == {models[name] is models["bundle"]}
+        if name in ("decision_tree", "gradient_boosting"):
+            assert sum(shares[row["feature"]] for row in strongest) > 0.4
+
+
+def test_tables_prepared_from_files_equal_those_of_the_same_stored_bars(spark, tmp_path, output):
+    walks = [random_walk(f"s{n}", 70, seed=n, dirt=0.01) for n in range(3)]
+    files = {f"s{n}.us.txt": csv_text(walk) for n, walk in enumerate(walks)} | {"bad.txt": "Date"}
+    from_files = jobs.prepare_folder_tables(spark, write_tree(tmp_path / "in", files), output)
+    from_bars = jobs.prepare_tables(stored(spark, sum(walks, [])), f"{output}/stored")
+    bar_id = "70 * int(substr(symbol, 2)) + line_no AS bar_id"
+    assert_same_rows(from_files.selectExpr(bar_id, *from_bars.columns[1:]), from_bars)
+
+    one_row = write_tree(tmp_path / "one", {"a.us.txt": csv_text(random_walk("a", 20, seed=1))})
+    assert jobs.prepare_folder_tables(spark, one_row, output).count() == 0
 
 
 def test_one_label_gives_a_constant_model_that_replaces_the_saved_one(spark, experiment, output):
