@@ -5,6 +5,18 @@ import pytest
 from barcast.llm.frames import BROADCAST_SETTING
 
 
+@pytest.fixture(scope="package", autouse=True)
+def few_tasks(spark):
+    """Three partitions exercise every shuffle, at less cost than one per core."""
+    names = ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism")
+    usual = spark.conf.get(names[0])
+    for name in names:
+        spark.conf.set(name, "3")
+    yield
+    spark.conf.set(names[0], usual)
+    spark.conf.unset(names[1])
+
+
 @pytest.fixture
 def no_broadcasts(spark, tiny_slices):
     """Join as on a huge corpus: by shuffles, with salt on every frequent key."""
