@@ -17,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import attach, pack, row_key, text_or_empty, unpack
+from barcast.llm.frames import (
+    attach,
+    keep_arrow_batches_small,
+    pack,
+    row_key,
+    text_or_empty,
+    unpack,
+)
 from barcast.llm.simhash import HammingIndex, WindowHasher
 from barcast.llm.words import Words, blocks, plain_words, ranges, run_starts, shingle_hashes
 from barcast.sources.scratch import materialize
@@ -63,6 +70,7 @@ def find_leaks(
     once, under their smallest id. A null or blank text, or an empty benchmark, gives no leaks. Ids
     may be null, and repeated rows get equal results.
     """
+    keep_arrow_batches_small(docs.sparkSession)
     texts = docs.select(
         row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text")
     )

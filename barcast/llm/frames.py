@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.skew import salted_join
@@ -10,6 +10,17 @@ from barcast.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.barcast.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 2 << 20
+
+
+def keep_arrow_batches_small(spark: SparkSession) -> None:
+    """Send text to Python a little at a time: JVM and worker each hold several copies of a batch.
+
+    Results are not affected, and a value chosen by the user is left alone.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
 def text_or_empty(name: str) -> Column:

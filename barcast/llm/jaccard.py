@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.components import connected_components
-from barcast.llm.frames import attach, pack, row_key, text_or_empty, unpack
+from barcast.llm.frames import (
+    attach,
+    keep_arrow_batches_small,
+    pack,
+    row_key,
+    text_or_empty,
+    unpack,
+)
 from barcast.llm.prefix_groups import link_sets
 from barcast.llm.words import blocks, run_starts, shingle_hashes, written_words
 from barcast.session import shuffle_partitions
@@ -95,6 +102,7 @@ def drop_near_duplicates(
 
 def _classify(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str) -> DataFrame:
     """For every row: ``key``, ``size``, ``n_links`` and the key of its component's ``leader``."""
+    keep_arrow_batches_small(docs.sparkSession)
     texts = docs.select(
         row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text")
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import text_or_empty
+from barcast.llm.frames import keep_arrow_batches_small, text_or_empty
 from barcast.llm.words import Words, blocks, run_starts
 from barcast.sources.scratch import materialize
 
@@ -108,6 +108,7 @@ def fit_ordinal(
     twice takes its highest grade, and an id that several documents have gives one example. With a
     single grade the model always predicts that one, and with none it predicts null.
     """
+    keep_arrow_batches_small(docs.sparkSession)
     examples = materialize(_examples(docs, ratings, featurize, settings))
     tally = dict(examples.groupBy("grade").count().collect())
     grades = sorted(tally)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import pack, text_or_empty, unpack
+from barcast.llm.frames import keep_arrow_batches_small, pack, text_or_empty, unpack
 from barcast.llm.ordinal import FitSettings, OrdinalModel, fit_ordinal
 from barcast.llm.words import Words, run_starts, scramble, shingle_hashes, written_words
 
@@ -64,6 +64,7 @@ def grade_quality(
     results. A null or blank text has null figures and is not kept. A model that saw no ratings
     gives null figures and rejects no other text.
     """
+    keep_arrow_batches_small(docs.sparkSession)
     text, score = text_or_empty(text_col), F.col("score")
     scored = pack(docs, score=model.score(text, style_features), rated=text.rlike(r"\S"))
     tail = model.tail_probability(score, min_grade)

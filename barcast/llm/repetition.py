@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import pack, text_or_empty, unpack
+from barcast.llm.frames import keep_arrow_batches_small, pack, text_or_empty, unpack
 from barcast.llm.words import Words, blocks, run_starts, scramble, written_words
 
 _COUNTS = ("n_words", "word_chars", "n_repeat_words", "repeat_chars", "n_repeats", "longest_repeat")
@@ -45,6 +45,7 @@ def limit_repetition(
         parts = [_measure(written_words(block), min_repeat_words) for block in blocks(texts)]
         return pa.concat_arrays(parts)
 
+    keep_arrow_batches_small(docs.sparkSession)
     found = F.col("found")
     covered = F.coalesce(F.try_divide(found.repeat_chars, found.word_chars), F.lit(0.0))
     return unpack(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from barcast.llm.frames import attach, text_or_empty
+from barcast.llm.frames import attach, keep_arrow_batches_small, text_or_empty
 from barcast.llm.words import blocks
 from barcast.sources.scratch import materialize
 
@@ -51,6 +51,7 @@ def count_tokens(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be positive and no more than chunk_chars")
+    keep_arrow_batches_small(docs.sparkSession)
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     model = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.frames import attach, pack, text_or_empty, unpack
+from barcast.llm.frames import attach, keep_arrow_batches_small, pack, text_or_empty, unpack
 from barcast.llm.ordinal import FitSettings, OrdinalModel, fit_ordinal
 from barcast.llm.words import Words, plain_words, scramble
 
@@ -71,6 +71,7 @@ def score_toxicity(
     row is scored by itself and without a shuffle, so repeated rows get equal results. A null or
     blank text, or a model that saw no ratings, gives null figures and is not toxic.
     """
+    keep_arrow_batches_small(docs.sparkSession)
     text, score = text_or_empty(text_col), F.col("score")
     scored = pack(docs, score=model.score(text, vocabulary_features), rated=text.rlike(r"\S"))
     probability = F.when(F.col("rated"), model.tail_probability(score, toxic_from))

@@ -118,6 +118,14 @@ def test_models_of_one_grade_or_none(spark, ratings, grade):
     assert (scored.expected_severity, scored.toxic) == (grade, grade is not None)
 
 
+def test_without_a_usable_feature_the_model_predicts_the_shares_of_the_grades(spark):
+    docs = documents(spark, ["one", "two", None, ""])
+    model = fit_severity(docs, frame(spark, [(0, 0), (1, 0), (2, 1), (3, 4)], RATINGS))
+    scored = score_toxicity(docs, model, toxic_from=2).first()
+    assert model.buckets == []
+    assert (scored.expected_severity, scored.toxic_probability) == pytest.approx((1.25, 0.25), 0.01)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     model = fit_severity(docs, frame(spark, [(0, 1)], RATINGS))
