@@ -6,7 +6,7 @@ above the lowest has a threshold, and ``P(grade or higher) = sigmoid(score - thr
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -24,6 +24,7 @@ Featurizer = Callable[[pa.Array], tuple[Words, list[np.ndarray]]]
 
 _BUCKET_BITS = 24
 _MIN_EXAMPLES_PER_FEATURE = 3
+_EXAMPLES_PER_BLOCK = 1024
 _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-6
 
@@ -117,10 +118,8 @@ def fit_ordinal(
 
     buckets, scales = _screen(examples, tally, settings.max_features)
     table = _restrict(examples, buckets, scales).toArrow().sort_by("doc_id")
-    slots, values = (table[name].combine_chunks() for name in ("slots", "values"))
-    features = np.zeros((len(table), len(buckets)), np.float32)
-    features[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = values.flatten()
     ranks = np.searchsorted(grades, table["grade"].to_numpy())
+    features = _DenseBlocks(table, len(buckets))
     thresholds, weights = fit_cumulative_link(features, ranks, settings.penalty)
     return OrdinalModel(grades, thresholds.tolist(), buckets.tolist(), (weights * scales).tolist())
 
@@ -222,23 +221,39 @@ def _restrict(examples: DataFrame, buckets: np.ndarray, scales: np.ndarray) -> D
     return examples.mapInArrow(keep_chosen, examples.withColumnRenamed("buckets", "slots").schema)
 
 
+@dataclass(frozen=True)
+class _DenseBlocks:
+    """Sparse examples (slots, values) that are spread out only a block of rows at a time."""
+
+    examples: pa.Table
+    width: int
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        for batch in self.examples.to_batches(_EXAMPLES_PER_BLOCK):
+            rows, slots = batch["slots"].value_parent_indices(), batch["slots"].flatten()
+            block = np.zeros((len(batch), self.width), np.float32)
+            block[rows.to_numpy(), slots.to_numpy()] = batch["values"].flatten()
+            yield block
+
+
 def fit_cumulative_link(
-    features: np.ndarray, ranks: np.ndarray, penalty: float
+    features: Iterable[np.ndarray], ranks: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The thresholds and weights of the highest penalized likelihood, by Newton's method.
 
+    ``features`` are consecutive blocks of the rows of a matrix, which are read many times.
     ``ranks`` are the rows' grades, numbered from 0 without gaps. The likelihood of a grade is the
     product of three factors: the score is above its lower threshold, it is below its upper one,
     and ``1 - exp(-gap)`` for the gap between the two. The last factor keeps thresholds in order.
     """
-    n_cuts, n_features = ranks.max(), features.shape[1]
+    n_cuts, n_features = ranks.max(), next(iter(features)).shape[1]
     # For each row and threshold: 1 if the score belongs above it, -1 if below, 0 if it is not near.
     sides = (np.eye(n_cuts + 1, n_cuts, -1) - np.eye(n_cuts + 1, n_cuts))[ranks]
     near, n_between = sides != 0, np.bincount(ranks)[1:-1]
     differencing = np.diff(np.eye(n_cuts), axis=0)
 
     def margins(point: np.ndarray) -> np.ndarray:
-        scores = features @ point[n_cuts:].astype(features.dtype)
+        scores = np.concatenate([block @ point[n_cuts:].astype(block.dtype) for block in features])
         return sides * (scores[:, None] - point[:n_cuts])
 
     def loss(point: np.ndarray) -> float:
@@ -250,16 +265,20 @@ def fit_cumulative_link(
 
     def newton_step(point: np.ndarray) -> np.ndarray:
         wrong = near * (0.5 - 0.5 * np.tanh(margins(point) / 2))
-        slopes, curves = (x.astype(features.dtype) for x in (sides * wrong, wrong * (1 - wrong)))
+        slopes, curves = sides * wrong, wrong * (1 - wrong)
+        by_weight, among_weights = penalty * point[n_cuts:], penalty * np.eye(n_features)
+        mixed, rows = np.zeros((n_cuts, n_features)), slice(0)
+        for block in features:
+            rows = slice(rows.stop, rows.stop + len(block))
+            slope, curve = slopes[rows].astype(block.dtype), curves[rows].astype(block.dtype)
+            weighted = block * np.sqrt(curve.sum(axis=1))[:, None]
+            by_weight -= slope.sum(axis=1) @ block
+            mixed -= curve.T @ block
+            among_weights += weighted.T @ weighted
         push = 1 / np.expm1(np.diff(point[:n_cuts]))
         by_threshold = slopes.sum(axis=0) - (n_between * push) @ differencing
-        by_weight = penalty * point[n_cuts:] - slopes.sum(axis=1) @ features
         barrier = differencing.T * (n_between * push * (1 + push)) @ differencing
-        weighted, mixed = features * np.sqrt(curves.sum(axis=1))[:, None], -curves.T @ features
-        hessian = [
-            [np.diag(curves.sum(axis=0)) + barrier, mixed],
-            [mixed.T, weighted.T @ weighted + penalty * np.eye(n_features)],
-        ]
+        hessian = [[np.diag(curves.sum(axis=0)) + barrier, mixed], [mixed.T, among_weights]]
         return -np.linalg.solve(np.block(hessian), np.concatenate([by_threshold, by_weight]))
 
     point = np.concatenate([np.arange(n_cuts), np.zeros(n_features)])

@@ -52,7 +52,7 @@ def test_the_fit_recovers_the_model_that_drew_the_grades():
     draw = np.random.default_rng(0)
     features, weights, cuts = draw.normal(size=(40_000, 3)), [1.5, -2, 0], [-1, 0.2, 0.5, 3]
     ranks = np.searchsorted(cuts, features @ weights + draw.logistic(size=len(features)))
-    fitted = fit_cumulative_link(features, ranks, penalty=0.01)
+    fitted = fit_cumulative_link(np.array_split(features, 7), ranks, penalty=0.01)
     np.testing.assert_allclose(np.concatenate(fitted), cuts + weights, atol=0.06)
 
 
