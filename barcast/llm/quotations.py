@@ -46,28 +46,32 @@ def link_replies(
         F.col(turn_col).cast("long").alias("turn"),
         F.xxhash64(role_col, text).alias("digest"),
     )
-    distinct = messages.select(
-        key.alias("message"), F.col(role_col).alias("role"), text.alias("text")
-    ).distinct()
-    parsed = materialize(_parse_levels(distinct))
-
     own_text = F.array_join(F.filter("blocks", lambda block: block.depth == 0).text, "\n")
-    slot = F.struct("message.thread", "message.turn")
-    ordered = attach(
-        parsed.select("message", slot.alias("slot")), _previous_turns(parsed), ["slot"], "message"
+    named = messages.select(key.alias("message"), F.col(role_col).alias("role"), text.alias("text"))
+    # Quoted text shrinks to its hashes where it is read, and is never shuffled or stored.
+    parsed = materialize(
+        _parse_levels(named)
+        .select(
+            "message",
+            "role",
+            F.array_max("blocks.depth").alias("quote_depth"),
+            F.btrim(own_text, F.lit(" \t\n")).alias("body"),
+            F.flatten(F.transform("blocks", _hashed_sentences)).alias("sentences"),
+        )
+        .dropDuplicates(["message"])
     )
-    return (
-        parsed.join(ordered, "message")
+
+    slots = parsed.select("message", F.struct("message.thread", "message.turn").alias("slot"))
+    parents = (
+        attach(slots, _previous_turns(parsed), ["slot"], "message")
         .join(_quoted_parents(parsed), "message", "left")
         .select(
             "message",
             F.coalesce("quoted", "previous").alias("parent"),
             F.col("quoted").isNotNull().alias("by_quote"),
-            "role",
-            F.array_max("blocks.depth").alias("quote_depth"),
-            F.btrim(own_text, F.lit(" \t\n")).alias("body"),
         )
     )
+    return parents.join(parsed.drop("sentences"), "message")
 
 
 def build_conversations(replies: DataFrame, max_turns: int = 128) -> DataFrame:
@@ -129,20 +133,24 @@ def _parse_levels(messages: DataFrame) -> DataFrame:
     )
 
 
+def _hashed_sentences(block: Column) -> Column:
+    """The (depth, hash, length) of each sentence of a block, in lower case without punctuation."""
+
+    def normalize(sentence: Column) -> Column:
+        return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+    def describe(sentence: Column) -> Column:
+        measures = F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("length")
+        return F.struct(block.depth.alias("depth"), *measures)
+
+    sentences = F.transform(F.split(F.lower(block.text), _SENTENCE_BREAK), normalize)
+    return F.transform(F.array_remove(sentences, ""), describe)
+
+
 def _quoted_parents(parsed: DataFrame) -> DataFrame:
     """(message, quoted) for the messages whose quotes lead to an earlier message."""
-    normalized = F.trim(F.regexp_replace(F.lower("sentence"), r"[^\p{L}\p{M}\p{N}]+", " "))
-    passages = materialize(
-        parsed.select("message", F.inline("blocks"))
-        .select("message", "depth", F.explode(F.split("text", _SENTENCE_BREAK)).alias("sentence"))
-        .withColumn("sentence", normalized)
-        .select(
-            "message",
-            "depth",
-            F.struct("message.thread", F.xxhash64("sentence").alias("hash")).alias("passage"),
-            F.length("sentence").alias("length"),
-        )
-    ).where("length > 0")
+    passages = parsed.select("message", F.inline("sentences"))
+    passages = passages.withColumn("passage", F.struct("message.thread", "hash"))
     originals = (
         passages.where("depth = 0")
         .groupBy("passage")
