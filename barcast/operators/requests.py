@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ _SPACE = r"[ \t\r\n]*+"
 _NUMBER = rf"{_SPACE}-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+{_SPACE}"
 _LIST = rf"\[(?:{_NUMBER}(?:,{_NUMBER})*+|{_SPACE})\]"
 _PLAIN_BODY = _SPACE.join([r"\A", r"\{", '"features"', ":", _LIST, r"\}", r"\z"])
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[][{}])', re.DOTALL)
+# The body and its members. What lies deeper is never part of a feature vector.
+_LEVELS_READ = 2
 
 
 def _plain_list(payload: Column) -> Column:
@@ -26,6 +30,28 @@ def _refuse_constant(token: str) -> None:
     raise ValueError(f"{token} is not JSON")
 
 
+def _decode_at_any_depth(decoder: json.JSONDecoder, payload: str) -> object:
+    """Decode a body, also one that nests too deep for a recursive decoder.
+
+    There, each inner list or object is checked as it closes, and then stands as null in its parent.
+    """
+    try:
+        return decoder.decode(payload)
+    except RecursionError:
+        levels = [[]]
+    for token in _STRING_OR_BRACKET.split(payload):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 1:
+            closed = "".join(levels.pop())
+            decoder.decode(closed)
+            levels[-1].append(closed if len(levels) <= _LEVELS_READ else " null ")
+    if len(levels) > 1:
+        raise ValueError("a list or object is never closed")
+    return decoder.decode("".join(levels[0]))
+
+
 def _feature_lists(payloads: pa.Array) -> pa.Array:
     """Each body's list of finite numbers, or null.
 
@@ -36,8 +62,8 @@ def _feature_lists(payloads: pa.Array) -> pa.Array:
 
     def numbers(payload: str) -> list[float] | None:
         try:
-            values = decoder.decode(payload)["features"]
-        except (KeyError, RecursionError, TypeError, ValueError):
+            values = _decode_at_any_depth(decoder, payload)["features"]
+        except (KeyError, TypeError, ValueError):
             return None
         if isinstance(values, list) and all(type(v) is float and math.isfinite(v) for v in values):
             return values
@@ -52,9 +78,9 @@ def parse_payloads(requests: DataFrame, width: int = SELECTED_FEATURES) -> DataF
     """Replace ``payload`` by ``status``, ``n_values`` and, if the status is 'ok', ``features``.
 
     A body must be one strict JSON object whose member "features" lists ``width`` finite numbers.
-    Another count is 'wrong_length', and anything else 'malformed', as is a body that nests more
-    than some thousand levels deep. Works on streams too. Bodies without other members are read by
-    built-in functions; only the rest reach Python.
+    Another count is 'wrong_length', and anything else 'malformed'. Other members may nest to any
+    depth. Works on streams too. Bodies without other members are read by built-in functions; only
+    the rest reach Python.
     """
     payload, is_plain = F.try_validate_utf8("payload"), F.col("_is_plain")
     unusual = F.arrow_udf(_feature_lists, "array<double>")(F.when(~is_plain, payload))

@@ -57,6 +57,19 @@ def test_only_strict_json_with_finite_numbers_is_well_formed(spark):
     assert parsed == expected + [("malformed", None, None)] * len(MALFORMED)
 
 
+def test_other_members_may_nest_to_any_depth_but_must_be_json(spark):
+    def body(core, features="[1, 2]"):
+        deep = '[{"a": ' * 30_000 + core + "}]" * 30_000
+        return f'{{"deep": {deep}, "features": {features}}}'
+
+    good = [body("1"), body(r'"]}\"[\\"'), body('{"features": [3, 4]}')]
+    bad = [body(core) for core in ("NaN", "[1,]", "[}", "1[]", "{[]: 1}", '"open', "[", "1]")]
+    bad += [body("1", "[1, [2]]"), body("1") + "]", body("1") + "[", body("1")[:-1]]
+    bodies = frame(spark, enumerate([*good, *bad]), "id int, payload string")
+    parsed = [(row["status"], row["features"]) for row in records(parse_payloads(bodies, 2), "id")]
+    assert parsed == [("ok", [1, 2])] * len(good) + [("malformed", None)] * len(bad)
+
+
 def test_plain_bodies_never_reach_python(spark, monkeypatch):
     def refuse(payloads: pa.Array) -> pa.Array:
         if payloads.null_count < len(payloads):
