@@ -51,6 +51,17 @@ def measure_groups(
     return GroupSizes(total, share, is_skewed=largest > max(share, small), spread=spread)
 
 
+def is_within(stored: DataFrame, most_bytes: int) -> bool:
+    """Whether a materialized table takes at most so many bytes, both as files and as JSON.
+
+    The size of the files is known without a job, so a large table is never read to be measured.
+    """
+    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes() > most_bytes:
+        return False
+    text_bytes = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
+    return (text_bytes or 0) <= most_bytes
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
@@ -59,8 +70,7 @@ def join_per_key(
     That table is measured, and broadcast if it is small, which spares ``rows`` their shuffle.
     """
     per_key = materialize(per_key)
-    text_bytes = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
-    if (text_bytes or 0) <= _BROADCAST_BYTES:
+    if is_within(per_key, _BROADCAST_BYTES):
         return rows.join(F.broadcast(per_key), list(keys), how)
     return salted_join(rows, per_key, keys, row_id, how)
 

@@ -15,6 +15,7 @@ skipped when no series is long, and either way the rows themselves are shuffled
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -127,15 +128,16 @@ def keys_at(
 ) -> list[Column]:
     """Exact order statistics: the sort keys, as struct literals, found at some positions.
 
-    ``positions_for`` maps the row count to the wanted positions. Only the slices that hold them
-    are sorted. A position beyond the last row gives a struct of nulls.
+    ``positions_for`` maps the row count to the wanted positions. Only the cells that hold them are
+    shuffled and sorted. A position beyond the last row gives a struct of nulls.
     """
-    slices = slice_series(rows.select(*order), Series((), tuple(order)))
-    positions = list(positions_for(slices.sizes.total))
-    holders = [position // slices.sizes.share for position in positions]
-    nearby = slices.rows.where(F.col(_SLICE).isNull() | F.col(_SLICE).isin(holders))
+    sizes = measure_groups(rows, ())
+    positions = list(positions_for(sizes.total))
+    nearby = _cells_holding(rows.select(*order), Series((), tuple(order)), sizes, positions)
+    in_cell = F.row_number().over(Window.partitionBy("_start").orderBy(*order)) - 1
+    numbered = nearby.withColumn(POSITION, F.col("_start") + in_cell)
     # Keys travel as text, which keeps times clear of Python's time zone handling.
-    found = slices.own(nearby).where(F.col(POSITION).isin(positions))
+    found = numbered.where(F.col(POSITION).isin(positions))
     found = found.select(POSITION, *(F.col(name).cast("string") for name in order))
     keys = {row[POSITION]: row.asDict() for row in found.collect()}
 
@@ -145,6 +147,23 @@ def keys_at(
     return [literal(keys.get(position, {})) for position in positions]
 
 
+def _cells_holding(
+    rows: DataFrame, series: Series, sizes: GroupSizes, positions: Sequence[int]
+) -> DataFrame:
+    """The rows of a single series that share a cell with a position, and that cell's ``_start``."""
+    if not sizes.is_skewed:
+        return rows.selectExpr("*", "0L AS _start")
+    located = _with_cell(rows, series, _sample_marks(rows, series, sizes))
+    # There is a cell per mark, and the marks are bounded.
+    counted = located.groupBy("_cell").count().toArrow().sort_by("_cell")
+    cells, counts = (column.to_numpy() for column in counted.columns)
+    starts = np.cumsum(counts) - counts
+    holders = np.unique(starts.searchsorted(positions, "right") - 1)
+    start_of = ", ".join(f"{cells[no]}, {starts[no]}L" for no in holders)
+    start = f"try_element_at(CAST(map({start_of}) AS map<int, bigint>), _cell) AS _start"
+    return located.selectExpr(*series.order, start).where("_start IS NOT NULL")
+
+
 def _route(
     rows: DataFrame, series: Series, sizes: GroupSizes, before: int, after: int
 ) -> DataFrame:

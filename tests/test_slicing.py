@@ -5,9 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barcast.operators import slicing
-from barcast.operators.skew import measure_groups, salted_join
+from barcast.operators.skew import is_within, measure_groups, salted_join
 from barcast.operators.slicing import POSITION, keys_at, slice_series, with_position
 from barcast.schemas import Series
+from barcast.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.samples import frame
 
@@ -81,6 +82,16 @@ def test_text_sorts_by_code_point(spark, either_layout):
     assert [key.name for key in spark.range(1).select(*found).first()] == [*names, None]
 
 
+def test_a_cut_sorts_only_a_small_part_of_a_slice(spark, tiny_slices):
+    rows, positions = spark.range(100_000).selectExpr("-id AS place"), [0, 80_000, 99_999, 100_000]
+    sizes = measure_groups(rows, ())
+    nearby = slicing._cells_holding(rows, Series((), ("place",)), sizes, [80_000])
+    assert 0 < nearby.count() < sizes.share / 4
+    found = spark.range(1).select(*keys_at(rows, ["place"], lambda n: positions)).first()
+    assert [key.place for key in found] == [-99_999, -19_999, 0, None]
+    assert keys_at(rows, ["place"], lambda n: []) == []
+
+
 def test_empty_input_has_no_positions(skewed):
     assert not measure_groups(skewed.limit(0), ["key"]).is_skewed
     assert with_position(skewed.where("id < 0"), Series((), ("id",)), "position").count() == 0
@@ -92,3 +103,10 @@ def test_salted_join_equals_a_plain_join(skewed, how):
     per_key = skewed.where("key != '5'").groupBy("key").agg(F.min("id").alias("first_id"))
     assert measure_groups(rows, ["key"]).is_skewed
     assert_same_rows(salted_join(rows, per_key, ["key"], "id", how), rows.join(per_key, "key", how))
+
+
+def test_only_a_table_with_small_files_is_read_to_be_measured(spark, monkeypatch):
+    packed = materialize(spark.range(100).selectExpr("repeat('a', 10000) AS text"))
+    assert is_within(packed, 1_100_000) and not is_within(packed, 900_000)
+    monkeypatch.setattr(type(packed), "agg", None)
+    assert not is_within(packed, 1_000)
