@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators.skew import salted_join
+from barcast.operators.skew import is_within, salted_join
 from barcast.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.barcast.llm.broadcastBytes"
@@ -51,8 +51,7 @@ def unpack(rows: DataFrame, **results: Column) -> DataFrame:
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a materialized table against the broadcast limit."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    text_bytes = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
-    return (text_bytes or 0) <= limit
+    return is_within(stored, limit)
 
 
 def attach(
