@@ -18,13 +18,15 @@ from barcast.sources.scratch import materialize
 class Experiment:
     """Train and test rows with raw features, and the preprocessing learnt from the train rows.
 
-    ``key`` identifies a row and lays the series end to end.
+    ``key`` identifies a row and lays the series end to end. ``label_counts`` are those of the train
+    rows, if the preprocessing was learnt from exactly these.
     """
 
     train: DataFrame
     test: DataFrame
     key: Sequence[str]
     preprocessing: Preprocessing
+    label_counts: dict[int, int] | None
     is_chronological: bool
 
     @property
@@ -34,7 +36,7 @@ class Experiment:
 
     def training_set(self) -> TrainingSet:
         """The train rows, laid out for fitting."""
-        return training_set(self.train, self.key, self.preprocessing)
+        return training_set(self.train, self.key, self.preprocessing, self.label_counts)
 
     def folds(self) -> list[splits.Split]:
         """Expanding walk-forward folds over the train rows."""
@@ -45,10 +47,10 @@ class Experiment:
     def within(self, fold: splits.Split) -> "Experiment":
         """One fold as an experiment. A chronological fold learns its own preprocessing."""
         train, test = self.train.where(fold.train), self.train.where(fold.test)
-        learnt = self.preprocessing
+        learnt, counts = self.preprocessing, None
         if self.is_chronological:
-            learnt = fit_preprocessing(train, learnt.bounds)
-        return Experiment(train, test, self.key, learnt, self.is_chronological)
+            learnt, counts = fit_preprocessing(train, learnt.bounds)
+        return Experiment(train, test, self.key, learnt, counts, self.is_chronological)
 
 
 def by_position(
@@ -68,8 +70,8 @@ def by_position(
     dataset = materialize(dataset.select(*series.columns, "label", *FEATURES))
     (split,) = splits.splits_by_position(dataset, series.columns, splits.holdout_start)
     train = _sampled(dataset.where(split.train), series.columns, train_sample)
-    learnt = fit_preprocessing(train)
-    return Experiment(train, dataset.where(split.test), series.columns, learnt, False)
+    learnt, counts = fit_preprocessing(train)
+    return Experiment(train, dataset.where(split.test), series.columns, learnt, counts, False)
 
 
 def by_time(bars: DataFrame, train_sample: int | None = None) -> Experiment:
@@ -79,8 +81,8 @@ def by_time(bars: DataFrame, train_sample: int | None = None) -> Experiment:
     dataset = materialize(known.select(*key, *OUTCOMES, *FEATURES))
     (split,) = splits.splits_by_time(splits.start_times(dataset, splits.holdout_start))
     train = _sampled(dataset.where(split.train), key, train_sample)
-    learnt = fit_preprocessing(train, bounds=None)
-    return Experiment(train, dataset.where(split.test), key, learnt, True)
+    learnt, counts = fit_preprocessing(train, bounds=None)
+    return Experiment(train, dataset.where(split.test), key, learnt, counts, True)
 
 
 def _sampled(train: DataFrame, key: Sequence[str], n_rows: int | None) -> DataFrame:

@@ -85,14 +85,20 @@ def _fit_linear(estimator: Estimator, examples: DataFrame, width: int) -> tuple[
     return fitted.intercept, weights.tolist()
 
 
-def training_set(train: DataFrame, key: Sequence[str], preprocessing: Preprocessing) -> TrainingSet:
+def training_set(
+    train: DataFrame,
+    key: Sequence[str],
+    preprocessing: Preprocessing,
+    label_counts: dict[int, int] | None = None,
+) -> TrainingSet:
     """Checkpoint the rows in a layout that depends on their number and their ``key`` alone.
 
     MLlib draws its random numbers per partition, in row order. A fixed layout makes seeded fits
-    repeatable on any cluster, also when a lost executor's partitions are read again.
+    repeatable on any cluster, also when a lost executor's partitions are read again. Pass
+    ``label_counts`` if they are known already, which saves a pass.
     """
     checkpoint_folder(train.sparkSession)
-    label_counts = dict(train.groupBy("label").count().collect())
+    label_counts = label_counts or dict(train.groupBy("label").count().collect())
     n_rows = sum(label_counts.values())
     while_small = min(_PARTITIONS_FOR_SMALL_SETS, n_rows // _LEAST_PARTITION_ROWS)
     partitions = max(1, while_small, math.ceil(n_rows / _MOST_PARTITION_ROWS))

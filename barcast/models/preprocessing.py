@@ -34,14 +34,19 @@ def fit_preprocessing(
     bounds: tuple[float, float] | None = CLIP_BOUNDS,
     features: Sequence[str] = FEATURES,
     keep: int = SELECTED_FEATURES,
-) -> Preprocessing:
-    """Learn selection and scaling in one pass. A constant feature gets a scale of 1."""
+) -> tuple[Preprocessing, dict[int, int]]:
+    """Learn selection and scaling, and count the rows of each label that occurs, in one pass.
+
+    A constant feature gets a scale of 1.
+    """
     clamped = clip(train, features, bounds) if bounds else train
     chosen = best_features(feature_statistics(clamped, features), keep).collect()
     chosen.sort(key=lambda row: row.slot)
-    return Preprocessing(
+    counts = enumerate([chosen[0].n_down, chosen[0].n_up])
+    learnt = Preprocessing(
         features=[row.feature for row in chosen],
         means=[row.mean or 0.0 for row in chosen],
         scales=[row.deviation or 1.0 for row in chosen],
         bounds=list(bounds) if bounds else None,
     )
+    return learnt, {label: n_rows for label, n_rows in counts if n_rows}

@@ -90,6 +90,7 @@ def test_scores_need_both_labels(labelled, condition):
 
 
 def test_scaling_uses_clamped_values_and_the_population_deviation(labelled):
-    learnt = fit_preprocessing(labelled, (0.0, 4.0), ["strong", "flat"], keep=2)
+    learnt, counts = fit_preprocessing(labelled, (0.0, 4.0), ["strong", "flat"], keep=2)
+    assert counts == dict(labelled.groupBy("label").count().collect())
     assert learnt.means == pytest.approx([2.5, 0.1])
     assert learnt.scales == pytest.approx([np.std([1, 3, 2, 4]), 1])

@@ -166,6 +166,7 @@ def test_a_seeded_fit_ignores_the_layout_of_its_input(spark, experiment, trainin
     full = CLASSIFIERS["random_forest"]
     forest = replace(full, build=lambda *size: full.build(*size).setNumTrees(4))
     relaid = training_set(experiment.train.repartition(5), experiment.key, experiment.preprocessing)
+    assert relaid.label_counts == experiment.label_counts
     first, second = training.fit(forest), relaid.fit(forest)
     assert_same_rows(first.score(experiment.test), second.score(experiment.test))
 
