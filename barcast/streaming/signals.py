@@ -86,7 +86,7 @@ def _follow(
         )
         if state.exists():
             rows = rows.unionByName(state.lookup(arrivals), allowMissingColumns=True)
-        with cached(_advancing(rows)) as bars, cached(_score(bars, model)) as scored:
+        with cached(rows), cached(_advancing(rows)) as bars, cached(_score(bars, model)) as scored:
             publish(scored, batch)
             state.upsert(_next_state(scored), _BY_SYMBOL, batch=batch)
 
