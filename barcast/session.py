@@ -1,5 +1,7 @@
 """Session settings."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -25,10 +27,13 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, with a JVM set for throughput rather than short pauses."""
+    options = "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m"
+    if sys.platform == "linux":
+        options += " -XX:+UseTransparentHugePages"
     sizing = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": options,
     }
     return get_session(f"local[{cores}]", sizing | (settings or {}))
 
