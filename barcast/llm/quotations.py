@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from barcast.llm.frames import attach, text_or_empty
 from barcast.sources.scratch import materialize
 
-_QUOTE_MARKS = r"^[ \t>]*>[ \t]?"
+_MARGIN_CHARS = " \t>"
 # How mail programs introduce a quote in English, French, German and Spanish.
 _ATTRIBUTION = r"(?iU)\b(?:wrote|writes|said|a écrit|schrieb[^:]{0,100}|escribió)\s?:\s*+$"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+|\n[ \t]*+\n"
+# A stop before white space, or a blank line. The leading class rules out most positions at once.
+_SENTENCE_BREAK = r"[.!?\n](?:(?<!\n)\s++|(?<=\n)[ \t]*+\n)"
 _TURNS_PER_BUCKET = 1 << 16
 
 
@@ -29,7 +30,7 @@ def link_replies(
 
     ``turn_col`` is an integer that rises with time within a thread. A line's quote level is its
     number of leading ``>``. Quotes match sentence by sentence, whatever their case, punctuation
-    and line breaks. The parent is the earlier message of the thread that is quoted at the
+    and white space. The parent is the earlier message of the thread that is quoted at the
     shallowest level, and among those the one quoted most, where a sentence that n messages wrote
     counts 1/n and for the first of them. A message whose quotes lead nowhere, or that has none,
     answers the turn before it.
@@ -106,9 +107,13 @@ def build_conversations(replies: DataFrame, max_turns: int = 128) -> DataFrame:
 def _parse_levels(messages: DataFrame) -> DataFrame:
     """Replace ``text`` by ``blocks``: the (depth, text) of each run of lines at one quote level."""
 
-    def parse(line: Column) -> Column:
-        depth = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        text = F.regexp_replace(line, _QUOTE_MARKS, "")
+    def margin_of(line: Column) -> Column:
+        rest = F.ltrim(line, F.lit(_MARGIN_CHARS))
+        return F.left(line, F.octet_length(line) - F.octet_length(rest))
+
+    def parse(line: Column, margin: Column) -> Column:
+        depth = F.length(margin) - F.length(F.replace(margin, F.lit(">")))
+        text = F.when(margin.contains(">"), F.substr(line, F.length(margin) + 1)).otherwise(line)
         return F.struct(depth.alias("depth"), text.alias("text"))
 
     def is_content(line: Column, no: Column) -> Column:
@@ -125,8 +130,10 @@ def _parse_levels(messages: DataFrame) -> DataFrame:
         return F.struct(F.get("lines", start).depth.alias("depth"), text.alias("text"))
 
     blocks = F.transform(F.slice("edges", 2, F.size("edges")), block)
+    unix_text = F.replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     return (
-        messages.withColumn("lines", F.transform(F.split("text", r"\r\n?|\n"), parse))
+        messages.withColumn("lines", F.split(unix_text, "\n"))
+        .withColumn("lines", F.zip_with("lines", F.transform("lines", margin_of), parse))
         .withColumn("lines", F.filter("lines", is_content))
         .withColumn("edges", F.filter(F.sequence(F.lit(0), F.size("lines")), is_edge))
         .select("message", "role", blocks.alias("blocks"))
@@ -134,10 +141,11 @@ def _parse_levels(messages: DataFrame) -> DataFrame:
 
 
 def _hashed_sentences(block: Column) -> Column:
-    """The (depth, hash, length) of each sentence of a block, in lower case without punctuation."""
+    """The (depth, hash, length) of each sentence of a block, by its lowered letters and digits."""
 
     def normalize(sentence: Column) -> Column:
-        return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{M}\p{N}]+", " "))
+        # Without the spaces, the costly pattern matches a few times a sentence, not at every word.
+        return F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[^\p{L}\p{M}\p{N}]", "")
 
     def describe(sentence: Column) -> Column:
         measures = F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("length")

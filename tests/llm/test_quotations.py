@@ -44,6 +44,17 @@ def test_a_thread_with_nested_partial_and_rewrapped_quotes(spark, either_join):
     assert "Python" not in plan(replies) + plan(conversations)
 
 
+def test_a_quote_that_is_wrapped_where_the_original_has_no_space_still_links(spark):
+    bodies = ["五月はどの道が良いですか", "\t Not > quoted.", "\t>五月はどの\r> 道が良いですか\r湖"]
+    rows = [(1, no, "user", body) for no, body in enumerate(bodies)]
+    replies = link_replies(messages(spark, rows)).orderBy("message")
+    assert replies.select("parent.turn", "by_quote", "quote_depth", "body").collect() == [
+        (None, False, 0, bodies[0]),
+        (0, False, 0, "Not > quoted."),
+        (0, True, 1, "湖"),
+    ]
+
+
 def test_a_random_tree_is_recovered_from_its_quotes(spark):
     draw, written, chains = random.Random(0), {0: text(0, 8)}, [[0]]
     for no in range(1, 120):
