@@ -75,6 +75,7 @@ CLASSIFIERS = {
             stepSize=0.1,
             maxBins=255,
             minInstancesPerNode=20,
-        )
+        ),
+        solver=fit_boosted,
     ),
 }

@@ -29,3 +29,10 @@ def test_partitions_and_checkpoints_change_no_tree(spark, monkeypatch):
 def test_a_setting_that_the_solver_cannot_follow_is_refused(spark):
     with pytest.raises(ValueError, match="subsamplingRate"):
         planted(spark, 50).fit(with_settings("boosted_deep", subsamplingRate=0.5))
+
+
+def test_light_trees_equal_mllibs(spark):
+    training, light = planted(spark), with_settings("boosted_light", maxIter=3)
+    ours, theirs = training.fit(light), training.fit(replace(light, solver=None))
+    assert light.solver is boosting.fit_boosted
+    np.testing.assert_allclose(margins(ours, training), margins(theirs, training), atol=1e-6)
