@@ -8,6 +8,7 @@ from pyspark.ml import classification as mllib
 
 from barcast.models.boosting import fit_boosted
 from barcast.models.examples import Examples
+from barcast.models.forest import fit_forest
 from barcast.schemas import SEED
 
 
@@ -53,9 +54,9 @@ CLASSIFIERS = {
             numTrees=120,
             maxDepth=10,
             featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
         ),
         balanced=True,
+        solver=fit_forest,
     ),
     "gradient_boosting": Classifier(
         _trees(mllib.GBTClassifier, maxIter=100, maxDepth=3, stepSize=0.1)
