@@ -9,6 +9,7 @@ from pyspark.ml import classification as mllib
 from barcast.models.boosting import fit_boosted
 from barcast.models.examples import Examples
 from barcast.models.forest import fit_forest
+from barcast.models.network import fit_network
 from barcast.schemas import SEED
 
 
@@ -62,8 +63,7 @@ CLASSIFIERS = {
         _trees(mllib.GBTClassifier, maxIter=100, maxDepth=3, stepSize=0.1)
     ),
     "linear_svm": Classifier(_linear(mllib.LinearSVC, maxIter=1000, tol=1e-4), scaled=True),
-    # The tolerance applies to the gain of the last 20 iterations together.
-    "mlp": Classifier(_network(64, 32, maxIter=200, tol=1e-4), scaled=True),
+    "mlp": Classifier(_network(64, 32, maxIter=200, tol=1e-4), scaled=True, solver=fit_network),
     "boosted_deep": Classifier(
         _trees(mllib.GBTClassifier, maxIter=200, maxDepth=6, stepSize=0.05, maxBins=256),
         solver=fit_boosted,
