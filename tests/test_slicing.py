@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barcast.operators import slicing
-from barcast.operators.skew import is_within, measure_groups, salted_join
+from barcast.operators.skew import TASK_ROWS_SETTING, is_within, measure_groups, salted_join
 from barcast.operators.slicing import POSITION, keys_at, slice_series, with_position
 from barcast.schemas import Series
 from barcast.sources.scratch import materialize
@@ -25,6 +25,17 @@ def skewed(spark):
     )
 
 
+@pytest.fixture
+def small_tasks(spark, tiny_slices):
+    spark.conf.set(TASK_ROWS_SETTING, "1000")
+    yield
+    spark.conf.unset(TASK_ROWS_SETTING)
+
+
+def largest_task(rows):
+    return rows.rdd.glom().map(len).max()
+
+
 def test_an_even_table_is_not_split(skewed):
     slices = slice_series(skewed.where("key != 'hot'"), BY_KEY)
     assert slices.partition == ("key",)
@@ -110,3 +121,10 @@ def test_only_a_table_with_small_files_is_read_to_be_measured(spark, monkeypatch
     assert is_within(packed, 1_100_000) and not is_within(packed, 900_000)
     monkeypatch.setattr(type(packed), "agg", None)
     assert not is_within(packed, 1_000)
+
+
+def test_a_large_join_gets_more_tasks_rather_than_larger_ones(skewed, small_tasks):
+    per_key = skewed.groupBy("key").agg(F.min("id").alias("first_id")).hint("merge")
+    joined = salted_join(skewed, per_key, ["key"], "id")
+    assert largest_task(joined) < 3000
+    assert_same_rows(joined, skewed.join(per_key, "key"))
