@@ -60,7 +60,7 @@ CLASSIFIERS = {
         solver=fit_forest,
     ),
     "gradient_boosting": Classifier(
-        _trees(mllib.GBTClassifier, maxIter=100, maxDepth=3, stepSize=0.1)
+        _trees(mllib.GBTClassifier, maxIter=100, maxDepth=3, stepSize=0.1), solver=fit_boosted
     ),
     "linear_svm": Classifier(_linear(mllib.LinearSVC, maxIter=1000, tol=1e-4), scaled=True),
     "mlp": Classifier(_network(64, 32, maxIter=200, tol=1e-4), scaled=True, solver=fit_network),

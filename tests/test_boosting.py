@@ -36,3 +36,12 @@ def test_light_trees_equal_mllibs(spark):
     ours, theirs = training.fit(light), training.fit(replace(light, solver=None))
     assert light.solver is boosting.fit_boosted
     np.testing.assert_allclose(margins(ours, training), margins(theirs, training), atol=1e-6)
+
+
+def test_shallow_trees_and_their_importances_equal_mllibs(spark):
+    training, shallow = planted(spark), with_settings("gradient_boosting", maxIter=5)
+    ours, theirs = training.fit(shallow), training.fit(replace(shallow, solver=None))
+    assert shallow.solver is boosting.fit_boosted
+    np.testing.assert_allclose(margins(ours, training), margins(theirs, training), atol=1e-6)
+    shares = (model.fitted.featureImportances.toArray() for model in (ours, theirs))
+    np.testing.assert_allclose(*shares, atol=1e-6)
