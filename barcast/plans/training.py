@@ -12,10 +12,12 @@ from barcast.models.classifiers import CLASSIFIERS, Classifier
 from barcast.models.experiment import Experiment, by_position, by_time
 from barcast.models.explain import logistic_coefficients
 from barcast.operators.backtest import performance
+from barcast.operators.cleaning import clip
+from barcast.operators.features import labelled_dataset
 from barcast.operators.recent import current_features
 from barcast.plans.ingest import ingest_archives, read_folder
 from barcast.plans.trials import compare, predict, walk_forward
-from barcast.schemas import FILE_SERIES, MEMBER_SERIES, Series
+from barcast.schemas import FILE_SERIES, MEMBER_SERIES, STORED_SERIES, Series
 from barcast.sources.tables import write_table
 from barcast.sources.versions import Versions
 
@@ -25,7 +27,7 @@ def prepare_tables(bars: DataFrame, output: str) -> DataFrame:
 
     Writes ``train``, ``test`` and the ``preprocessing`` that produced them.
     """
-    return _write_prepared(by_position(bars), ["bar_id"], output)
+    return _write_prepared(bars, STORED_SERIES, ["bar_id"], output)
 
 
 def prepare_folder_tables(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -35,13 +37,15 @@ def prepare_folder_tables(spark: SparkSession, folder: str, output: str) -> Data
     """
     bars, _ = read_folder(spark, folder, output)
     identity = ["file_path", "line_no", symbol_of(F.col("file_path")).alias("symbol"), "bar_time"]
-    return _write_prepared(by_position(bars, FILE_SERIES), identity, output)
+    return _write_prepared(bars, FILE_SERIES, identity, output)
 
 
 def _write_prepared(
-    experiment: Experiment, identity: Sequence[str | Column], output: str
+    bars: DataFrame, series: Series, identity: Sequence[str | Column], output: str
 ) -> DataFrame:
     """Both sides as the model would see them. Without train rows, nothing can be prepared."""
+    # Only clamped values are needed here, and they take much less room while they wait.
+    experiment = by_position(clip(labelled_dataset(bars, series)), series)
     inputs = enumerate(experiment.preprocessing.inputs(), 1)
     columns = ["label", *(F.expr(value).alias(f"z{slot}") for slot, value in inputs)]
 
