@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from barcast.functions.numeric import computed_once
-from barcast.operators.skew import GroupSizes, measure_groups
+from barcast.operators.skew import GroupSizes, deal, measure_groups
 from barcast.schemas import Series
 
 POSITION = "_position"
@@ -108,8 +108,9 @@ def slice_series(
         routed = _route(rows, series, sizes, before, after)
     else:
         routed = rows.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in _ROUTE))
-    window = Slices(routed, series, sizes).window()
-    numbered = routed.selectExpr(
+    unnumbered = Slices(routed, series, sizes)
+    window = unnumbered.window()
+    numbered = deal(routed, unnumbered.partition, sizes.total).selectExpr(
         "*",
         f"coalesce(_first, 0) + row_number() OVER ({window}) - 1 AS {POSITION}",
         f"coalesce(_total, count(*) OVER ({window} {_ALL_ROWS})) AS {LENGTH}",

@@ -128,3 +128,10 @@ def test_a_large_join_gets_more_tasks_rather_than_larger_ones(skewed, small_task
     joined = salted_join(skewed, per_key, ["key"], "id")
     assert largest_task(joined) < 3000
     assert_same_rows(joined, skewed.join(per_key, "key"))
+
+
+def test_a_large_window_gets_more_tasks_rather_than_larger_ones(skewed, small_tasks):
+    numbered = with_position(skewed, BY_KEY, "position")
+    position = F.row_number().over(Window.partitionBy("key").orderBy(*BY_KEY.order)) - 1
+    assert largest_task(numbered) < 3000
+    assert_same_rows(numbered, skewed.withColumn("position", position.cast("bigint")))
