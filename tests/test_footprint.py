@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barcast.plans import training
+from barcast.models.preprocessing import Preprocessing
+from barcast.models.saved import LinearModel
+from barcast.plans import reports, training
 from barcast.sources.scratch import checkpoint_folder
 from tests.samples import random_walk, stored
 
@@ -23,6 +25,12 @@ def scratch_files(spark, bars):
     return lambda: sorted(set(folder.rglob("*.parquet")) - earlier)
 
 
+def test_explaining_a_model_stores_no_copy_of_the_dataset(bars, scratch_files, output):
+    model = LinearModel(Preprocessing(["ret", "rsi"], [0.0, 50.0], [1.0, 1.0]), 0.0, [-1.0, 0.0])
+    ranked = reports.explain_model(bars, model, output).orderBy("rank").collect()
+    assert [row.feature for row in ranked] == ["ret", "rsi"] and not scratch_files()
+
+
 def test_prepared_tables_wait_as_clamped_values(bars, scratch_files, output):
     training.prepare_tables(bars, output)
     assert max(pq.read_table(scratch_files(), columns=["rsi"])["rsi"].to_pylist()) == 10
