@@ -8,7 +8,7 @@ from pyspark.ml import classification as mllib
 
 from barcast.models.boosting import fit_boosted
 from barcast.models.examples import Examples
-from barcast.models.forest import fit_forest
+from barcast.models.forest import fit_forest, fit_tree
 from barcast.models.network import fit_network
 from barcast.schemas import SEED
 
@@ -48,7 +48,7 @@ CLASSIFIERS = {
     "logistic": Classifier(
         _linear(mllib.LogisticRegression, maxIter=400), scaled=True, balanced=True
     ),
-    "decision_tree": Classifier(_trees(mllib.DecisionTreeClassifier, maxDepth=8)),
+    "decision_tree": Classifier(_trees(mllib.DecisionTreeClassifier, maxDepth=8), solver=fit_tree),
     "random_forest": Classifier(
         _trees(
             mllib.RandomForestClassifier,

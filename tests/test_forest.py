@@ -35,3 +35,12 @@ def test_a_forest_copes_with_constant_features_and_empty_draws(spark, n_rows):
     training = replace(training, rows=flat, label_counts={0: n_rows // 2, 1: n_rows // 2})
     model = training.fit(with_settings("random_forest"))
     assert model.fitted.totalNumNodes == 120 and np.isfinite(margins(model, training)).all()
+
+
+def test_a_single_tree_equals_mllibs(spark):
+    training, tree = planted(spark), with_settings("decision_tree", maxDepth=4)
+    ours, theirs = training.fit(tree), training.fit(replace(tree, solver=None))
+    assert tree.solver is forest.fit_tree
+    np.testing.assert_array_equal(margins(ours, training), margins(theirs, training))
+    shares = (model.fitted.featureImportances.toArray() for model in (ours, theirs))
+    np.testing.assert_allclose(*shares, atol=1e-12)
