@@ -9,6 +9,7 @@ from pyspark.ml import classification as mllib
 from barcast.models.boosting import fit_boosted
 from barcast.models.examples import Examples
 from barcast.models.forest import fit_forest, fit_tree
+from barcast.models.logistic import fit_logistic
 from barcast.models.network import fit_network
 from barcast.schemas import SEED
 
@@ -46,7 +47,10 @@ def _network(*hidden: int, **settings) -> Callable[[int, int], Estimator]:
 # In order of precedence: of two equally accurate models, the earlier wins a comparison.
 CLASSIFIERS = {
     "logistic": Classifier(
-        _linear(mllib.LogisticRegression, maxIter=400), scaled=True, balanced=True
+        _linear(mllib.LogisticRegression, maxIter=400),
+        scaled=True,
+        balanced=True,
+        solver=fit_logistic,
     ),
     "decision_tree": Classifier(_trees(mllib.DecisionTreeClassifier, maxDepth=8), solver=fit_tree),
     "random_forest": Classifier(
