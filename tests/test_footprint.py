@@ -7,7 +7,7 @@ import pytest
 
 from barcast.models.preprocessing import Preprocessing
 from barcast.models.saved import LinearModel
-from barcast.plans import reports, training
+from barcast.plans import dataset, reports, training
 from barcast.sources.scratch import checkpoint_folder
 from tests.samples import random_walk, stored
 
@@ -31,6 +31,10 @@ def test_explaining_a_model_stores_no_copy_of_the_dataset(bars, scratch_files, o
     assert [row.feature for row in ranked] == ["ret", "rsi"] and not scratch_files()
 
 
+def test_narrowing_stores_no_wide_copy(bars, scratch_files, output):
+    assert dataset.write_narrow_dataset(bars, output).count() == 24 and not scratch_files()
+
+
 def test_prepared_tables_wait_as_clamped_values(bars, scratch_files, output):
     training.prepare_tables(bars, output)
     assert max(pq.read_table(scratch_files(), columns=["rsi"])["rsi"].to_pylist()) == 10
