@@ -21,6 +21,8 @@ _STEP_ROWS = 256
 _LEARNING_RATE = 1e-3
 _MOMENT_DECAYS = (0.9, 0.999)
 _PATIENCE = 10
+# Weight decay, shared among all rows: it keeps a small set from being learnt by heart.
+_DECAY = 30
 
 
 def fit_network(
@@ -41,7 +43,8 @@ def fit_network(
     weights, best, idle = _first_weights(sizes, seed), math.inf, 0
     try:
         for _ in range(n_passes):
-            totals = blocks.map(partial(_descend, sizes, weights)).treeReduce(np.add)
+            descend = partial(_descend, sizes, _DECAY / n_rows, weights)
+            totals = blocks.map(descend).treeReduce(np.add)
             loss, weights = totals[0] / n_rows, totals[1:] / n_rows
             best, idle = min(best, loss), 0 if loss < best - tolerance else idle + 1
             if idle == _PATIENCE:
@@ -69,7 +72,9 @@ def _first_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
     return np.concatenate([draw((a + 1) * b) * math.sqrt(6 / (a + b)) for a, b in pairwise(sizes)])
 
 
-def _descend(sizes: Sequence[int], start: np.ndarray, block: np.ndarray) -> np.ndarray:
+def _descend(
+    sizes: Sequence[int], decay: float, start: np.ndarray, block: np.ndarray
+) -> np.ndarray:
     """The summed loss of one pass over a block, then the weights reached times its row count."""
     weights = start.astype(np.float32)
     gradient, mean, square = np.zeros((3, len(weights)), np.float32)
@@ -77,10 +82,13 @@ def _descend(sizes: Sequence[int], start: np.ndarray, block: np.ndarray) -> np.n
     first, second = _MOMENT_DECAYS
     for step, rows in enumerate(np.array_split(block, math.ceil(len(block) / _STEP_ROWS)), 1):
         loss += _backpropagate(layers, slopes, rows[:, :1], rows[:, 1:])
+        gradient += decay * weights
         mean += (1 - first) * (gradient - mean)
         square += (1 - second) * (gradient * gradient - square)
         rate = _LEARNING_RATE * math.sqrt(1 - second**step) / (1 - first**step)
         weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        # Idle weights would decay to subnormal numbers, on which arithmetic is very slow.
+        np.copysign(np.maximum(abs(weights), 1e-6), weights, out=weights)
     return np.concatenate([[loss], weights.astype(float) * len(block)])
 
 
