@@ -45,3 +45,18 @@ def test_shallow_trees_and_their_importances_equal_mllibs(spark):
     np.testing.assert_allclose(margins(ours, training), margins(theirs, training), atol=1e-6)
     shares = (model.fitted.featureImportances.toArray() for model in (ours, theirs))
     np.testing.assert_allclose(*shares, atol=1e-6)
+
+
+def test_a_fit_that_shares_the_cores_grows_the_same_trees_in_half_the_tasks(spark, monkeypatch):
+    training, deep = planted(spark), with_settings("boosted_deep", maxIter=2)
+    tasks, count = [], boosting._count
+
+    def counting(blocks, *rest, **named):
+        tasks.append(blocks.getNumPartitions())
+        return count(blocks, *rest, **named)
+
+    monkeypatch.setattr(histograms, "_LEAST_PARTITION_ROWS", 400)
+    monkeypatch.setattr(boosting, "_count", counting)
+    alone, beside = training.fit(deep), replace(training, shares_cores=True).fit(deep)
+    assert (tasks[0], tasks[-1]) == (8, 4)
+    np.testing.assert_array_equal(margins(beside, training), margins(alone, training))
