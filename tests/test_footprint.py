@@ -38,3 +38,9 @@ def test_narrowing_stores_no_wide_copy(bars, scratch_files, output):
 def test_prepared_tables_wait_as_clamped_values(bars, scratch_files, output):
     training.prepare_tables(bars, output)
     assert max(pq.read_table(scratch_files(), columns=["rsi"])["rsi"].to_pylist()) == 10
+
+
+def test_the_live_dataset_is_written_without_gathering_its_rows(spark, bars, output, monkeypatch):
+    dataset.start_history(bars, output)
+    monkeypatch.setattr(type(bars), "hint", None)
+    assert dataset.start_live_dataset(spark, output).count() == 181
