@@ -1,8 +1,11 @@
 """Linear models are fitted on the rows where they lie."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.models.classifiers import CLASSIFIERS
+from barcast.models.fitting import fit_each, training_set
+from barcast.models.preprocessing import Preprocessing
 from tests import brute_force
 from tests.fits import NAMES, counting_jobs, planted
 
@@ -21,3 +24,18 @@ def test_linear_fits_neither_shuffle_nor_copy_their_rows(spark, monkeypatch, nam
     for method in ("repartition", "checkpoint"):
         monkeypatch.setattr(type(spark.range(1)), method, None)
     assert planted(spark).fit(CLASSIFIERS[name]).weights[0] > 0.5
+
+
+def test_overlapping_logistic_fits_share_their_passes(spark):
+    rows = planted(spark).rows.withColumn("x3", F.expr("IF(id % 50 = 0, NULL, x3)"))
+    logistic, texts = CLASSIFIERS["logistic"], ["id < 900", "label = 1", "id < 3000", "id < 0"]
+    conditions, trainings = [F.expr(text) for text in texts], []
+    for n, condition in enumerate(conditions):
+        own = Preprocessing([NAMES[n + 1], "x0"], [0.1 * n, 0.3], [1.0 + n, 2.0], [-2.0, 2.0])
+        trainings.append(training_set(rows.where(condition), ["id"], own))
+    models, n_jobs = counting_jobs(spark, lambda: fit_each(logistic, rows, conditions, trainings))
+    assert n_jobs <= 5
+    for model, training in zip(models, trainings, strict=True):
+        alone = training.fit(logistic)
+        expected = [alone.intercept, *alone.weights]
+        assert [model.intercept, *model.weights] == pytest.approx(expected, abs=1e-12)
