@@ -31,7 +31,8 @@ def fit_boosted(estimator: GBTClassifier, examples: Examples) -> GBTClassificati
     binned, edges = binned_blocks(examples, n_bins, seed, _BLOCK_ROWS, core_share)
     weights, trees, squares = [1.0, *[step] * (n_trees - 1)], [], []
     count = partial(_count, n_bins=n_bins)
-    held = [binned.map(_with_first_targets).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    first = binned.map(partial(_with_first_targets, n_bins))
+    held = [first.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     try:
         for weight in weights:
             blocks, tree = held[-1], Tree()
@@ -111,8 +112,8 @@ def _rows_by_leaf(splits: Splits, bins: PackedBins) -> Iterator[tuple[int, np.nd
             yield node, reached
 
 
-def _with_first_targets(binned: tuple) -> dict:
-    labels, bins = binned[0], PackedBins.of(binned[2], bits=8)
+def _with_first_targets(n_bins: int, binned: tuple) -> dict:
+    labels, bins = binned[0], PackedBins.of(binned[2], bits=(n_bins - 1).bit_length())
     signs, margins, squares = 2 * labels - 1, np.zeros(len(labels), np.float32), Counter()
     return {"bins": bins, "signs": signs, "margins": margins, "targets": signs, "squares": squares}
 

@@ -60,3 +60,11 @@ def test_a_fit_that_shares_the_cores_grows_the_same_trees_in_half_the_tasks(spar
     alone, beside = training.fit(deep), replace(training, shares_cores=True).fit(deep)
     assert (tasks[0], tasks[-1]) == (8, 4)
     np.testing.assert_array_equal(margins(beside, training), margins(alone, training))
+
+
+def test_coarse_bins_are_held_and_counted_three_features_at_a_time():
+    bins = np.random.default_rng(1).integers(32, size=(15, 20_000), dtype=np.uint8)
+    block = boosting._with_first_targets(32, (np.ones(20_000, np.int8), None, bins))
+    counted = boosting._histograms(block, {}, [histograms.ROOT], 32)[:, 0]
+    assert block["bins"].codes.shape == (5, 20_000)
+    np.testing.assert_array_equal(counted, [[np.bincount(own) for own in bins]] * 2)
