@@ -8,9 +8,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from barcast.models.classifiers import Classifier
 from barcast.models.examples import Examples
 from barcast.models.logistic import Subset, fit_logistic, fit_subsets
 from barcast.models.preprocessing import Preprocessing
+from barcast.models.rotation import fit_rotated
 from barcast.models.saved import LinearModel
 from barcast.sources.scratch import checkpoint_folder
 
@@ -27,7 +26,6 @@ from barcast.sources.scratch import checkpoint_folder
 _LEAST_PARTITION_ROWS = 8_000
 _MOST_PARTITION_ROWS = 1_000_000
 _PARTITIONS_FOR_SMALL_SETS = 8
-_NO_VARIANCE = 1e-13
 _PARALLEL_FITS_SETTING = "spark.barcast.parallelFits"
 _MOST_PARALLEL_FITS = 8
 _CACHED_ROWS_PER_CORE = 2_000_000
@@ -79,14 +77,14 @@ class TrainingSet:
             return MLlibModel(self.preprocessing, fitted, classifier.scaled)
         if classifier.balanced:
             estimator.setWeightCol("weight")
+        targets = [F.col("label").cast("double"), self.balancing_weight().alias("weight")]
+        if classifier.scaled and is_linear:
+            fitted = fit_rotated(estimator, self.rows, targets, self.preprocessing)
+            return LinearModel(self.preprocessing, *fitted)
         # Linear fits draw no random numbers, so they take the rows where they lie.
         examples = (self.rows if is_linear else self._in_fixed_layout()).select(
-            F.col("label").cast("double"),
-            self.balancing_weight().alias("weight"),
-            input_vector(self.preprocessing, classifier.scaled),
+            *targets, input_vector(self.preprocessing, classifier.scaled)
         )
-        if classifier.scaled and is_linear:
-            return LinearModel(self.preprocessing, *_fit_linear(estimator, examples, width))
         fitted = estimator.setFeaturesCol(INPUT_COLUMN).fit(examples)
         return MLlibModel(self.preprocessing, fitted, classifier.scaled)
 
@@ -111,22 +109,6 @@ class TrainingSet:
         return laid_out.select("label", *self.preprocessing.features).checkpoint()
 
 
-def _fit_linear(estimator: Estimator, examples: DataFrame, width: int) -> tuple[float, list[float]]:
-    """The intercept and weights of a model with an L2 penalty, fitted along principal axes.
-
-    The price-level features are nearly collinear, which costs the solver many passes. A rotation
-    removes that and changes neither margins nor penalty, so the minimum stays the same. Along an
-    axis without variance the penalty alone decides, and makes the weight 0.
-    """
-    rotation = PCA(k=width, inputCol=INPUT_COLUMN, outputCol="rotated").fit(examples)
-    n_axes = max(1, int((rotation.explainedVariance.toArray() > _NO_VARIANCE).sum()))
-    varying = VectorSlicer(inputCol="rotated", outputCol="varying", indices=list(range(n_axes)))
-    rotated = varying.transform(rotation.transform(examples))
-    fitted = estimator.setFeaturesCol("varying").fit(rotated)
-    weights = rotation.pc.toArray()[:, :n_axes] @ fitted.coefficients.toArray()
-    return fitted.intercept, weights.tolist()
-
-
 def training_set(
     train: DataFrame,
     key: Sequence[str],

@@ -1,11 +1,13 @@
 """Linear models are fitted on the rows where they lie."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barcast.models.classifiers import CLASSIFIERS
 from barcast.models.fitting import fit_each, training_set
 from barcast.models.preprocessing import Preprocessing
+from barcast.models.rotation import principal_axes
 from tests import brute_force
 from tests.fits import NAMES, counting_jobs, planted
 
@@ -39,3 +41,11 @@ def test_overlapping_logistic_fits_share_their_passes(spark):
         alone = training.fit(logistic)
         expected = [alone.intercept, *alone.weights]
         assert [model.intercept, *model.weights] == pytest.approx(expected, abs=1e-12)
+
+
+def test_principal_axes_take_one_pass_and_leave_out_what_never_varies(spark):
+    inputs = planted(spark).rows.selectExpr("array(x0 + 1, x0 + 1, x0 + 3 * x1, 2D) AS inputs")
+    axes, n_jobs = counting_jobs(spark, lambda: principal_axes(inputs))
+    expected = np.linalg.svd(np.cov(np.stack(inputs.toPandas().inputs).T))[0][:, :2]
+    assert n_jobs == 1
+    np.testing.assert_allclose(abs(axes.T @ expected), np.eye(2), atol=1e-10)
