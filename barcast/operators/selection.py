@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.schemas import FEATURES, SELECTED_FEATURES
+from barcast.session import keep_generated_code_compiled
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
@@ -31,15 +30,22 @@ def feature_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
 
 def label_moments(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The count ``n``, ``mean`` and sample ``variance`` by ``keys``, label and ``feature_no``."""
-    values = array_to_vector(F.array(*features))
-    summary = Summarizer.metrics("count", "mean", "variance").summary(values).alias("summary")
-    by_label = rows.groupBy(*keys, "label").agg(summary).select(*keys, "label", "summary.*")
-    moments = F.arrays_zip(*(vector_to_array(name).alias(name) for name in ("mean", "variance")))
-    numbered = F.posexplode(moments).alias("feature_no", "moments")
-    observed = by_label.select(*keys, "label", F.col("count").alias("n"), numbered)
+    keep_generated_code_compiled(rows.sparkSession)
+    each = ", ".join(_moments(f"double(`{name}`)") for name in features)
+    by_label = rows.groupBy(*keys, "label").agg(
+        F.count("*").alias("n"), F.expr(f"array({each}) AS by_feature")
+    )
+    observed = by_label.select("*", F.posexplode("by_feature").alias("feature_no", "moments"))
     return observed.select(*keys, "label", "n", "feature_no", "moments.*")
 
 
+def _moments(value: str) -> str:
+    """A constant is its own mean, which a rounded sum could miss."""
+    variance = f"coalesce(var_samp({value}), 0D)"
+    mean = f"IF({variance} = 0, max({value}), sum({value}) / count(*))"
+    return f"named_struct('mean', {mean}, 'variance', {variance})"
+
+
 def statistics_from(observed: DataFrame, features: Sequence[str]) -> DataFrame:
     """``feature_statistics``, from the ``label_moments`` of the rows."""
     names = F.posexplode(F.lit(list(features))).alias("feature_no", "feature")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.models.preprocessing import fit_preprocessing, fit_preprocessings
+from barcast.operators.selection import feature_statistics
 from tests.fits import NAMES, planted
 
 
@@ -22,3 +23,13 @@ def test_all_folds_learn_their_own_preprocessing_in_one_pass(spark):
         alone, own_counts = fit_preprocessing(rows.where(condition), *settings)
         assert (learnt.features, counts) == (alone.features, own_counts)
         assert learnt.means + learnt.scales == pytest.approx(alone.means + alone.scales, abs=1e-12)
+
+
+def test_statistics_build_no_object_per_row_and_keep_constants_exact(spark, capsys):
+    rows = planted(spark).rows.withColumn("flat", F.lit(0.1))
+    statistics = feature_statistics(rows, ["flat", "x0"])
+    statistics.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
+    (flat, varying), values = statistics.orderBy("feature_no").collect(), rows.toPandas().x0
+    assert (flat.mean, flat.deviation, flat.f_score) == (0.1, 0, None)
+    assert [varying.mean, varying.deviation] == pytest.approx([values.mean(), values.std(ddof=0)])
