@@ -154,13 +154,18 @@ def _cells_holding(
     """The rows of a single series that share a cell with a position, and that cell's ``_start``."""
     if not sizes.is_skewed:
         return rows.selectExpr("*", "0L AS _start")
-    located = _with_cell(rows, series, _sample_marks(rows, series, sizes))
+    marks = _sample_marks(rows, series, sizes)
     # There is a cell per mark, and the marks are bounded.
-    counted = located.groupBy("_cell").count().toArrow().sort_by("_cell")
+    counted = _with_cell(rows, series, marks).groupBy("_cell").count().toArrow().sort_by("_cell")
     cells, counts = (column.to_numpy() for column in counted.columns)
     starts = np.cumsum(counts) - counts
     holders = np.unique(starts.searchsorted(positions, "right") - 1)
-    start_of = ", ".join(f"{cells[no]}, {starts[no]}L" for no in holders)
+    # To find these cells again, the marks at their two ends are enough.
+    every_mark, held = marks["_marks"].combine_chunks().flatten(), cells[holders]
+    ends = np.intersect1d(np.concatenate([held - 1, held]), np.arange(len(every_mark)))
+    few = pa.table({"_marks": pa.ListArray.from_arrays([0, len(ends)], every_mark.take(ends))})
+    located = _with_cell(rows, series, few)
+    start_of = ", ".join(f"{ends.searchsorted(cells[no])}, {starts[no]}L" for no in holders)
     start = f"try_element_at(CAST(map({start_of}) AS map<int, bigint>), _cell) AS _start"
     return located.selectExpr(*series.order, start).where("_start IS NOT NULL")
 

@@ -56,7 +56,22 @@ def expanding_splits(
 
 def splits_by_position(rows: DataFrame, order: Sequence[str], starts: Starts) -> list[Split]:
     """Cut the rows, sorted by ``order``, at the positions that ``starts`` gives for their count."""
-    return expanding_splits(F.struct(*order), keys_at(rows, order, starts))
+    keys = keys_at(rows, order, starts)
+    before = [*(_sorts_before(order, key) for key in keys), F.lit(True)]
+    return [Split(before[n], _sorts_from(order, key) & before[n + 1]) for n, key in enumerate(keys)]
+
+
+def _sorts_before(order: Sequence[str], key: Column) -> Column:
+    """The first column settles most rows, and a scan can skip pages by it. Nulls sort first."""
+    first, bound = F.col(order[0]), key[order[0]]
+    exact = F.when(first < bound, True).otherwise(F.struct(*order) < key)
+    return (first.isNull() | (first <= bound)) & exact
+
+
+def _sorts_from(order: Sequence[str], key: Column) -> Column:
+    first, bound = F.col(order[0]), key[order[0]]
+    exact = F.when(first > bound, True).otherwise(F.struct(*order) >= key)
+    return (bound.isNull() | (first >= bound)) & exact
 
 
 def start_times(rows: DataFrame, starts: Starts, row_id: str = "bar_id") -> list[Column]:

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.models.preprocessing import fit_preprocessing, fit_preprocessings
+from barcast.operators import splits
 from barcast.operators.selection import feature_statistics
+from barcast.sources.scratch import materialize
 from tests.fits import NAMES, planted
 
 
@@ -33,3 +35,13 @@ def test_statistics_build_no_object_per_row_and_keep_constants_exact(spark, caps
     (flat, varying), values = statistics.orderBy("feature_no").collect(), rows.toPandas().x0
     assert (flat.mean, flat.deviation, flat.f_score) == (0.1, 0, None)
     assert [varying.mean, varying.deviation] == pytest.approx([values.mean(), values.std(ddof=0)])
+
+
+def test_the_bounds_of_a_split_reach_the_scan_and_keep_null_keys(spark, either_layout, capsys):
+    rows = materialize(spark.range(100).selectExpr("nullif(id div 30, 0) AS series", "id"))
+    first, second = splits.splits_by_position(rows, ["series", "id"], lambda _: [20, 70])
+    sides = [rows.where(side) for side in (first.train, first.test, second.train, second.test)]
+    found = [sorted(row.id for row in side.collect()) for side in sides]
+    assert found == [[*range(20)], [*range(20, 70)], [*range(70)], [*range(70, 100)]]
+    sides[-1].explain("formatted")
+    assert "GreaterThanOrEqual(series,2)" in capsys.readouterr().out
