@@ -1,9 +1,11 @@
 """Boosting on binned blocks must grow the trees that MLlib grows from the rows."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from barcast.models import boosting, histograms
 from tests.fits import margins, planted, relaid, with_settings
@@ -68,3 +70,59 @@ def test_coarse_bins_are_held_and_counted_three_features_at_a_time():
     counted = boosting._histograms(block, {}, [histograms.ROOT], 32)[:, 0]
     assert block["bins"].codes.shape == (5, 20_000)
     np.testing.assert_array_equal(counted, [[np.bincount(own) for own in bins]] * 2)
+
+
+@pytest.fixture
+def cached(monkeypatch):
+    """Every RDD that the test has persisted, in order."""
+    found, persist = [], RDD.persist
+
+    def recording(rdd, level):
+        found.append(rdd)
+        return persist(rdd, level)
+
+    monkeypatch.setattr(RDD, "persist", recording)
+    return found
+
+
+def test_a_tree_stores_new_margins_but_no_new_copy_of_the_rows(spark, cached):
+    n_rows = 40_000
+    planted(spark, n_rows).fit(with_settings("boosted_deep", maxIter=3))
+    _, *by_tree = (len(pickle.dumps(rdd.collect())) for rdd in cached)
+    assert by_tree and max(by_tree) < 5 * n_rows
+
+
+def test_margins_find_their_rows_again_when_the_cache_is_lost(spark, cached, monkeypatch):
+    training, shallow = planted(spark), with_settings("gradient_boosting", maxIter=4)
+    expected, grow = margins(training.fit(shallow), training), boosting._grow
+
+    def forgetting(*arguments):
+        for rdd in cached:
+            rdd.unpersist(blocking=True)
+        grow(*arguments)
+
+    monkeypatch.setattr(histograms, "_LEAST_PARTITION_ROWS", 2000)
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 500)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_grow", forgetting)
+    np.testing.assert_array_equal(margins(training.fit(shallow), training), expected)
+
+
+@pytest.mark.parametrize("n_splits", [0, 1, 40, 400])
+def test_rows_get_the_mark_of_the_leaf_that_they_walk_to(n_splits):
+    random, splits, leaves = np.random.default_rng(1), {}, [histograms.ROOT]
+    bins = random.integers(32, size=(15, 2000), dtype=np.uint8)
+    for _ in range(n_splits):
+        node = leaves.pop(random.integers(len(leaves)))
+        splits[node] = (random.integers(15), random.integers(31))
+        leaves += [2 * node, 2 * node + 1]
+    marks = {leaf: mark for mark, leaf in enumerate(leaves, 1) if mark % 5}
+
+    def walk(row, node=histograms.ROOT):
+        while node in splits:
+            feature, last_bin = splits[node]
+            node = 2 * node + int(row[feature] > last_bin)
+        return marks.get(node, 0)
+
+    found = histograms.marks_reached(splits, marks, lambda own, last: bins[own] <= last, 2000)
+    assert found.tolist() == [walk(row) for row in bins.T]

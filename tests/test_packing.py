@@ -23,3 +23,23 @@ def test_a_crowded_bin_of_extreme_values_does_not_overflow(value):
     n_rows = 2**20 + 5
     counted = PackedBins.of(np.full((1, n_rows), 255), 8).histograms(np.full(n_rows, value))
     assert counted[:, 0, 255].tolist() == [n_rows, n_rows * value]
+
+
+@pytest.mark.parametrize("bits", [1, 5, 8])
+@pytest.mark.parametrize(("n_rows", "n_groups"), [(0, 2), (300, 1), (9000, 300), (2**19 + 9, 3)])
+def test_histograms_by_group_equal_those_of_each_group(bits, n_rows, n_groups):
+    random = np.random.default_rng(1)
+    packed = PackedBins.of(random.integers(2**bits, size=(7, n_rows), dtype=np.uint8), bits)
+    groups, values = random.integers(n_groups, size=n_rows), random.integers(-99, 99, size=n_rows)
+    members = ((groups == group).nonzero()[0] for group in range(n_groups))
+    expected = np.stack([packed.take(rows).histograms(values[rows]) for rows in members], axis=1)
+    np.testing.assert_array_equal(packed.histograms_by(groups, n_groups, values), expected)
+
+
+@pytest.mark.parametrize("bits", [1, 5, 8])
+def test_packed_bins_compare_like_plain_ones(bits):
+    bins = np.random.default_rng(1).integers(2**bits, size=(17, 2000), dtype=np.uint8)
+    packed = PackedBins.of(bins, bits)
+    for last_bin in range(2**bits):
+        found = [packed.at_most(feature, last_bin) for feature in range(17)]
+        np.testing.assert_array_equal(found, bins <= last_bin)
